@@ -61,18 +61,23 @@ def quarantine_rejects(readings: DataFrame, spec: FeedSpec, path: str) -> tuple[
 
 
 def summarise_day(readings: DataFrame, spec: FeedSpec, run_date: dt.date, tz: str, staging: str) -> tuple[DataFrame, int]:
-    """Stage the run day's fresh summaries; return them and the in-window count."""
+    """Stage the run day's fresh summaries; return them and the in-window count.
+
+    The in-window count rides along as a per-id row count in the staged
+    aggregate, so no extra pass over the feed is needed.
+    """
     c = periods.midnight_ms(run_date, tz)
-    obs = Observation(f"window_{spec.name}_{uuid.uuid4().hex}")
-    kept = R.valid_readings(R.since(readings, spec, c), spec).observe(obs, F.count(F.lit(1)).alias("in_window"))
-    fresh = kept.groupBy("id").agg(*S.stat_columns(spec)).select(
+    kept = R.valid_readings(R.since(readings, spec, c), spec)
+    fresh = kept.groupBy("id").agg(F.count(F.lit(1)).alias("_rows"), *S.stat_columns(spec)).select(
         "id",
         periods.ms_to_timestamp(c).alias("day"),
         F.lit(periods.day_label(run_date)).alias("daytime"),
         *spec.stat_columns,
+        "_rows",
     )
     staged = store.stage(fresh, staging)
-    return staged, int(obs.get["in_window"])
+    in_window = staged.agg(F.coalesce(F.sum("_rows"), F.lit(0))).first()[0]
+    return staged.drop("_rows"), int(in_window)
 
 
 def merge_days_into_table(
