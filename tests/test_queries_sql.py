@@ -6,7 +6,9 @@ import pytest
 
 from tests.helpers import duckdb_rows, normalised
 from vitalflow import queries as Q
-from vitalflow.operators import means, profiling, summaries, words
+from vitalflow.operators import means, merge, profiling, readings, reconcile, summaries, words
+from vitalflow.plans import jobs
+from vitalflow.sources import text
 
 CASES = [
     (Q.temperature_daily, summaries.TEMPERATURE_DAILY_SQL),
@@ -29,6 +31,35 @@ CASES = [
     (Q.word_count, words.WORD_COUNT_SQL),
     (Q.distinct_word_count, words.DISTINCT_WORD_COUNT_SQL),
     (Q.word_count_documents, words.WORD_COUNT_DOCUMENTS_SQL),
+    (Q.conform_readings, readings.CONFORM_READINGS_SQL),
+    (Q.validate_readings, readings.VALIDATE_READINGS_SQL),
+    (Q.filter_since_midnight, readings.FILTER_SINCE_MIDNIGHT_SQL),
+    (Q.drop_short_ids, readings.DROP_SHORT_IDS_SQL),
+    (Q.scan_text, text.SCAN_TEXT_SQL),
+    (Q.lookup_temperature, merge.LOOKUP_TEMPERATURE_SQL),
+    (Q.lookup_heart_rate, merge.LOOKUP_HEART_RATE_SQL),
+    (Q.lookup_spo2, merge.LOOKUP_SPO2_SQL),
+    (Q.lookup_blood_pressure, merge.LOOKUP_BLOOD_PRESSURE_SQL),
+    (Q.classify_changes, merge.CLASSIFY_CHANGES_SQL),
+    (Q.insert_temperature, merge.INSERT_TEMPERATURE_SQL),
+    (Q.insert_heart_rate, merge.INSERT_HEART_RATE_SQL),
+    (Q.insert_spo2, merge.INSERT_SPO2_SQL),
+    (Q.insert_blood_pressure, merge.INSERT_BLOOD_PRESSURE_SQL),
+    (Q.update_temperature, merge.UPDATE_TEMPERATURE_SQL),
+    (Q.update_heart_rate, merge.UPDATE_HEART_RATE_SQL),
+    (Q.update_spo2, merge.UPDATE_SPO2_SQL),
+    (Q.update_blood_pressure, merge.UPDATE_BLOOD_PRESSURE_SQL),
+    (Q.daily_temperature_job, merge.DAILY_TEMPERATURE_JOB_SQL),
+    (Q.daily_heart_rate_job, merge.DAILY_HEART_RATE_JOB_SQL),
+    (Q.daily_spo2_job, merge.DAILY_SPO2_JOB_SQL),
+    (Q.daily_blood_pressure_job, merge.DAILY_BLOOD_PRESSURE_JOB_SQL),
+    (Q.daily_vitals_job, jobs.DAILY_VITALS_JOB_SQL),
+    (Q.monthly_temperature_job, jobs.MONTHLY_TEMPERATURE_JOB_SQL),
+    (Q.backfill_daily_temperature, jobs.BACKFILL_DAILY_TEMPERATURE_SQL),
+    (Q.upsert_replay_days, jobs.UPSERT_REPLAY_DAYS_SQL),
+    (Q.reconcile_temperature_summaries, reconcile.RECONCILE_TEMPERATURE_SUMMARIES_SQL),
+    (Q.streaming_word_count, words.WORD_COUNT_SQL),
+    (Q.word_count_job, words.WORD_COUNT_SQL),
 ]
 
 

@@ -20,6 +20,11 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vitalflow import defaults
+from vitalflow.feeds import FEEDS, FeedSpec
+from vitalflow.functions import periods
+from vitalflow.operators import summaries
+
 KEY = ["id", "day"]
 INSERT = "insert"
 UPDATE = "update"
@@ -116,3 +121,84 @@ def merge_month(stored: DataFrame, fresh: DataFrame) -> DataFrame:
         F.coalesce("daytime", "_nd").alias("daytime"),
         *[F.when(hit, F.col(f"_n_{m}")).otherwise(F.col(m)).alias(m) for m in measures],
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the default run day, used by the tests.
+
+
+def _sql_parts(spec: FeedSpec) -> tuple[str, list[str]]:
+    fresh = summaries._daily_sql(
+        spec,
+        f"{spec.time_col} > {periods.midnight_ms(defaults.RUN_DATE)}",
+        periods.midnight_ms(defaults.RUN_DATE),
+        periods.day_label(defaults.RUN_DATE),
+    )
+    return fresh, spec.stat_columns
+
+
+def lookup_sql(spec: FeedSpec) -> str:
+    fresh, _ = _sql_parts(spec)
+    return f"""
+SELECT f.id, f.day, s.id IS NOT NULL AS found, s.daytime
+FROM ({fresh}) f LEFT JOIN {spec.table} s ON s.id = f.id AND s.day = f.day
+"""
+
+
+def classify_sql(spec: FeedSpec) -> str:
+    return f"""
+SELECT '{spec.name}' AS feed, id, day, CASE WHEN found THEN 'update' ELSE 'insert' END AS action
+FROM ({lookup_sql(spec)})
+"""
+
+
+def insert_sql(spec: FeedSpec) -> str:
+    fresh, cols = _sql_parts(spec)
+    c = ", ".join(cols)
+    return f"""
+SELECT id, day, daytime, {c} FROM {spec.table}
+UNION ALL
+SELECT f.id, f.day, f.daytime, {", ".join("f." + x for x in cols)}
+FROM ({fresh}) f ANTI JOIN {spec.table} s ON s.id = f.id AND s.day = f.day
+"""
+
+
+def update_sql(spec: FeedSpec) -> str:
+    fresh, cols = _sql_parts(spec)
+    picks = ", ".join(f"CASE WHEN f.id IS NOT NULL THEN f.{x} ELSE s.{x} END AS {x}" for x in cols)
+    return f"""
+SELECT s.id, s.day, s.daytime, {picks}
+FROM {spec.table} s LEFT JOIN ({fresh}) f ON s.id = f.id AND s.day = f.day
+"""
+
+
+def upsert_sql(spec: FeedSpec, fresh: str | None = None) -> str:
+    if fresh is None:
+        fresh, cols = _sql_parts(spec)
+    else:
+        cols = spec.stat_columns
+    picks = ", ".join(f"CASE WHEN f.id IS NOT NULL THEN f.{x} ELSE s.{x} END AS {x}" for x in cols)
+    return f"""
+SELECT coalesce(s.id, f.id) AS id, coalesce(s.day, f.day) AS day, coalesce(s.daytime, f.daytime) AS daytime, {picks}
+FROM {spec.table} s FULL OUTER JOIN ({fresh}) f ON s.id = f.id AND s.day = f.day
+"""
+
+
+_SPECS = FEEDS
+LOOKUP_TEMPERATURE_SQL = lookup_sql(_SPECS["temperature"])
+LOOKUP_HEART_RATE_SQL = lookup_sql(_SPECS["heart_rate"])
+LOOKUP_SPO2_SQL = lookup_sql(_SPECS["spo2"])
+LOOKUP_BLOOD_PRESSURE_SQL = lookup_sql(_SPECS["blood_pressure"])
+CLASSIFY_CHANGES_SQL = " UNION ALL ".join(f"({classify_sql(s)})" for s in _SPECS.values())
+INSERT_TEMPERATURE_SQL = insert_sql(_SPECS["temperature"])
+INSERT_HEART_RATE_SQL = insert_sql(_SPECS["heart_rate"])
+INSERT_SPO2_SQL = insert_sql(_SPECS["spo2"])
+INSERT_BLOOD_PRESSURE_SQL = insert_sql(_SPECS["blood_pressure"])
+UPDATE_TEMPERATURE_SQL = update_sql(_SPECS["temperature"])
+UPDATE_HEART_RATE_SQL = update_sql(_SPECS["heart_rate"])
+UPDATE_SPO2_SQL = update_sql(_SPECS["spo2"])
+UPDATE_BLOOD_PRESSURE_SQL = update_sql(_SPECS["blood_pressure"])
+DAILY_TEMPERATURE_JOB_SQL = upsert_sql(_SPECS["temperature"])
+DAILY_HEART_RATE_JOB_SQL = upsert_sql(_SPECS["heart_rate"])
+DAILY_SPO2_JOB_SQL = upsert_sql(_SPECS["spo2"])
+DAILY_BLOOD_PRESSURE_JOB_SQL = upsert_sql(_SPECS["blood_pressure"])

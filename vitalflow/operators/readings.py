@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vitalflow import defaults
 from vitalflow.feeds import FEEDS, FeedSpec
 from vitalflow.functions import ids, periods
 
@@ -91,3 +92,31 @@ def filter_since_midnight(df: DataFrame, spec: FeedSpec, run_date: dt.date | str
 def drop_short_ids(df: DataFrame) -> DataFrame:
     """Rows whose id is not null and has at least ten characters."""
     return df.where(~ids.is_short_id("id"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the default run day, used by the tests.
+
+_UUID_SQL = "regexp_full_match(lower(id), '[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}')"
+
+CONFORM_READINGS_SQL = """
+SELECT 'temperature' AS feed, id, upTime AS reading_time, value AS measure, CAST(NULL AS DOUBLE) AS low_value FROM temperature_feed
+UNION ALL SELECT 'heart_rate', id, time, current_heart_rate, NULL FROM heart_rate_feed
+UNION ALL SELECT 'spo2', id, time, spo2_current, NULL FROM spo2_feed
+UNION ALL SELECT 'blood_pressure', id, time, high_value, low_value FROM blood_pressure_feed
+"""
+
+VALIDATE_READINGS_SQL = f"""
+SELECT feed, CASE WHEN {_UUID_SQL} THEN lower(id) ELSE id END AS id, reading_time, measure, low_value,
+  CASE WHEN id IS NULL OR length(id) < 10 THEN 'short_id'
+       WHEN NOT {_UUID_SQL} THEN 'bad_uuid'
+       WHEN reading_time IS NULL THEN 'no_time'
+       WHEN measure IS NULL AND low_value IS NULL THEN 'no_value' END AS reject_reason
+FROM ({CONFORM_READINGS_SQL})
+"""
+
+FILTER_SINCE_MIDNIGHT_SQL = f"""
+SELECT id, upTime, value FROM temperature_feed WHERE upTime > {periods.midnight_ms(defaults.RUN_DATE)}
+"""
+
+DROP_SHORT_IDS_SQL = "SELECT id, upTime, value FROM temperature_feed WHERE id IS NOT NULL AND length(id) >= 10"

@@ -40,3 +40,22 @@ def reduce_and(cols: list[Column]) -> Column:
     for c in cols[1:]:
         out = out & c
     return out
+
+
+def _reconcile_sql() -> str:
+    from vitalflow.operators.summaries import TEMPERATURE_DAILY_HISTORY_SQL
+
+    def same(a: str, b: str) -> str:
+        return f"(({a} IS NULL AND {b} IS NULL) OR coalesce({a} = {b} OR abs({a} - {b}) <= 1e-9 * greatest(abs({a}), abs({b})), false))"
+
+    all_same = " AND ".join(same(f"s.{x}", f"h.{x}") for x, _ in PAIRS)
+    return f"""
+SELECT s.id, s.day, s.avg_temp_day, s.max_temp, s.min_temp,
+       h.avg_temp_day AS new_avg, h.max_temp AS new_max, h.min_temp AS new_min,
+       CASE WHEN h.id IS NULL THEN 'no_readings' WHEN {all_same} THEN 'match' ELSE 'differs' END AS status
+FROM temp_avg_day s LEFT JOIN ({TEMPERATURE_DAILY_HISTORY_SQL}) h ON s.id = h.id AND s.day = h.day
+"""
+
+
+# Reference SQL (DuckDB), used by the tests.
+RECONCILE_TEMPERATURE_SUMMARIES_SQL = _reconcile_sql()

@@ -359,3 +359,62 @@ def apply_fresh_to_day(
         return
     staged = store.stage(store.with_partition(merged), f"{work_dir}/merged")
     store.write_days(staged, table_path)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the default parameters, used by the tests.
+
+
+def _job_sql() -> dict[str, str]:
+    from vitalflow import defaults as D
+    from vitalflow.operators.summaries import TEMPERATURE_MONTH_TO_DATE_SQL, _daily_sql, _valid_sql
+
+    c = periods.midnight_ms(D.RUN_DATE)
+    out = {}
+    measures = ["avg_temp", "max_temp", "min_temp"]
+    picks = ", ".join(f"CASE WHEN f.month IS NOT NULL THEN f.{m} ELSE s.{m} END AS {m}" for m in measures)
+    out["monthly"] = f"""
+SELECT coalesce(s.month, f.month) AS month, coalesce(s.daytime, f.daytime) AS daytime, {picks}
+FROM temp_avg_month s FULL OUTER JOIN ({TEMPERATURE_MONTH_TO_DATE_SQL}) f ON s.month = f.month
+"""
+    lo = periods.midnight_ms(D.BACKFILL_FROM)
+    hi = periods.next_midnight_ms(D.BACKFILL_TO)
+    backfill_fresh = f"""
+SELECT id, to_timestamp(dn * 86400) AS day, strftime(DATE '1970-01-01' + CAST(dn AS INTEGER), '%d%m%Y') AS daytime,
+       avg(value) AS avg_temp_day, max(value) AS max_temp, min(value) AS min_temp
+FROM (SELECT lower(id) AS id, CAST(floor(upTime / 86400000) AS BIGINT) AS dn, value FROM temperature_feed
+      WHERE {_valid_sql(TEMPERATURE)} AND upTime >= {lo} AND upTime < {hi})
+GROUP BY id, dn
+"""
+    out["backfill"] = M.upsert_sql(TEMPERATURE, backfill_fresh)
+    days = [D.REPLAY_FROM + dt.timedelta(days=i) for i in range((D.REPLAY_TO - D.REPLAY_FROM).days + 1)]
+    replay_fresh = " UNION ALL ".join(
+        f"({_daily_sql(TEMPERATURE, f'upTime > {periods.midnight_ms(d)}', periods.midnight_ms(d), periods.day_label(d))})"
+        for d in days
+    )
+    out["replay"] = M.upsert_sql(TEMPERATURE, replay_fresh)
+    reports = []
+    for spec in FEEDS.values():
+        fresh, _ = M._sql_parts(spec)
+        any_value = " OR ".join(f"{m} IS NOT NULL" for m in spec.measures)
+        reports.append(f"""
+SELECT '{spec.name}' AS feed,
+  (SELECT count(*) FROM {spec.feed_table}) AS readings,
+  (SELECT count(*) FROM {spec.feed_table} WHERE NOT ({_valid_sql(spec)})
+      OR id IS NULL OR {spec.time_col} IS NULL OR NOT ({any_value})) AS rejected,
+  (SELECT count(*) FROM {spec.feed_table} WHERE {_valid_sql(spec)} AND {spec.time_col} > {c}) AS in_window,
+  (SELECT count(*) FROM ({fresh})) AS summaries,
+  (SELECT count(*) FROM ({fresh}) f ANTI JOIN {spec.table} s ON s.id = f.id AND s.day = f.day) AS inserted,
+  (SELECT count(*) FROM ({fresh}) f SEMI JOIN {spec.table} s ON s.id = f.id AND s.day = f.day) AS updated,
+  (SELECT count(*) FROM {spec.table}) -
+  (SELECT count(*) FROM ({fresh}) f SEMI JOIN {spec.table} s ON s.id = f.id AND s.day = f.day) AS untouched
+""")
+    out["vitals"] = " UNION ALL ".join(f"({r})" for r in reports)
+    return out
+
+
+_SQL = _job_sql()
+MONTHLY_TEMPERATURE_JOB_SQL = _SQL["monthly"]
+BACKFILL_DAILY_TEMPERATURE_SQL = _SQL["backfill"]
+UPSERT_REPLAY_DAYS_SQL = _SQL["replay"]
+DAILY_VITALS_JOB_SQL = _SQL["vitals"]

@@ -16,3 +16,7 @@ def read_text(spark: SparkSession, path: str) -> DataFrame:
 def scan_text_lines(text_lines: DataFrame) -> DataFrame:
     """``line_id`` and ``value`` of a ``text_lines`` table, every row kept."""
     return text_lines.select("line_id", "value")
+
+
+# Reference SQL (DuckDB).
+SCAN_TEXT_SQL = "SELECT line_id, value FROM text_lines"
