@@ -20,6 +20,9 @@ CASES = [
     (Q.temperature_month_to_date, summaries.TEMPERATURE_MONTH_TO_DATE_SQL),
     (Q.temperature_month_to_date_by_id, summaries.TEMPERATURE_MONTH_TO_DATE_BY_ID_SQL),
     (Q.temperature_daily_history, summaries.TEMPERATURE_DAILY_HISTORY_SQL),
+    (Q.heart_rate_daily_history, summaries.HEART_RATE_DAILY_HISTORY_SQL),
+    (Q.spo2_daily_history, summaries.SPO2_DAILY_HISTORY_SQL),
+    (Q.blood_pressure_daily_history, summaries.BLOOD_PRESSURE_DAILY_HISTORY_SQL),
     (Q.daily_vitals_wide, summaries.DAILY_VITALS_WIDE_SQL),
     (Q.integer_mean, means.INTEGER_MEAN_SQL),
     (Q.mergeable_mean, means.MERGEABLE_MEAN_SQL),

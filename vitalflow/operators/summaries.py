@@ -78,12 +78,10 @@ def with_local_date(df: DataFrame, time_col: str, tz: str = "UTC", name: str = "
 def daily_history(readings: DataFrame, spec: FeedSpec, tz: str = "UTC") -> DataFrame:
     """Summary per (lower-cased id, local calendar date) over the whole feed.
 
-    ``readings`` counts rows with a non-null main measure.
+    ``readings`` counts the valid rows, each of which has a non-null measure.
     """
     valid = with_local_date(R.valid_readings(readings, spec), spec.time_col, tz)
-    grouped = valid.groupBy("id", "date").agg(
-        F.count(spec.main_measure).alias("readings"), *stat_columns(spec)
-    )
+    grouped = valid.groupBy("id", "date").agg(F.count(F.lit(1)).alias("readings"), *stat_columns(spec))
     return grouped.select(
         "id",
         periods.ms_to_timestamp(periods.local_midnight_ms("date", tz)).alias("day"),
@@ -217,17 +215,26 @@ FROM temperature_feed WHERE {_valid_sql(TEMPERATURE)} AND upTime > {_M}
 GROUP BY lower(id)
 """
 
-TEMPERATURE_DAILY_HISTORY_SQL = f"""
+def _history_sql(spec: FeedSpec) -> str:
+    picks = ", ".join(spec.measures)
+    stats = ", ".join(f"{s.func}({s.measure}) AS {s.output}" for s in spec.stats)
+    return f"""
 WITH v AS (
-  SELECT lower(id) AS id, CAST(floor(upTime / 86400000) AS BIGINT) AS dn, value
-  FROM temperature_feed WHERE {_valid_sql(TEMPERATURE)}
+  SELECT lower(id) AS id, CAST(floor({spec.time_col} / 86400000) AS BIGINT) AS dn, {picks}
+  FROM {spec.feed_table} WHERE {_valid_sql(spec)}
 )
 SELECT id, to_timestamp(dn * 86400) AS day,
        strftime(DATE '1970-01-01' + CAST(dn AS INTEGER), '%d%m%Y') AS daytime,
-       count(value) AS readings, avg(value) AS avg_temp_day, max(value) AS max_temp, min(value) AS min_temp
+       count(*) AS readings, {stats}
 FROM v GROUP BY id, dn
 """
 
+
+TEMPERATURE_DAILY_HISTORY_SQL = _history_sql(TEMPERATURE)
+HEART_RATE_DAILY_HISTORY_SQL = _history_sql(HEART_RATE)
+SPO2_DAILY_HISTORY_SQL = _history_sql(SPO2)
+BLOOD_PRESSURE_DAILY_HISTORY_SQL = _history_sql(BLOOD_PRESSURE)
+
 DAILY_VITALS_WIDE_SQL = f"""
 WITH t AS ({TEMPERATURE_DAILY_SQL}), h AS ({HEART_RATE_DAILY_SQL}),
      s AS ({SPO2_DAILY_SQL}), b AS ({BLOOD_PRESSURE_DAILY_SQL}),

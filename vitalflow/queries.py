@@ -105,6 +105,21 @@ def temperature_daily_history(spark: SparkSession, tables_dir: str) -> DataFrame
     return summaries.daily_history(_feed(spark, tables_dir, TEMPERATURE), TEMPERATURE, D.TZ)
 
 
+def heart_rate_daily_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Heart-rate statistics per id and local calendar day over the whole feed."""
+    return summaries.daily_history(_feed(spark, tables_dir, HEART_RATE), HEART_RATE, D.TZ)
+
+
+def spo2_daily_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SpO2 statistics per id and local calendar day over the whole feed."""
+    return summaries.daily_history(_feed(spark, tables_dir, SPO2), SPO2, D.TZ)
+
+
+def blood_pressure_daily_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Blood-pressure means per id and local calendar day over the whole feed."""
+    return summaries.daily_history(_feed(spark, tables_dir, BLOOD_PRESSURE), BLOOD_PRESSURE, D.TZ)
+
+
 def daily_vitals_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The run day's four summaries side by side, one row per id."""
     return summaries.daily_wide(_feeds(spark, tables_dir), D.RUN_DATE, D.TZ)
