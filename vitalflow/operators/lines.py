@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from vitalflow.feeds import FEEDS, FeedSpec
 from vitalflow.functions import ids
-from vitalflow.sources.json_lines import CORRUPT_COLUMN, _ONE_OBJECT
+from vitalflow.sources.json_lines import CORRUPT_COLUMN, one_object, wrong_type_pattern
 
 INGEST_COLUMNS = ["line_id", "feed", "id", "reading_time", "measure", "low_value", "reject_reason"]
 
@@ -29,18 +29,23 @@ _LONG = T.StructType(
 )
 
 
-def _member_starts(line: Column, field: str, pattern: str) -> Column:
-    return line.rlike(r'[{,]\s*"' + field + r'"\s*:\s*' + pattern)
+def _parsed_column(spec: FeedSpec) -> str:
+    return f"_json_{spec.name}"
 
 
-def _branch(spec: FeedSpec, line: Column) -> Column:
+def _parse(spec: FeedSpec, line: Column) -> Column:
+    """The feed's ``from_json`` for its own lines, null for other feeds' lines."""
     schema = T.StructType(list(spec.schema.fields) + [T.StructField(CORRUPT_COLUMN, T.StringType())])
     j = F.from_json(line, schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN})
-    wrong_type = _member_starts(line, "id", r'[^"\sn]')
-    for m in spec.measures:
-        wrong_type = wrong_type | _member_starts(line, m, '"')
+    return F.when(F.col("feed") == spec.name, j).alias(_parsed_column(spec))
+
+
+def _branch(spec: FeedSpec, line: Column) -> Column:
+    """The long-shape struct of one feed's line, read from its parsed column."""
+    j = F.col(_parsed_column(spec))
+    wrong_type = line.rlike(wrong_type_pattern(spec))
     corrupt = F.coalesce(
-        j.isNull() | j.getField(CORRUPT_COLUMN).isNotNull() | ~line.rlike(_ONE_OBJECT) | wrong_type,
+        j.isNull() | j.getField(CORRUPT_COLUMN).isNotNull() | ~one_object(line) | wrong_type,
         F.lit(True),
     )
     low = j.getField(spec.low_measure) if spec.low_measure else F.lit(None).cast("double")
@@ -59,17 +64,23 @@ def parse_feed_lines(feed_lines: DataFrame, keep: list[str] | None = None) -> Da
     ``reject_reason`` is the first of corrupt, short_id, bad_uuid, no_time,
     no_value, or null when valid.  Corrupt rows have null id, time and
     measures.  ``id`` is lower-cased when it is valid UUID text, else raw.
+
+    Each line is parsed once: the feed's ``from_json`` result is its own
+    column in a lower projection, and every field is read from that column.
+    (Written inline in one ``CASE``, the parse would be repeated for each
+    field, because common subexpressions are not shared across branches.)
     """
     keep = keep or []
     line = F.col("line")
-    parsed = None
+    known = feed_lines.where((line != "") & F.col("feed").isin(list(FEEDS)))
+    parsed_cols = known.select("line_id", "feed", *keep, "line", *[_parse(spec, line) for spec in FEEDS.values()])
+    struct = None
     for spec in FEEDS.values():
         cond = F.col("feed") == spec.name
-        parsed = F.when(cond, _branch(spec, line)) if parsed is None else parsed.when(cond, _branch(spec, line))
-    rows = feed_lines.where((line != "") & F.col("feed").isin(list(FEEDS))).select(
-        "line_id", "feed", *keep, parsed.alias("p")
-    )
+        struct = F.when(cond, _branch(spec, line)) if struct is None else struct.when(cond, _branch(spec, line))
+    rows = parsed_cols.select("line_id", "feed", *keep, struct.alias("p"))
     corrupt = F.col("p.corrupt")
+
     def field(name: str) -> Column:
         return F.when(corrupt, F.lit(None)).otherwise(F.col(f"p.{name}"))
 

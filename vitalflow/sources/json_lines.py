@@ -25,19 +25,23 @@ from pyspark.sql import types as T
 from vitalflow.feeds import FeedSpec
 
 CORRUPT_COLUMN = "_corrupt_record"
-_ONE_OBJECT = r"(?s)\A\s*\{.*\}\s*\z"
+JSON_WHITESPACE = " \t\r\n"
 
 
-def _field_value_starts(field: str, pattern: str) -> Column:
-    """The line has ``"field": <value starting with pattern>`` as a member."""
-    return F.col("__line").rlike(r'[{,]\s*"' + field + r'"\s*:\s*' + pattern)
+def one_object(line: Column) -> Column:
+    """The line, without surrounding JSON white space, starts with ``{`` and ends with ``}``."""
+    body = F.btrim(line, F.lit(JSON_WHITESPACE))
+    return body.startswith("{") & body.endswith("}")
+
+
+def wrong_type_pattern(spec: FeedSpec) -> str:
+    """One regex for the type rules: an id that is not a string or null, or a quoted measure."""
+    measures = "|".join(spec.measures)
+    return r'[{,]\s*"id"\s*:\s*[^"\sn]|[{,]\s*"(?:' + measures + r')"\s*:\s*"'
 
 
 def _broken_types(spec: FeedSpec) -> Column:
-    wrong = _field_value_starts("id", r'[^"\sn]')
-    for m in spec.measures:
-        wrong = wrong | _field_value_starts(m, '"')
-    return wrong
+    return F.col("__line").rlike(wrong_type_pattern(spec))
 
 
 def parse_lines(lines: DataFrame, spec: FeedSpec, line_col: str = "line", keep: list[str] | None = None) -> DataFrame:
@@ -57,7 +61,7 @@ def parse_lines(lines: DataFrame, spec: FeedSpec, line_col: str = "line", keep:
     corrupt = (
         F.col("__j").isNull()
         | F.col(f"__j.{CORRUPT_COLUMN}").isNotNull()
-        | ~F.col("__line").rlike(_ONE_OBJECT)
+        | ~one_object(F.col("__line"))
         | _broken_types(spec)
     )
     fields = [
