@@ -60,8 +60,10 @@ def quarantine_rejects(readings: DataFrame, spec: FeedSpec, path: str) -> tuple[
     return int(got["readings"]), int(got["rejected"])
 
 
-def summarise_day(readings: DataFrame, spec: FeedSpec, run_date: dt.date, tz: str, staging: str) -> tuple[DataFrame, int]:
-    """Stage the run day's fresh summaries; return them and the in-window count.
+def summarise_day(
+    readings: DataFrame, spec: FeedSpec, run_date: dt.date, tz: str, staging: str
+) -> tuple[DataFrame, int, int]:
+    """Stage the run day's fresh summaries; return them, the in-window count and the row count.
 
     The in-window count rides along as a per-id row count in the staged
     aggregate, so no extra pass over the feed is needed.
@@ -76,8 +78,8 @@ def summarise_day(readings: DataFrame, spec: FeedSpec, run_date: dt.date, tz: st
         "_rows",
     )
     staged = store.stage(fresh, staging)
-    in_window = staged.agg(F.coalesce(F.sum("_rows"), F.lit(0))).first()[0]
-    return staged.drop("_rows"), int(in_window)
+    counts = staged.agg(F.count(F.lit(1)).alias("ids"), F.coalesce(F.sum("_rows"), F.lit(0)).alias("rows")).first()
+    return staged.drop("_rows"), int(counts["rows"]), int(counts["ids"])
 
 
 def merge_days_into_table(
@@ -120,8 +122,7 @@ def run_daily_feed(
     report.readings, report.rejected = quarantine_rejects(
         readings, spec, f"{quarantine_path}/feed={spec.name}/run_date={run_date.isoformat()}"
     )
-    fresh, report.in_window = summarise_day(readings, spec, run_date, tz, f"{work_dir}/{spec.name}/fresh")
-    report.summaries = fresh.count()
+    fresh, report.in_window, report.summaries = summarise_day(readings, spec, run_date, tz, f"{work_dir}/{spec.name}/fresh")
     if report.summaries == 0:
         report.untouched = store.read_summary_table(spark, table_path, spec.summary_schema).count()
         return report
@@ -230,8 +231,7 @@ def daily_vitals_from_lines(
     c = periods.midnight_ms(run_date, tz)
     for name, spec in FEEDS.items():
         readings = L.typed_readings(ingested, spec)
-        fresh, _ = summarise_day(readings, spec, run_date, tz, f"{work_dir}/{name}/fresh")
-        n = fresh.count()
+        fresh, _, n = summarise_day(readings, spec, run_date, tz, f"{work_dir}/{name}/fresh")
         changes = {"inserted": 0, "updated": 0}
         if n:
             changes = merge_days_into_table(spark, spec, fresh, table_paths[name], [c], f"{work_dir}/{name}/merged")

@@ -111,7 +111,9 @@ def write_days(df: DataFrame, path: str) -> None:
 def create_table(df: DataFrame, path: str, time_col: str = "day") -> None:
     """Write a whole summary table (for example from a snapshot) partitioned by day."""
     data = df if PARTITION in df.columns else with_partition(df, time_col)
-    data.write.mode("overwrite").partitionBy(PARTITION).parquet(path)
+    # One task per day writes that day's files, instead of every task writing a
+    # small file into every day.  A day holds at most one row per id.
+    data.repartition(PARTITION).write.mode("overwrite").partitionBy(PARTITION).parquet(path)
 
 
 def write_table(df: DataFrame, path: str) -> None:
