@@ -136,10 +136,13 @@ def test_streaming_daily_matches_brute_force(spark, landed, scratch):
     for k, v in want.items():
         assert got[k] == pytest.approx(v, nan_ok=True)
     closed = spark.read.parquet(f"{out}/closed")
-    # Closed days are emitted once each, with the final statistics.
-    assert closed.count() == closed.select("id", "day").distinct().count()
+    # Closed days are emitted once each, with their final statistics.
+    assert closed.count() == closed.select("id", "day_ms").distinct().count()
+    assert closed.count() > 0
     for r in closed.collect():
-        assert (r.readings,) == (got[(r.id, int(r.day.timestamp() * 1000))][0],)
+        assert (r.readings, r.avg_temp_day, r.max_temp, r.min_temp) == pytest.approx(got[(r.id, r.day_ms)], nan_ok=True)
+    late = spark.read.parquet(f"{out}/late")
+    assert late.count() == sum(1 for r in base if r["received_ms"] >= periods.next_midnight_ms(r["date"]) + 2 * 3_600_000)
 
 
 def test_streaming_upsert_equals_batch_upsert(spark, landed, sf001, scratch):
@@ -161,3 +164,26 @@ def test_streaming_upsert_equals_batch_upsert(spark, landed, sf001, scratch):
     for r in want.collect():
         for c in TEMPERATURE.stat_columns:
             assert g[(r.id, r.day)][c] == pytest.approx(r[c], nan_ok=True)
+
+
+def test_streaming_daily_restart_keeps_state(spark, sf001, scratch):
+    lines = read_table(spark, sf001, "feed_lines")
+    land_in_order(spark, lines, f"{scratch}/all", 4)
+    files = sorted(f for f in os.listdir(f"{scratch}/all") if f.endswith(".parquet"))
+    src = f"{scratch}/landing"
+    os.makedirs(src)
+    out, ck = f"{scratch}/daily", f"{scratch}/ck"
+    for f in files[:2]:
+        os.link(f"{scratch}/all/{f}", f"{src}/{f}")
+    SJ.start_temperature_daily(SS.feed_lines_stream(spark, src), out, ck).awaitTermination()
+    for f in files[2:]:
+        os.link(f"{scratch}/all/{f}", f"{src}/{f}")
+    SJ.start_temperature_daily(SS.feed_lines_stream(spark, src), out, ck).awaitTermination()
+    restarted = {(r.id, r.day): tuple(r)[2:] for r in SJ.temperature_daily_result(spark, out).collect()}
+    once_out = f"{scratch}/once"
+    SJ.start_temperature_daily(SS.feed_lines_stream(spark, f"{scratch}/all"), once_out, f"{scratch}/ck2").awaitTermination()
+    once = {(r.id, r.day): tuple(r)[2:] for r in SJ.temperature_daily_result(spark, once_out).collect()}
+    assert restarted.keys() == once.keys()
+    for k, v in once.items():
+        assert restarted[k][0] == v[0] and restarted[k][1] == v[1]
+        assert restarted[k][2:] == pytest.approx(v[2:], nan_ok=True)

@@ -508,7 +508,7 @@ def streaming_temperature_daily(spark: SparkSession, tables_dir: str) -> DataFra
     stream_jobs.start_temperature_daily(
         _lines_stream(spark, tables_dir), f"{work}/out", f"{work}/checkpoint", D.TZ, D.LATENESS
     ).awaitTermination()
-    return stream_jobs.temperature_daily_result(spark, f"{work}/out")
+    return stream_jobs.temperature_daily_result(spark, f"{work}/out", D.TZ)
 
 
 def streaming_temperature_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
