@@ -137,10 +137,11 @@ def test_streaming_daily_matches_brute_force(spark, landed, scratch):
         assert got[k] == pytest.approx(v, nan_ok=True)
     closed = spark.read.parquet(f"{out}/closed")
     # Closed days are emitted once each, with their final statistics.
-    assert closed.count() == closed.select("id", "day_ms").distinct().count()
+    assert closed.count() == closed.select("id", "day").distinct().count()
     assert closed.count() > 0
     for r in closed.collect():
-        assert (r.readings, r.avg_temp_day, r.max_temp, r.min_temp) == pytest.approx(got[(r.id, r.day_ms)], nan_ok=True)
+        key = (r.id, int(r.day.timestamp() * 1000))
+        assert (r.readings, r.avg_temp_day, r.max_temp, r.min_temp) == pytest.approx(got[key], nan_ok=True)
     late = spark.read.parquet(f"{out}/late")
     assert late.count() == sum(1 for r in base if r["received_ms"] >= periods.next_midnight_ms(r["date"]) + 2 * 3_600_000)
 

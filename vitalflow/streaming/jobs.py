@@ -9,14 +9,11 @@ twice.
 
 * Counts (rejects, words) are native streaming aggregations whose state
   lives in the checkpoint.
-* Daily statistics with allowed lateness use ``applyInPandasWithState``:
-  per (id, day) running statistics in Spark's state store, a watermark on
-  arrival time, and an event-time timeout that emits each day once when it
-  closes and drops its state.
-* The streaming upsert must accept readings however late they arrive, so
-  its per (id, day) partial states are kept in a day-partitioned table
-  instead of in an ever-growing state store; a batch reads only the days it
-  touched.
+* Daily statistics keep mergeable partial states ``(readings, sum, count,
+  max, min)`` per (id, day) and batch in a table partitioned by day, built
+  with built-in aggregates; a day's statistics are the merge of its states,
+  and reading one day prunes to that day's folder.  Late readings of any age
+  simply add a state to their own day, so no state store grows without bound.
 """
 
 from __future__ import annotations
@@ -150,97 +147,26 @@ def _lateness_ms(lateness: str) -> int:
     return int(float(number) * scale[unit.rstrip("s")])
 
 
-DAY_STATE_SCHEMA = (
-    "readings long, value_sum double, value_count long, has_nan boolean, max_finite double, "
-    "min_finite double, close_ms long"
-)
-DAY_OUTPUT_SCHEMA = (
-    "kind string, id string, day_ms long, readings long, avg_temp_day double, max_temp double, "
-    "min_temp double, line_id long, reading_time long, value double, received_ms long"
-)
-
-
-def _day_row(kind: str, key: tuple, st: tuple) -> dict:
-    readings, total, count, has_nan, mx, mn, _ = st
-    nan = float("nan")
-    return {
-        "kind": kind, "id": key[0], "day_ms": int(key[1]), "readings": int(readings),
-        "avg_temp_day": (nan if has_nan else total / count) if count else None,
-        "max_temp": (nan if has_nan else mx) if count else None,
-        "min_temp": (mn if mn is not None else nan) if count else None,
-        "line_id": None, "reading_time": None, "value": None, "received_ms": None,
-    }
-
-
-def _track_days(key, batches, state):
-    """Per (id, day): keep running statistics; emit them on change and once when the day closes.
-
-    The state is ``(readings, value_sum, value_count, has_nan, max_finite,
-    min_finite, close_ms)``: mergeable parts, so NaN ranks above every number
-    (it makes the mean and maximum NaN, and the minimum ignores it unless no
-    other value exists).  Readings that arrived after the day closed are
-    passed through as ``late`` rows and do not change the state.
+def _arrival_marks(spark: SparkSession, out_path: str, batch_id: int, batch: DataFrame) -> tuple[int | None, int | None]:
+    """(watermark before this batch, watermark after it): the latest arrival seen so far.
+
+    Each batch stores the cumulative value in its own partition, so a
+    replayed batch reads the same previous mark and writes the same new one.
     """
-    import numpy as np
-    import pandas as pd
-
-    if state.hasTimedOut:
-        st = state.get
-        state.remove()
-        yield pd.DataFrame([_day_row("closed", key, st)])
-        return
-    if state.exists:
-        readings, total, count, has_nan, mx, mn, close_ms = state.get
-    else:
-        readings, total, count, has_nan, mx, mn, close_ms = 0, 0.0, 0, False, None, None, None
-    late_parts = []
-    for pdf in batches:
-        counted = pdf[pdf["received_ms"] < pdf["close_ms"]]
-        late = pdf[pdf["received_ms"] >= pdf["close_ms"]]
-        if len(late):
-            late_parts.append(late)
-        if len(pdf):
-            close_ms = int(pdf["close_ms"].iloc[0])
-        v = counted["value"].to_numpy(dtype="float64", na_value=np.nan)
-        present = counted["value"].notna().to_numpy()
-        v = v[present]
-        readings += int(present.sum())
-        count += int(v.size)
-        if v.size:
-            nans = np.isnan(v)
-            has_nan = has_nan or bool(nans.any())
-            total += float(v[~nans].sum())
-            finite = v[~nans]
-            if finite.size:
-                mx = float(finite.max()) if mx is None else max(mx, float(finite.max()))
-                mn = float(finite.min()) if mn is None else min(mn, float(finite.min()))
-    out = []
-    if readings or state.exists:
-        st = (readings, total, count, has_nan, mx, mn, close_ms)
-        watermark = state.getCurrentWatermarkMs()
-        if watermark > 0 and close_ms <= watermark:
-            # The day has already closed: emit it now instead of waiting for a timeout.
-            state.remove()
-            out.append(pd.DataFrame([_day_row("closed", key, st)]))
-        else:
-            state.update(st)
-            state.setTimeoutTimestamp(max(close_ms, 1))
-            out.append(pd.DataFrame([_day_row("open", key, st)]))
-    for late in late_parts:
-        out.append(
-            pd.DataFrame(
-                {
-                    "kind": "late", "id": key[0], "day_ms": int(key[1]), "readings": None,
-                    "avg_temp_day": None, "max_temp": None, "min_temp": None,
-                    "line_id": late["line_id"].astype("int64").to_numpy(),
-                    "reading_time": late["reading_time"].astype("int64").to_numpy(),
-                    "value": late["value"].to_numpy(dtype="float64", na_value=np.nan),
-                    "received_ms": late["received_ms"].astype("int64").to_numpy(),
-                }
-            )
-        )
-    if out:
-        yield pd.concat(out, ignore_index=True)
+    marks_path = f"{out_path}/progress"
+    previous = None
+    if batch_id > 0:
+        prior = f"{marks_path}/{BATCH}={batch_id - 1}"
+        if store.path_exists(spark, prior):
+            previous = spark.read.parquet(prior).first()[0]
+        elif store.path_exists(spark, marks_path):
+            previous = spark.read.parquet(marks_path).where(F.col(BATCH) < batch_id).agg(F.max("arrived_ms")).first()[0]
+    latest = batch.agg(F.max("received_ms")).first()[0]
+    seen = [v for v in (previous, latest) if v is not None]
+    current = max(seen) if seen else None
+    mark = spark.createDataFrame([(current,)], "arrived_ms bigint")
+    _write_batch(mark, marks_path, batch_id)
+    return previous, current
 
 
 def start_temperature_daily(
@@ -250,64 +176,48 @@ def start_temperature_daily(
     tz: str = "UTC",
     lateness: str = "2 hours",
     available_now: bool = True,
-    arrival_delay: str = "10 minutes",
 ) -> StreamingQuery:
     """Per-id daily temperature statistics, closing each day after ``lateness``.
 
     A reading belongs to the local date of its time and counts only if it
-    arrived before that date's end plus ``lateness``.  Statistics per
-    (id, day) live in Spark's state store (``applyInPandasWithState``).  The
-    watermark follows arrival time (``received_at``, allowing
-    ``arrival_delay`` of disorder), not reading time, so future-dated readings
-    cannot close other days early; each day's state times out, is emitted
-    once as ``closed`` and is dropped when the watermark passes its end plus
-    ``lateness``.
-
-    Outputs, each batch replacing its own ``batch_id`` partition:
-    ``<out>/updates`` running rows of open days and final rows of closed days,
-    ``<out>/closed`` the closed days only, ``<out>/late`` too-late readings.
+    arrived before that date's end plus ``lateness``; later ones go to
+    ``<out>/late``.  Each micro-batch adds mergeable partial states of its
+    counted readings to ``<out>/states`` (built-in aggregates, partitioned by
+    day then batch).  The arrival watermark is the latest ``received_at``
+    seen; it follows arrival, not reading time, so far-future readings cannot
+    close other days early.  When it passes a day's end plus ``lateness``,
+    the day's final row is emitted once to ``<out>/closed``, reading only
+    that day's states.
     """
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
     late_ms = _lateness_ms(lateness)
-    rows = (
-        _temperature_rows(lines, tz)
-        .withColumn("close_ms", F.col("day_end_ms") + F.lit(late_ms))
-        .withColumn("received_at", F.timestamp_millis("received_ms"))
-        .withWatermark("received_at", arrival_delay)
-        .select("line_id", "id", store.PARTITION, "reading_time", "value", "received_ms", "close_ms", "received_at")
-    )
-    tracked = rows.groupBy("id", store.PARTITION).applyInPandasWithState(
-        _track_days, DAY_OUTPUT_SCHEMA, DAY_STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout
-    )
-    stats = ["id", store.PARTITION, "readings", "avg_temp_day", "max_temp", "min_temp"]
+    rows = _temperature_rows(lines, tz).withColumn("close_ms", F.col("day_end_ms") + F.lit(late_ms))
+    spark = lines.sparkSession
 
     def write(batch: DataFrame, batch_id: int) -> None:
         staged = store.stage(batch, f"{out_path}/_batches/{batch_id}")
-        kept = staged.where(F.col("kind") != "late")
-        _write_batch(kept.select("kind", *stats), f"{out_path}/updates", batch_id)
-        _write_batch(kept.where(F.col("kind") == "closed").select(*stats), f"{out_path}/closed", batch_id)
-        late = staged.where(F.col("kind") == "late").select("line_id", "id", "reading_time", "value", "received_ms")
+        on_time = F.col("received_ms") < F.col("close_ms")
+        late = staged.where(~on_time).select("line_id", "id", "reading_time", "value", "received_ms")
         _write_batch(late, f"{out_path}/late", batch_id)
+        _write_batch(_states(staged.where(on_time)), f"{out_path}/states", batch_id, (store.PARTITION,))
+        previous, current = _arrival_marks(spark, out_path, batch_id, staged)
+        if current is None or (previous is not None and current <= previous):
+            return
+        low = -(2**62) if previous is None else previous
+        # A day closing in this batch has previous < day end + lateness <= current; its
+        # midnight lies at most one local day (25 hours) before its end.
+        candidates = spark.read.parquet(f"{out_path}/states").where(
+            (F.col(store.PARTITION) > F.lit(low - late_ms - 2 * 86_400_000)) & (F.col(store.PARTITION) <= F.lit(current))
+        )
+        close = periods.next_local_midnight_ms("date", tz) + F.lit(late_ms)
+        closing = candidates.where((close > F.lit(low)) & (close <= F.lit(current)))
+        _write_batch(merged_states(closing).drop(store.PARTITION), f"{out_path}/closed", batch_id)
 
-    return _start(tracked, write, checkpoint, available_now, output_mode="update")
+    return _start(rows, write, checkpoint, available_now)
 
 
-def temperature_daily_result(spark: SparkSession, out_path: str, tz: str = "UTC") -> DataFrame:
-    """The latest statistics of every day, open or closed."""
-    updates = spark.read.parquet(f"{out_path}/updates")
-    latest = updates.groupBy("id", store.PARTITION).agg(
-        F.max_by(F.struct("readings", "avg_temp_day", "max_temp", "min_temp"), F.col(BATCH)).alias("s")
-    )
-    return latest.select(
-        "id",
-        periods.ms_to_timestamp(F.col(store.PARTITION)).alias("day"),
-        periods.date_label(periods.local_date(store.PARTITION, tz)).alias("daytime"),
-        F.col("s.readings").alias("readings"),
-        F.col("s.avg_temp_day").alias("avg_temp_day"),
-        F.col("s.max_temp").alias("max_temp"),
-        F.col("s.min_temp").alias("min_temp"),
-    )
+def temperature_daily_result(spark: SparkSession, out_path: str) -> DataFrame:
+    """Every day so far, open or closed, merged from its partial states."""
+    return merged_states(spark.read.parquet(f"{out_path}/states")).drop(store.PARTITION)
 
 
 def start_temperature_upsert(
