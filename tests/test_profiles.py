@@ -66,9 +66,11 @@ def test_approx_distinct_within_five_percent(spark, sf01):
         assert abs(got[k] - v) <= 0.05 * v
 
 
-def test_anomalies_match_brute_force(spark, sf01):
+def test_anomaly_ranges_and_flags_match_brute_force(spark, sf01):
     feeds = read_feeds(spark, sf01)
-    got = anomaly.flag_anomalies(feeds, threshold=4.0, min_readings=10).toPandas()
+    metrics = anomaly.metric_readings(feeds)
+    model = anomaly.fit(metrics, k=3.0, min_readings=10)
+    got = anomaly.score(metrics, model).toPandas()
     frames = []
     for name, df in feeds.items():
         spec = FEEDS[name]
@@ -76,17 +78,29 @@ def test_anomalies_match_brute_force(spark, sf01):
         for m in spec.measures:
             part = pdf[["id", spec.time_col, m]].rename(columns={spec.time_col: "reading_time", m: "x"})
             part = part[part["x"].notna() & ~part["x"].isin([float("inf"), float("-inf")])]
-            part = part[~part["x"].isna()]
             part["feed"], part["metric"] = name, m
             frames.append(part)
     allx = pd.concat(frames)
-    stats = allx.groupby(["feed", "metric", "id"])["x"].agg(["count", "mean", "std"]).reset_index()
-    j = allx.merge(stats, on=["feed", "metric", "id"])
-    j = j[(j["count"] >= 10) & (j["std"] > 0)]
-    flagged = j[((j["x"] - j["mean"]) / j["std"]).abs() > 4.0]
-    assert len(got) == len(flagged)
-    key = lambda df: sorted(zip(df["feed"], df["metric"], df["id"], df["reading_time"]))
-    assert key(got) == key(flagged)
+    groups = allx.groupby(["feed", "metric", "id"])["x"].apply(list).to_dict()
+    ranges = {(r.feed, r.metric, r.id): r for r in model.collect()}
+    # Every id with enough readings has a range, and its quartiles are true members near the exact ranks.
+    assert set(ranges) == {k for k, v in groups.items() if len(v) >= 10}
+    for k, r in ranges.items():
+        vals = groups[k]
+        assert rank_ok(vals, r.q1, 0.25) and rank_ok(vals, r.median, 0.5) and rank_ok(vals, r.q3, 0.75)
+        iqr = r.q3 - r.q1
+        assert r.low_bound == pytest.approx(r.q1 - 3 * iqr) and r.high_bound == pytest.approx(r.q3 + 3 * iqr)
+    # Flags: exactly the readings outside their id's range.
+    want = sorted(
+        (f, m, i, t)
+        for f, m, i, t, x in zip(allx["feed"], allx["metric"], allx["id"], allx["reading_time"], allx["x"])
+        if (f, m, i) in ranges and not ranges[(f, m, i)].low_bound <= x <= ranges[(f, m, i)].high_bound
+    )
+    have = sorted(zip(got["feed"], got["metric"], got["id"], got["reading_time"]))
+    assert have == want
+    # The glitch values in the feeds are far outside the normal temperature range.
+    temp = got[got["feed"] == "temperature"]
+    assert len(temp) > 0 and ((temp["value"] < 30) | (temp["value"] > 45)).mean() > 0.5
 
 
 def test_late_arrivals_match_brute_force(spark, sf01):

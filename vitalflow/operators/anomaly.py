@@ -1,15 +1,18 @@
 """Per-id normal ranges of vital signs and the readings far outside them.
 
-The model is learned per (feed, metric, id) from valid, finite readings:
-count, mean and sample standard deviation, all built-in aggregates with
-partial aggregation.  A reading is flagged when its z-score against its own
-id's model exceeds ``threshold`` and the id has at least ``min_readings``
-readings with a non-zero spread.  Blood pressure yields two metrics,
+The normal range of each (feed, metric, id) is learned from its valid,
+finite readings as Tukey's far-out fences: ``[q1 - k * iqr, q3 + k * iqr]``
+with ``iqr = q3 - q1`` and ``k = 3`` by default.  Quartiles are robust to
+the sensor glitches the feeds carry (0, 255, -273.1, a Fahrenheit 98.6),
+which would inflate a mean and standard deviation and hide them.  The
+quartiles come from ``percentile_approx``, a sketch that aggregates
+partially, so a hot id costs no more than any other.  Ids with fewer than
+``min_readings`` readings get no range.  Blood pressure yields two metrics,
 ``high_value`` and ``low_value``.
 
-Scoring joins every reading back to its id's model.  One id may hold a large
+Scoring joins every reading back to its id's range.  One id may hold a large
 share of all readings, so the join is salted: each reading gets one of
-``salt_buckets`` salts from a hash of the row, and each model row is
+``salt_buckets`` salts from a hash of the row, and each range row is
 replicated once per salt.  The hot id's readings then spread over
 ``salt_buckets`` tasks, and the model grows only by that constant factor.
 """
@@ -49,44 +52,40 @@ def metric_readings(feeds: dict[str, DataFrame]) -> DataFrame:
     return out.where(finite)
 
 
-def fit(metrics: DataFrame) -> DataFrame:
-    """Per (feed, metric, id): n, mean, std (sample)."""
-    return metrics.groupBy(*MODEL_KEY).agg(
-        F.count(F.lit(1)).alias("n"), F.avg("x").alias("mean"), F.stddev_samp("x").alias("std")
+def fit(metrics: DataFrame, k: float = 3.0, min_readings: int = 10, accuracy: int = 10000) -> DataFrame:
+    """Per (feed, metric, id): n, quartiles and the normal range ``[low_bound, high_bound]``."""
+    q = F.percentile_approx("x", [0.25, 0.5, 0.75], accuracy)
+    model = metrics.groupBy(*MODEL_KEY).agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
+    iqr = F.col("q")[2] - F.col("q")[0]
+    return model.where(F.col("n") >= min_readings).select(
+        *MODEL_KEY,
+        "n",
+        F.col("q")[0].alias("q1"),
+        F.col("q")[1].alias("median"),
+        F.col("q")[2].alias("q3"),
+        (F.col("q")[0] - F.lit(k) * iqr).alias("low_bound"),
+        (F.col("q")[2] + F.lit(k) * iqr).alias("high_bound"),
     )
 
 
-def score(
-    metrics: DataFrame,
-    model: DataFrame,
-    threshold: float = 4.0,
-    min_readings: int = 10,
-    salt_buckets: int = 16,
-) -> DataFrame:
-    """Readings whose |z| exceeds ``threshold`` against their id's model."""
-    usable = model.where((F.col("n") >= min_readings) & (F.col("std") > 0))
-    salted_model = usable.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
+def score(metrics: DataFrame, model: DataFrame, salt_buckets: int = 16) -> DataFrame:
+    """Readings outside their own id's normal range."""
+    salted_model = model.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
     salt = F.pmod(F.xxhash64("feed", "metric", "id", "reading_time", "x"), F.lit(salt_buckets)).cast("int")
-    salted = metrics.withColumn("salt", salt)
-    joined = salted.join(salted_model, [*MODEL_KEY, "salt"], "inner")
-    z = (F.col("x") - F.col("mean")) / F.col("std")
-    return (
-        joined.withColumn("z", z)
-        .where(F.abs("z") > F.lit(threshold))
-        .select(
-            *MODEL_KEY,
-            "reading_time",
-            F.col("x").alias("value"),
-            "mean",
-            "std",
-            (F.col("mean") - F.lit(threshold) * F.col("std")).alias("low_bound"),
-            (F.col("mean") + F.lit(threshold) * F.col("std")).alias("high_bound"),
-            "z",
-        )
+    joined = metrics.withColumn("salt", salt).join(salted_model, [*MODEL_KEY, "salt"], "inner")
+    outside = (F.col("x") < F.col("low_bound")) | (F.col("x") > F.col("high_bound"))
+    return joined.where(outside).select(
+        *MODEL_KEY,
+        "reading_time",
+        F.col("x").alias("value"),
+        "median",
+        "low_bound",
+        "high_bound",
+        "n",
     )
 
 
-def flag_anomalies(feeds: dict[str, DataFrame], threshold: float = 4.0, min_readings: int = 10) -> DataFrame:
-    """Fit the per-id model on the feeds and return the flagged readings."""
+def flag_anomalies(feeds: dict[str, DataFrame], k: float = 3.0, min_readings: int = 10) -> DataFrame:
+    """Fit each id's normal range on the feeds and return the readings far outside it."""
     metrics = metric_readings(feeds)
-    return score(metrics, fit(metrics), threshold, min_readings)
+    return score(metrics, fit(metrics, k, min_readings))
