@@ -222,3 +222,25 @@ def test_monthly_job_upserts_and_reruns_cleanly(spark, sf001):
     fresh = S.month_to_date(feed, "2026-11-20").first()
     assert nov[0][2] == pytest.approx(fresh.avg_temp)
     assert not jobs.monthly_temperature(spark, feed.limit(0), table, "2026-11-20", "UTC", f"{work}/r3")
+
+
+def test_rerun_after_a_stop_completes_the_table(spark, stored, readings, scratch, monkeypatch):
+    table = f"{scratch}/temp_avg_day"
+    store.create_table(stored, table)
+    work = store.new_work_dir(spark, "test-stop")
+    real_write = store.write_days
+    calls = {"n": 0}
+
+    def stop_before_publish(df, path):
+        calls["n"] += 1
+        raise RuntimeError("stopped before the partition was replaced")
+
+    monkeypatch.setattr(store, "write_days", stop_before_publish)
+    with pytest.raises(RuntimeError):
+        jobs.run_daily_feed(spark, TEMPERATURE, readings, table, RUN, "UTC", f"{work}/a", f"{work}/q")
+    assert calls["n"] == 1
+    # The stopped run left the table as it was.
+    assert table_rows(store.read_summary_table(spark, table, TEMPERATURE.summary_schema)) == table_rows(stored)
+    monkeypatch.setattr(store, "write_days", real_write)
+    jobs.run_daily_feed(spark, TEMPERATURE, readings, table, RUN, "UTC", f"{work}/a", f"{work}/q")
+    assert table_rows(store.read_summary_table(spark, table, TEMPERATURE.summary_schema)) == EXPECTED
