@@ -1,6 +1,5 @@
 """Exact round trips through the readers and writers."""
 
-
 from pyspark.sql import functions as F
 
 from tests.helpers import write_lines

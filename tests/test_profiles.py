@@ -144,3 +144,20 @@ def test_window_edges_on_made_up_rows(spark):
     empty = {n: spark.createDataFrame([], s.schema) for n, s in FEEDS.items() if n != "temperature"}
     got = {r.feed: (r.at_cutoff, r.in_day, r.after_day) for r in P.window_edge_readings({"temperature": temp, **empty}, RUN_DATE).collect()}
     assert got == {"temperature": (1, 2, 2), "heart_rate": (0, 0, 0), "spo2": (0, 0, 0), "blood_pressure": (0, 0, 0)}
+
+
+def test_feed_freshness_matches_brute_force(spark, sf01):
+    lines = read_table(spark, sf01, "feed_lines")
+    ingested = L.parse_feed_lines(lines, keep=["received_at"])
+    got = {r.feed: r for r in P.feed_freshness(ingested).collect()}
+    pdf = ingested.select("feed", "reading_time", "reject_reason", F.unix_millis("received_at").alias("rm")).toPandas()
+    assert set(got) == set(pdf["feed"])
+    for feed, part in pdf.groupby("feed"):
+        valid = part[part["reject_reason"].isna()]
+        r = got[feed]
+        assert r.lines == len(part) and r.valid_lines == len(valid)
+        assert r.latest_reading_ms == valid["reading_time"].max()
+        assert int(r.latest_received_at.timestamp() * 1000) == valid["rm"].max()
+        delays = (valid["rm"] - valid["reading_time"]).astype(float).tolist()
+        assert rank_ok(delays, float(r.median_delay_ms), 0.5)
+        assert rank_ok(delays, float(r.p95_delay_ms), 0.95)

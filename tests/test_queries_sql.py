@@ -31,6 +31,7 @@ CASES = [
     (Q.id_spelling_variants, profiling.ID_SPELLING_VARIANTS_SQL),
     (Q.window_edge_readings, profiling.WINDOW_EDGE_READINGS_SQL),
     (Q.duplicate_readings, profiling.DUPLICATE_READINGS_SQL),
+    (Q.summary_coverage, profiling.SUMMARY_COVERAGE_SQL),
     (Q.word_count, words.WORD_COUNT_SQL),
     (Q.distinct_word_count, words.DISTINCT_WORD_COUNT_SQL),
     (Q.word_count_documents, words.WORD_COUNT_DOCUMENTS_SQL),

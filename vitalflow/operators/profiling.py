@@ -213,3 +213,84 @@ DUPLICATE_READINGS_SQL = " UNION ALL ".join(
 FROM (SELECT {', '.join(spec.columns)}, count(*) AS n FROM {spec.feed_table} GROUP BY ALL)"""
     for name, spec in FEEDS.items()
 )
+
+
+def summary_coverage(feeds: dict[str, DataFrame], stored: dict[str, DataFrame], tz: str = "UTC") -> DataFrame:
+    """Per feed and day: ids with valid readings against ids in the stored table.
+
+    A reading belongs to the local day of its time.  ``missing`` counts ids
+    with readings but no stored row for that day (a run still to do);
+    ``extra`` counts stored rows without any reading that day.  One full
+    outer join of distinct keys per feed; the keys are de-duplicated before
+    the join, so no id is hot in it.
+    """
+    parts = []
+    for name, df in feeds.items():
+        spec = FEEDS[name]
+        seen = (
+            R.valid_readings(df, spec)
+            .select("id", periods.local_midnight_ms(periods.local_date(spec.time_col, tz), tz).alias("day_ms"))
+            .distinct()
+            .withColumn("has_readings", F.lit(True))
+        )
+        kept = stored[name].select("id", F.unix_millis("day").alias("day_ms")).distinct().withColumn("has_row", F.lit(True))
+        both = seen.join(kept, ["id", "day_ms"], "full_outer")
+        parts.append(
+            both.groupBy("day_ms").agg(
+                F.count("has_readings").alias("ids_with_readings"),
+                F.count("has_row").alias("ids_stored"),
+                F.count(F.when(F.col("has_row").isNull(), 1)).alias("missing"),
+                F.count(F.when(F.col("has_readings").isNull(), 1)).alias("extra"),
+            ).select(
+                F.lit(name).alias("feed"),
+                periods.ms_to_timestamp(F.col("day_ms")).alias("day"),
+                "ids_with_readings",
+                "ids_stored",
+                "missing",
+                "extra",
+            )
+        )
+    return reduce(DataFrame.unionByName, parts)
+
+
+def feed_freshness(ingested: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per feed: how current the landed lines are and how late they arrive.
+
+    ``ingested`` is ``parse_feed_lines`` keeping ``received_at``.  Columns:
+    lines, valid lines, latest reading time and latest arrival among valid
+    lines, and the approximate median and 95th percentile of the arrival
+    delay (``received_at`` minus reading time, in ms).
+    """
+    delay = (F.unix_millis("received_at") - F.col("reading_time")).cast("double")
+    valid = F.col("reject_reason").isNull()
+    q = F.percentile_approx(F.when(valid, delay), [0.5, 0.95], accuracy)
+    return ingested.groupBy("feed").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count(F.when(valid, 1)).alias("valid_lines"),
+        F.max(F.when(valid, F.col("reading_time"))).alias("latest_reading_ms"),
+        F.max(F.when(valid, F.col("received_at"))).alias("latest_received_at"),
+        q.alias("q"),
+    ).select(
+        "feed",
+        "lines",
+        "valid_lines",
+        "latest_reading_ms",
+        "latest_received_at",
+        F.col("q")[0].cast("bigint").alias("median_delay_ms"),
+        F.col("q")[1].cast("bigint").alias("p95_delay_ms"),
+    )
+
+
+SUMMARY_COVERAGE_SQL = " UNION ALL ".join(
+    f"""(WITH seen AS (
+  SELECT DISTINCT lower(id) AS id, CAST(floor({spec.time_col} / 86400000) AS BIGINT) * 86400000 AS day_ms
+  FROM {spec.feed_table}
+  WHERE {_UUID} AND {spec.time_col} IS NOT NULL AND ({' OR '.join(f'{m} IS NOT NULL' for m in spec.measures)})
+), kept AS (SELECT DISTINCT id, epoch_ms(day) AS day_ms FROM {spec.table})
+SELECT '{name}' AS feed, to_timestamp(coalesce(s.day_ms, k.day_ms) / 1000) AS day,
+       count(s.id) AS ids_with_readings, count(k.id) AS ids_stored,
+       count(*) FILTER (WHERE k.id IS NULL) AS missing, count(*) FILTER (WHERE s.id IS NULL) AS extra
+FROM seen s FULL OUTER JOIN kept k ON s.id = k.id AND s.day_ms = k.day_ms
+GROUP BY coalesce(s.day_ms, k.day_ms))"""
+    for name, spec in FEEDS.items()
+)

@@ -40,13 +40,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def remove_own_path(spark: SparkSession, path: str) -> None:
-    """Delete a folder this process created earlier in the same run."""
-    fs, p = _jvm_path(spark, path)
-    if fs.exists(p):
-        fs.delete(p, True)
-
-
 def shared_root(spark: SparkSession) -> str:
     """The shared work folder named by ``spark.checkpoint.dir``.
 

@@ -237,6 +237,18 @@ def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiling.late_arrivals(line_ops.parse_feed_lines(lines, keep=["received_at"]), D.TZ)
 
 
+def summary_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feed and local day: ids with readings against ids in the stored summary table."""
+    stored = {name: _stored(spark, tables_dir, spec) for name, spec in FEEDS.items()}
+    return profiling.summary_coverage(_feeds(spark, tables_dir), stored, D.TZ)
+
+
+def feed_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feed: latest landed reading and arrival, and typical arrival delay."""
+    lines = tables.read_table(spark, tables_dir, "feed_lines")
+    return profiling.feed_freshness(line_ops.parse_feed_lines(lines, keep=["received_at"]))
+
+
 def approx_distinct_ids_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct valid ids per feed and local date."""
     return profiling.approx_distinct_ids_per_day(_feeds(spark, tables_dir), D.TZ)
