@@ -98,3 +98,53 @@ def test_odd_json_shapes(spark):
     assert [got[i] for i in range(len(lines))] == [
         "corrupt", "corrupt", "corrupt", "short_id", "corrupt", "corrupt", "short_id", "short_id",
     ]
+
+
+def scan_reference(feed, line):
+    """(id as written, time, measures..., corrupt) for one line of a feed."""
+    spec = FEEDS[feed]
+    parsed = reference(feed, line)
+    if parsed[-1] == "corrupt":
+        return (None, None, *[None] * len(spec.measures), True)
+    obj = json.loads(line)
+    ms = [None if obj.get(m) is None else float(obj.get(m)) for m in spec.measures]
+    return (obj.get("id"), obj.get(spec.time_col), *ms, False)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_scans_match_reference(spark, data_root, scale):
+    from vitalflow import queries as Q
+
+    tables_dir = os.path.join(data_root, scale)
+    raw = {r.line_id: r.line for r in read_table(spark, tables_dir, "feed_lines").collect()}
+    scans = {"temperature": Q.scan_temperature, "heart_rate": Q.scan_heart_rate, "spo2": Q.scan_spo2,
+             "blood_pressure": Q.scan_blood_pressure}
+    for feed, query in scans.items():
+        spec = FEEDS[feed]
+        out = query(spark, tables_dir)
+        assert out.columns == ["line_id", *spec.columns, "_corrupt_record"]
+        for r in out.collect():
+            want = tuple(_key(v) for v in scan_reference(feed, raw[r.line_id]))
+            have = (r.id, r[spec.time_col], *[r[m] for m in spec.measures], r._corrupt_record is not None)
+            assert tuple(_key(v) for v in have) == want, raw[r.line_id]
+            if r._corrupt_record is not None:
+                assert r._corrupt_record == raw[r.line_id]
+
+
+def test_daily_run_from_lines_matches_reference(spark, sf001):
+    from vitalflow import queries as Q
+    from vitalflow.defaults import RUN_DATE
+    from vitalflow.functions import periods
+
+    c = periods.midnight_ms(RUN_DATE)
+    lines = read_table(spark, sf001, "feed_lines").collect()
+    stored = {name: {(r.id, int(r.day.timestamp() * 1000)) for r in read_table(spark, sf001, spec.table).collect()}
+              for name, spec in FEEDS.items()}
+    want = {}
+    for name in FEEDS:
+        rows = [reference(name, ln.line) for ln in lines if ln.feed == name and ln.line != ""]
+        fresh = {r[0] for r in rows if r[4] is None and r[1] > c}
+        inserted = sum((i, c) not in stored[name] for i in fresh)
+        want[name] = (len(rows), sum(r[4] is not None for r in rows), len(fresh), inserted, len(fresh) - inserted)
+    got = {r.feed: (r.lines, r.rejected, r.summaries, r.inserted, r.updated) for r in Q.daily_vitals_from_lines(spark, sf001).collect()}
+    assert got == want
