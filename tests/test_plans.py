@@ -45,3 +45,19 @@ def test_no_python_in_summary_and_profile_plans(spark, sf001):
 def test_anomaly_join_is_salted(spark, sf001):
     text = formatted(Q.reading_anomaly_model(spark, sf001))
     assert "salt" in text
+
+
+def test_raw_lines_are_parsed_once_even_under_filters(spark, sf001):
+    from vitalflow.feeds import TEMPERATURE
+    from vitalflow.operators import lines as L
+    from vitalflow.operators import profiling as P
+    from vitalflow.operators import readings as R
+    from vitalflow.sources.json_lines import scan_feed_lines
+    from vitalflow.sources.tables import read_table
+
+    lines = read_table(spark, sf001, "feed_lines")
+    # Four feeds, one parse each, although the query filters on the reject reason.
+    assert formatted(Q.late_arrivals(spark, sf001)).count("from_json(") == 4
+    assert formatted(P.ingest_reject_counts(L.parse_feed_lines(lines))).count("from_json(") == 4
+    scanned = scan_feed_lines(lines, TEMPERATURE).drop("line_id", "_corrupt_record")
+    assert formatted(R.valid_readings(scanned, TEMPERATURE)).count("from_json(") == 1

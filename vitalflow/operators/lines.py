@@ -65,10 +65,12 @@ def parse_feed_lines(feed_lines: DataFrame, keep: list[str] | None = None) -> Da
     no_value, or null when valid.  Corrupt rows have null id, time and
     measures.  ``id`` is lower-cased when it is valid UUID text, else raw.
 
-    Each line is parsed once: the feed's ``from_json`` result is its own
-    column in a lower projection, and every field is read from that column.
-    (Written inline in one ``CASE``, the parse would be repeated for each
-    field, because common subexpressions are not shared across branches.)
+    Each line is parsed exactly once.  The feed's ``from_json`` result is its
+    own column in a lower projection, and the parsed fields leave through a
+    generator (``inline`` of a one-element array).  Catalyst inlines
+    projections into filters pushed below them, so without the generator a
+    later filter on ``reject_reason`` would carry a copy of the parse for
+    every field it touches; filters on a generator's output stay above it.
     """
     keep = keep or []
     line = F.col("line")
@@ -79,21 +81,20 @@ def parse_feed_lines(feed_lines: DataFrame, keep: list[str] | None = None) -> Da
         cond = F.col("feed") == spec.name
         struct = F.when(cond, _branch(spec, line)) if struct is None else struct.when(cond, _branch(spec, line))
     rows = parsed_cols.select("line_id", "feed", *keep, struct.alias("p"))
-    corrupt = F.col("p.corrupt")
+    p = F.col("p")
+    corrupt = p.getField("corrupt")
 
     def field(name: str) -> Column:
-        return F.when(corrupt, F.lit(None)).otherwise(F.col(f"p.{name}"))
+        return F.when(corrupt, F.lit(None)).otherwise(p.getField(name))
 
-    typed = rows.select(
-        "line_id",
-        "feed",
-        *keep,
+    fields = F.struct(
         field("id").cast("string").alias("id"),
         field("reading_time").cast("bigint").alias("reading_time"),
         field("measure").cast("double").alias("measure"),
         field("low_value").cast("double").alias("low_value"),
         corrupt.alias("_corrupt"),
     )
+    typed = rows.select("line_id", "feed", *keep, F.inline(F.array(fields)))
     reason = ids.reject_reason("id", "reading_time", ["measure", "low_value"], corrupt=F.col("_corrupt"))
     return typed.select(
         "line_id",

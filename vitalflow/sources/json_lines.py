@@ -49,6 +49,11 @@ def parse_lines(lines: DataFrame, spec: FeedSpec, line_col: str = "line", keep:
 
     ``keep`` names input columns carried through (for example ``line_id``).
     Empty lines are the caller's concern; they parse as corrupt here.
+
+    Each line is parsed once: ``from_json`` and the corrupt flag are columns
+    of lower projections, and the fields leave through a generator
+    (``inline`` of a one-element array), so filters that callers put on the
+    fields are not pushed below it with a copy of the parse per field.
     """
     keep = keep or []
     schema = T.StructType(list(spec.schema.fields) + [T.StructField(CORRUPT_COLUMN, T.StringType())])
@@ -64,18 +69,13 @@ def parse_lines(lines: DataFrame, spec: FeedSpec, line_col: str = "line", keep:
         | ~one_object(F.col("__line"))
         | _broken_types(spec)
     )
+    flagged = parsed.select(*keep, "__line", "__j", F.coalesce(corrupt, F.lit(True)).alias("__corrupt"))
     fields = [
         F.when(F.col("__corrupt"), F.lit(None).cast(f.dataType)).otherwise(F.col(f"__j.{f.name}")).alias(f.name)
         for f in spec.schema.fields
     ]
-    return (
-        parsed.withColumn("__corrupt", F.coalesce(corrupt, F.lit(True)))
-        .select(
-            *keep,
-            *fields,
-            F.when(F.col("__corrupt"), F.col("__line")).alias(CORRUPT_COLUMN),
-        )
-    )
+    record = F.when(F.col("__corrupt"), F.col("__line")).alias(CORRUPT_COLUMN)
+    return flagged.select(*keep, F.inline(F.array(F.struct(*fields, record))))
 
 
 def scan_feed_lines(feed_lines: DataFrame, spec: FeedSpec) -> DataFrame:
