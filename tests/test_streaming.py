@@ -188,3 +188,31 @@ def test_streaming_daily_restart_keeps_state(spark, sf001, scratch):
     for k, v in once.items():
         assert restarted[k][0] == v[0] and restarted[k][1] == v[1]
         assert restarted[k][2:] == pytest.approx(v[2:], nan_ok=True)
+
+
+def test_streaming_upsert_restart_equals_one_run(spark, sf001, scratch):
+    lines = read_table(spark, sf001, "feed_lines")
+    land_in_order(spark, lines, f"{scratch}/all", 4)
+    files = sorted(f for f in os.listdir(f"{scratch}/all") if f.endswith(".parquet"))
+    stored = read_table(spark, sf001, "temp_avg_day")
+    src = f"{scratch}/landing"
+    os.makedirs(src)
+    restarted, once = f"{scratch}/t1", f"{scratch}/t2"
+    store.create_table(stored, restarted)
+    store.create_table(stored, once)
+    for f in files[:2]:
+        os.link(f"{scratch}/all/{f}", f"{src}/{f}")
+    SJ.start_temperature_upsert(SS.feed_lines_stream(spark, src), restarted, f"{scratch}/w1", f"{scratch}/ck1").awaitTermination()
+    for f in files[2:]:
+        os.link(f"{scratch}/all/{f}", f"{src}/{f}")
+    SJ.start_temperature_upsert(SS.feed_lines_stream(spark, src), restarted, f"{scratch}/w1", f"{scratch}/ck1").awaitTermination()
+    SJ.start_temperature_upsert(SS.feed_lines_stream(spark, f"{scratch}/all"), once, f"{scratch}/w2", f"{scratch}/ck2").awaitTermination()
+
+    def table(path):
+        df = store.read_summary_table(spark, path, TEMPERATURE.summary_schema).drop(store.PARTITION)
+        return {(r.id, r.day): tuple(r)[2:] for r in df.collect()}
+
+    a, b = table(restarted), table(once)
+    assert a.keys() == b.keys()
+    for k in a:
+        assert a[k][0] == b[k][0] and a[k][1:] == pytest.approx(b[k][1:], nan_ok=True)

@@ -528,6 +528,6 @@ def streaming_temperature_upsert(spark: SparkSession, tables_dir: str) -> DataFr
     work = store.new_work_dir(spark, "streaming_temperature_upsert")
     path = _seed_table(spark, tables_dir, TEMPERATURE, work)
     stream_jobs.start_temperature_upsert(
-        _lines_stream(spark, tables_dir), path, f"{work}/states", f"{work}/checkpoint", D.TZ
+        _lines_stream(spark, tables_dir), path, f"{work}/run", f"{work}/checkpoint", D.TZ
     ).awaitTermination()
     return _table(spark, path, TEMPERATURE)

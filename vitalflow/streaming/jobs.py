@@ -9,11 +9,13 @@ twice.
 
 * Counts (rejects, words) are native streaming aggregations whose state
   lives in the checkpoint.
-* Daily statistics keep mergeable partial states ``(readings, sum, count,
-  max, min)`` per (id, day) and batch in a table partitioned by day, built
-  with built-in aggregates; a day's statistics are the merge of its states,
-  and reading one day prunes to that day's folder.  Late readings of any age
-  simply add a state to their own day, so no state store grows without bound.
+* Daily statistics with allowed lateness keep mergeable partial states
+  ``(readings, sum, count, max, min)`` per (id, day) and batch in a table
+  partitioned by day, built with built-in aggregates; a day's statistics
+  are the merge of its states, reading one day prunes to that day's folder,
+  and days close on an arrival-time watermark.
+* The streaming upsert is a native aggregation in update mode: running
+  totals per (id, day) in the state store, merged into the table per batch.
 """
 
 from __future__ import annotations
@@ -129,7 +131,12 @@ def merged_states(states: DataFrame) -> DataFrame:
         F.max("max_temp").alias("max_temp"),
         F.min("min_temp").alias("min_temp"),
     )
-    return merged.select(
+    return statistics(merged)
+
+
+def statistics(totals: DataFrame) -> DataFrame:
+    """Daily statistics from one (id, day) row of merged totals."""
+    return totals.select(
         "id",
         periods.ms_to_timestamp(F.col(store.PARTITION)).alias("day"),
         periods.date_label("date").alias("daytime"),
@@ -223,35 +230,32 @@ def temperature_daily_result(spark: SparkSession, out_path: str) -> DataFrame:
 def start_temperature_upsert(
     lines: DataFrame,
     table_path: str,
-    states_path: str,
+    work_path: str,
     checkpoint: str,
     tz: str = "UTC",
     available_now: bool = True,
 ) -> StreamingQuery:
     """Keep a ``temp_avg_day`` table current from arriving temperature lines.
 
-    Each batch adds its partial states, then recomputes the statistics of
-    the (id, day) keys it touched from all their states and upserts them into
-    the table, rewriting only the touched day partitions.  Late lines update
-    their own day.  A replayed batch rewrites the same states and the same
-    statistics, so nothing is lost or counted twice.
+    A native streaming aggregation keeps running totals per (id, day) in the
+    checkpoint's state store (readings of any age count toward their own
+    day, so that state lives as long as the table's keys do).  In update mode
+    each batch emits only the keys it changed, with their full totals; the
+    sink turns them into statistics and merges them into the table, rewriting
+    only the touched day partitions.  A replayed batch emits the same totals,
+    so nothing is lost or counted twice.
     """
-    rows = _temperature_rows(lines, tz)
+    totals = _states(_temperature_rows(lines, tz))
     spark = lines.sparkSession
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        staged = store.stage(_states(batch), f"{states_path}/_batches/{batch_id}")
-        _write_batch(staged, states_path, batch_id, (store.PARTITION,))
-        days = [int(r[0]) for r in staged.select(store.PARTITION).distinct().collect()]
-        if not days:
-            return
-        keys = staged.select("id", store.PARTITION).distinct()
-        states = spark.read.parquet(states_path).where(F.col(store.PARTITION).isin(days))
-        touched = states.join(keys, ["id", store.PARTITION], "left_semi")
         fresh = store.stage(
-            merged_states(touched).drop("readings", store.PARTITION), f"{states_path}/_fresh/{batch_id}"
+            statistics(batch).drop("readings"), f"{work_path}/_fresh/{batch_id}"
         )
-        merge_days_into_table(spark, TEMPERATURE, fresh, table_path, days, f"{states_path}/_merged/{batch_id}")
-
-    return _start(rows, write, checkpoint, available_now)
+        days = [int(r[0]) for r in fresh.select(store.PARTITION).distinct().collect()]
+        if days:
+            merge_days_into_table(
+                spark, TEMPERATURE, fresh.drop(store.PARTITION), table_path, days, f"{work_path}/_merged/{batch_id}"
+            )
 
+    return _start(totals, write, checkpoint, available_now, output_mode="update")
