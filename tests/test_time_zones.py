@@ -42,3 +42,19 @@ def test_bounded_day_across_daylight_saving_change(spark):
     row = S.daily_summary(df, TEMPERATURE, "2026-11-01", TZ, bounded=True).first()
     assert (row.min_temp, row.max_temp, row.daytime) == (2.0, 3.0, "01112026")
     assert int(row.day.timestamp() * 1000) == start
+
+
+def test_extreme_times_do_not_fail_the_job(spark):
+    # Made-up dirty times: the 64-bit extremes, far future and far past.
+    a = "aaaaaaaa-0000-4000-8000-000000000001"
+    times = [2**63 - 1, -(2**63), 10**17, -(10**17), 253_402_300_799_999, 1794096000000]
+    df = spark.createDataFrame([(a, t, 36.6) for t in times], TEMPERATURE.schema)
+    for tz in ("UTC", TZ):
+        rows = S.daily_history(df, TEMPERATURE, tz).collect()
+        dated = [r for r in rows if r.day is not None]
+        assert sum(r.readings for r in rows) == len(times)
+        assert sum(r.readings for r in dated) == 2
+    from vitalflow.operators import profiling as P
+
+    feeds = {"temperature": df}
+    assert sum(r.readings for r in P.readings_per_day(feeds).collect()) == len(times)

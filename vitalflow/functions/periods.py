@@ -22,6 +22,10 @@ from pyspark.sql import functions as F
 
 EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 MS_PER_DAY = 86_400_000
+# Times outside years 1 to 9999 (UTC) have no calendar date here: dirty
+# readings can carry any 64-bit value, and converting those would overflow.
+MIN_CALENDAR_MS = -62_135_596_800_000
+MAX_CALENDAR_MS = 253_402_300_799_999
 _UTC_NAMES = {"UTC", "ETC/UTC", "Z", "GMT", "ETC/GMT"}
 
 
@@ -76,10 +80,12 @@ def ms_to_timestamp(ms: int | Column) -> Column:
 def local_date(ms_col: Column | str, tz: str = "UTC") -> Column:
     """Local calendar date in ``tz`` of an epoch-millisecond column."""
     c = _col(ms_col)
+    in_range = (c >= F.lit(MIN_CALENDAR_MS)) & (c <= F.lit(MAX_CALENDAR_MS))
     if is_utc(tz):
         # Integer arithmetic only; floor keeps times before 1970 on the right day.
-        return F.date_from_unix_date(F.floor(c / F.lit(MS_PER_DAY)).cast("int"))
-    wall = F.convert_timezone(F.lit("UTC"), F.lit(tz), _ntz_from_ms(c))
+        days = F.floor(F.when(in_range, c) / F.lit(MS_PER_DAY)).cast("int")
+        return F.date_from_unix_date(days)
+    wall = F.convert_timezone(F.lit("UTC"), F.lit(tz), _ntz_from_ms(F.when(in_range, c)))
     return F.to_date(wall)
 
 

@@ -130,7 +130,7 @@ def late_arrivals(ingested: DataFrame, tz: str = "UTC") -> DataFrame:
     return dated.groupBy("feed", "date").agg(
         F.count(F.lit(1)).alias("readings"),
         F.count(F.when(F.col("received_ms") >= periods.next_local_midnight_ms("date", tz), 1)).alias("late"),
-        F.max(F.col("received_ms") - F.col("reading_time")).alias("max_delay_ms"),
+        F.max(F.try_subtract(F.col("received_ms"), F.col("reading_time"))).alias("max_delay_ms"),
     )
 
 
@@ -261,7 +261,7 @@ def feed_freshness(ingested: DataFrame, accuracy: int = 10000) -> DataFrame:
     lines, and the approximate median and 95th percentile of the arrival
     delay (``received_at`` minus reading time, in ms).
     """
-    delay = (F.unix_millis("received_at") - F.col("reading_time")).cast("double")
+    delay = F.try_subtract(F.unix_millis("received_at"), F.col("reading_time")).cast("double")
     valid = F.col("reject_reason").isNull()
     q = F.percentile_approx(F.when(valid, delay), [0.5, 0.95], accuracy)
     return ingested.groupBy("feed").agg(

@@ -96,10 +96,14 @@ def start_word_count(lines: DataFrame, out_path: str, checkpoint: str, available
 
 
 def _temperature_rows(lines: DataFrame, tz: str) -> DataFrame:
-    """Valid temperature lines with their local date, day and arrival time in ms."""
+    """Valid temperature lines with their local date, day and arrival time in ms.
+
+    Readings outside the calendar (before year 1 or after 9999) have no day
+    to summarise into and are left out.
+    """
     parsed = L.parse_feed_lines(lines.where(F.col("feed") == TEMPERATURE.name), keep=["received_at"])
     valid = parsed.where(F.col("reject_reason").isNull())
-    dated = valid.withColumn("date", periods.local_date("reading_time", tz))
+    dated = valid.withColumn("date", periods.local_date("reading_time", tz)).where(F.col("date").isNotNull())
     return dated.select(
         "line_id",
         "id",
