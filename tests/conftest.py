@@ -43,3 +43,4 @@ def sf01(data_root):
 @pytest.fixture()
 def scratch():
     return tempfile.mkdtemp(prefix="vitalflow-case-")
+

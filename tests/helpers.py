@@ -6,6 +6,7 @@ import math
 import os
 
 import duckdb
+import pytest
 
 
 def write_lines(folder: str, name: str, lines: list[str]) -> str:
@@ -58,3 +59,11 @@ def norm(v):
 def normalised(rows) -> list[tuple]:
     out = [tuple(norm(v) for v in r) for r in rows]
     return sorted(out, key=lambda t: tuple((x is None, str(x)) for x in t))
+
+
+def scale_dir(root: str, scale: str) -> str:
+    """A scale folder under the test data root; the odd-rows copy is optional."""
+    path = os.path.join(root, scale)
+    if scale == "odd" and not os.path.isdir(path):
+        pytest.skip("no odd-rows copy of the tables next to the scale folders")
+    return path

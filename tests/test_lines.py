@@ -1,11 +1,11 @@
 """Raw JSON line parsing against a brute-force reference written with ``json``."""
 
 import json
-import os
 import re
 
 import pytest
 
+from tests.helpers import scale_dir
 from vitalflow.feeds import FEEDS
 from vitalflow.operators import lines as L
 from vitalflow.sources import json_lines
@@ -54,7 +54,7 @@ def _key(v):
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_ingest_matches_reference(spark, data_root, scale):
-    tables_dir = os.path.join(data_root, scale)
+    tables_dir = scale_dir(data_root, scale)
     feed_lines = read_table(spark, tables_dir, "feed_lines")
     raw = {r.line_id: (r.feed, r.line) for r in feed_lines.collect()}
     got = {r.line_id: r for r in L.parse_feed_lines(feed_lines).collect()}
@@ -115,7 +115,7 @@ def scan_reference(feed, line):
 def test_scans_match_reference(spark, data_root, scale):
     from vitalflow import queries as Q
 
-    tables_dir = os.path.join(data_root, scale)
+    tables_dir = scale_dir(data_root, scale)
     raw = {r.line_id: r.line for r in read_table(spark, tables_dir, "feed_lines").collect()}
     scans = {"temperature": Q.scan_temperature, "heart_rate": Q.scan_heart_rate, "spo2": Q.scan_spo2,
              "blood_pressure": Q.scan_blood_pressure}

@@ -1,10 +1,8 @@
 """Each query with reference SQL gives the same rows as DuckDB over the same tables."""
 
-import os
-
 import pytest
 
-from tests.helpers import duckdb_rows, normalised
+from tests.helpers import duckdb_rows, normalised, scale_dir
 from vitalflow import queries as Q
 from vitalflow.operators import means, merge, profiling, readings, reconcile, summaries, words
 from vitalflow.plans import jobs
@@ -70,7 +68,7 @@ CASES = [
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
 def test_query_matches_sql(spark, data_root, scale, query, sql):
-    tables_dir = os.path.join(data_root, scale)
+    tables_dir = scale_dir(data_root, scale)
     got = normalised(tuple(r) for r in query(spark, tables_dir).collect())
     want = normalised(duckdb_rows(sql, tables_dir))
     assert len(got) == len(want)
