@@ -25,6 +25,7 @@ from vitalflow.operators import readings as R
 from vitalflow.operators import summaries as S
 from vitalflow.operators import words as W
 from vitalflow.plans import store
+from vitalflow.sources.json_lines import CORRUPT_COLUMN
 from vitalflow.sources.tables import TEMP_AVG_MONTH_SCHEMA
 
 
@@ -49,9 +50,13 @@ def quarantine_rejects(readings: DataFrame, spec: FeedSpec, path: str) -> tuple[
     """Write every invalid reading with its ``reject_reason``; return (rows read, rejected).
 
     The counts are observed during the same scan that writes the rejects.
+    Readings parsed from JSON keep ``_corrupt_record``; a malformed line is
+    rejected as ``corrupt`` with the line itself.
     """
     obs = Observation(f"quality_{spec.name}_{uuid.uuid4().hex}")
-    labelled = readings.withColumn("reject_reason", ids.reject_reason("id", spec.time_col, list(spec.measures)))
+    corrupt = F.col(CORRUPT_COLUMN).isNotNull() if CORRUPT_COLUMN in readings.columns else None
+    reason = ids.reject_reason("id", spec.time_col, list(spec.measures), corrupt=corrupt)
+    labelled = readings.withColumn("reject_reason", reason)
     observed = labelled.observe(
         obs, F.count(F.lit(1)).alias("readings"), F.count("reject_reason").alias("rejected")
     )
