@@ -58,3 +58,24 @@ def test_extreme_times_do_not_fail_the_job(spark):
 
     feeds = {"temperature": df}
     assert sum(r.readings for r in P.readings_per_day(feeds).collect()) == len(times)
+
+
+def test_daily_job_in_new_york_on_a_25_hour_day(spark, sf001):
+    from vitalflow.plans import jobs, store
+
+    feed = read_table(spark, sf001, "temperature_feed")
+    work = store.new_work_dir(spark, "test-ny")
+    table = f"{work}/t"
+    report = jobs.run_daily_feed(spark, TEMPERATURE, feed, table, "2026-11-01", TZ, f"{work}/run", f"{work}/q")
+    start = periods.midnight_ms("2026-11-01", TZ)
+    want = {}
+    for r in R.valid_readings(feed, TEMPERATURE).collect():
+        if r.upTime > start:
+            want.setdefault(r.id, []).append(r.value)
+    got = store.read_summary_table(spark, table, TEMPERATURE.summary_schema).collect()
+    assert report.summaries == report.inserted == len(want) == len(got)
+    for r in got:
+        assert int(r.day.timestamp() * 1000) == start and r.daytime == "01112026"
+        vals = want[r.id]
+        assert (r.max_temp, r.min_temp) == pytest.approx((max(vals), min(vals)), nan_ok=True)
+        assert r.avg_temp_day == pytest.approx(sum(vals) / len(vals), nan_ok=True)
