@@ -244,3 +244,23 @@ def test_rerun_after_a_stop_completes_the_table(spark, stored, readings, scratch
     monkeypatch.setattr(store, "write_days", real_write)
     jobs.run_daily_feed(spark, TEMPERATURE, readings, table, RUN, "UTC", f"{work}/a", f"{work}/q")
     assert table_rows(store.read_summary_table(spark, table, TEMPERATURE.summary_schema)) == EXPECTED
+
+
+def test_concurrent_feeds_wait_for_all_and_raise_the_first_error():
+    import threading
+    import time
+
+    done = []
+
+    def slow():
+        time.sleep(0.3)
+        done.append(threading.get_ident())
+        return "slow"
+
+    def fails():
+        raise ValueError("write failed")
+
+    assert jobs.run_concurrently([slow, lambda: "fast"]) == ["slow", "fast"]
+    with pytest.raises(ValueError, match="write failed"):
+        jobs.run_concurrently([fails, slow])
+    assert len(done) == 2

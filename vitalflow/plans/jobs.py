@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -137,6 +139,24 @@ def run_daily_feed(
     return report
 
 
+def run_concurrently(tasks: list[Callable[[], object]]) -> list:
+    """Run independent Spark jobs from parallel threads; results in order, first error raised.
+
+    Spark schedules the jobs of all threads together, so small jobs are not
+    held behind large ones.  Every task is waited for before an error is
+    raised, so no write is left running in the background.
+    """
+    if len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        errors = [f.exception() for f in futures]
+    for e in errors:
+        if e is not None:
+            raise e
+    return [f.result() for f in futures]
+
+
 def resolve(readings: dict[str, DataFrame]) -> None:
     """Bind every input's schema now, so a missing path fails before any write."""
     for name, df in readings.items():
@@ -159,10 +179,14 @@ def daily_vitals(
     unknown = set(readings) - set(table_paths)
     if unknown:
         raise ValueError(f"no summary table given for {sorted(unknown)}")
-    return [
-        run_daily_feed(spark, FEEDS[name], df, table_paths[name], run_date, tz, f"{work_dir}/{name}", quarantine_path)
-        for name, df in readings.items()
-    ]
+    return run_concurrently(
+        [
+            lambda name=name, df=df: run_daily_feed(
+                spark, FEEDS[name], df, table_paths[name], run_date, tz, f"{work_dir}/{name}", quarantine_path
+            )
+            for name, df in readings.items()
+        ]
+    )
 
 
 def reports_frame(spark: SparkSession, reports: list[FeedRunReport], columns: list[str] | None = None) -> DataFrame:
@@ -231,21 +255,22 @@ def daily_vitals_from_lines(
         .agg(F.count(F.lit(1)).alias("lines"), F.count("reject_reason").alias("rejected"))
         .collect()
     }
-    out = []
     run_date = periods.as_date(run_date)
     c = periods.midnight_ms(run_date, tz)
-    for name, spec in FEEDS.items():
+
+    def one_feed(name: str, spec: FeedSpec) -> dict:
         readings = L.typed_readings(ingested, spec)
         fresh, _, n = summarise_day(readings, spec, run_date, tz, f"{work_dir}/{name}/fresh")
         changes = {"inserted": 0, "updated": 0}
         if n:
             changes = merge_days_into_table(spark, spec, fresh, table_paths[name], [c], f"{work_dir}/{name}/merged")
         lines_n, rejected = line_counts.get(name, (0, 0))
-        out.append(
-            {"feed": name, "lines": lines_n, "rejected": rejected, "summaries": n,
-             "inserted": changes["inserted"], "updated": changes["updated"]}
-        )
-    return out
+        return {
+            "feed": name, "lines": lines_n, "rejected": rejected, "summaries": n,
+            "inserted": changes["inserted"], "updated": changes["updated"],
+        }
+
+    return run_concurrently([lambda n=name, s=spec: one_feed(n, s) for name, spec in FEEDS.items()])
 
 
 def backfill_temperature(

@@ -431,7 +431,9 @@ def daily_blood_pressure_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_vitals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Report of the daily run over all four feeds with one shared run day."""
     work = store.new_work_dir(spark, "daily_vitals_job")
-    paths = {name: _seed_table(spark, tables_dir, spec, work) for name, spec in FEEDS.items()}
+    paths = dict(
+        zip(FEEDS, jobs.run_concurrently([lambda s=spec: _seed_table(spark, tables_dir, s, work) for spec in FEEDS.values()]))
+    )
     reports = jobs.daily_vitals(
         spark, _feeds(spark, tables_dir), paths, D.RUN_DATE, D.TZ, f"{work}/run", f"{work}/quarantine"
     )
@@ -441,7 +443,9 @@ def daily_vitals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_vitals_from_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Report of the four-feed daily run started from raw JSON lines."""
     work = store.new_work_dir(spark, "daily_vitals_from_lines")
-    paths = {name: _seed_table(spark, tables_dir, spec, work) for name, spec in FEEDS.items()}
+    paths = dict(
+        zip(FEEDS, jobs.run_concurrently([lambda s=spec: _seed_table(spark, tables_dir, s, work) for spec in FEEDS.values()]))
+    )
     rows = jobs.daily_vitals_from_lines(
         spark, tables.read_table(spark, tables_dir, "feed_lines"), paths, D.RUN_DATE, D.TZ, f"{work}/run"
     )
