@@ -349,7 +349,7 @@ def classify_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _apply(spark: SparkSession, tables_dir: str, spec: FeedSpec, insert: bool, update: bool, name: str) -> DataFrame:
     work = store.new_work_dir(spark, name)
     path = _seed_table(spark, tables_dir, spec, work)
-    fresh = store.stage(_fresh(spark, tables_dir, spec), f"{work}/fresh")
+    fresh = _fresh(spark, tables_dir, spec)
     jobs.apply_fresh_to_day(
         spark, spec, fresh, path, periods.midnight_ms(D.RUN_DATE, D.TZ), work, insert=insert, update=update
     )
