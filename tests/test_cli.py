@@ -34,3 +34,27 @@ def test_word_count_command(spark, scratch):
     assert sorted(r.value for r in spark.read.text(f"{scratch}/counts").collect()) == [
         "(be,2)", "(not,1)", "(or,1)", "(to,2)",
     ]
+
+
+def test_backfill_command_matches_bounded_days(spark, sf001, scratch):
+    from vitalflow.feeds import SPO2
+    from vitalflow.operators import merge as M
+    from vitalflow.operators import summaries as S
+    from vitalflow.sources.tables import read_table
+
+    stored = read_table(spark, sf001, "spo2_avg")
+    store.create_table(stored, f"{scratch}/tables/spo2_avg")
+    feed = f"{sf001}/spo2_feed.parquet"
+    out = main(["backfill", "--from-date", "2026-12-10", "--to-date", "2026-12-12", "--tables", f"{scratch}/tables",
+                "--format", "parquet", "--spo2", feed], spark)
+    assert out == [{"feed": "spo2", "days": 3}]
+    readings = read_table(spark, sf001, "spo2_feed")
+    expected = stored
+    for d in ["2026-12-10", "2026-12-11", "2026-12-12"]:
+        expected = M.upsert(expected, S.daily_summary(readings, SPO2, d, bounded=True), SPO2.stat_columns)
+    got = store.read_summary_table(spark, f"{scratch}/tables/spo2_avg", SPO2.summary_schema).drop(store.PARTITION)
+    assert rows_of(got) == rows_of(expected)
+
+
+def rows_of(df):
+    return sorted(tuple(str(v) for v in r) for r in df.collect())

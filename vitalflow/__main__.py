@@ -3,6 +3,8 @@
     python -m vitalflow daily --run-date 2026-12-15 --tables /warehouse/vitals \\
         --quarantine /warehouse/quarantine --temperature /landing/temperature \\
         --heart-rate /landing/heart_rate
+    python -m vitalflow backfill --from-date 2026-12-01 --to-date 2026-12-07 \\
+        --tables /warehouse/vitals --spo2 /landing/spo2
 
 Feeds are named, so any subset can run.  Every input is resolved before the
 first write.  Inputs are JSON Lines by default (malformed lines are kept and
@@ -42,6 +44,14 @@ def _parser() -> argparse.ArgumentParser:
     daily.add_argument("--format", choices=["json", "parquet"], default="json")
     for name in FEEDS:
         daily.add_argument(f"--{name.replace('_', '-')}", dest=name, help=f"{name} readings (file, folder or glob)")
+    backfill = sub.add_parser("backfill", help="recompute closed days of a date range and merge them")
+    backfill.add_argument("--from-date", required=True)
+    backfill.add_argument("--to-date", required=True)
+    backfill.add_argument("--tz", default="UTC")
+    backfill.add_argument("--tables", required=True)
+    backfill.add_argument("--format", choices=["json", "parquet"], default="json")
+    for name in FEEDS:
+        backfill.add_argument(f"--{name.replace('_', '-')}", dest=name, help=f"{name} readings (file, folder or glob)")
     monthly = sub.add_parser("monthly", help="upsert the month-to-date temperature row")
     monthly.add_argument("--run-date", required=True)
     monthly.add_argument("--tz", default="UTC")
@@ -66,6 +76,20 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> li
         tables = {name: f"{args.tables.rstrip('/')}/{FEEDS[name].table}" for name in chosen}
         reports = jobs.daily_vitals(spark, readings, tables, args.run_date, args.tz, work, args.quarantine)
         out = [r.as_row() for r in reports]
+    elif args.command == "backfill":
+        chosen = {name: getattr(args, name) for name in FEEDS if getattr(args, name)}
+        if not chosen:
+            raise SystemExit("name at least one feed, for example --temperature PATH")
+        readings = {name: _read(spark, path, FEEDS[name], args.format) for name, path in chosen.items()}
+        tasks = [
+            lambda n=name, df=df: jobs.backfill_days(
+                spark, FEEDS[n], df, f"{args.tables.rstrip('/')}/{FEEDS[n].table}",
+                args.from_date, args.to_date, args.tz, f"{work}/{n}",
+            )
+            for name, df in readings.items()
+        ]
+        days = jobs.run_concurrently(tasks)
+        out = [{"feed": name, "days": len(d)} for name, d in zip(readings, days)]
     elif args.command == "monthly":
         feed = _read(spark, args.temperature, TEMPERATURE, args.format)
         table = f"{args.tables.rstrip('/')}/temp_avg_month"

@@ -273,8 +273,9 @@ def daily_vitals_from_lines(
     return run_concurrently([lambda n=name, s=spec: one_feed(n, s) for name, spec in FEEDS.items()])
 
 
-def backfill_temperature(
+def backfill_days(
     spark: SparkSession,
+    spec: FeedSpec,
     readings: DataFrame,
     table_path: str,
     from_date: dt.date | str,
@@ -282,22 +283,35 @@ def backfill_temperature(
     tz: str,
     work_dir: str,
 ) -> list[int]:
-    """Recompute closed-day summaries for ``from_date..to_date`` and merge them.
+    """Recompute closed-day summaries of one feed for ``from_date..to_date`` and merge them.
 
     One scan and one ``groupBy(id, local date)`` covers the whole range; only
     the partitions of days in the range are rewritten.  Returns the days
-    (epoch ms) written.
+    (epoch ms) in the range.
     """
     first, last = periods.as_date(from_date), periods.as_date(to_date)
     start, end = periods.midnight_ms(first, tz), periods.next_midnight_ms(last, tz)
-    kept = R.between(readings, TEMPERATURE, start, end)
-    history = S.daily_history(kept, TEMPERATURE, tz).drop("readings")
+    kept = R.between(readings, spec, start, end)
+    history = S.daily_history(kept, spec, tz).drop("readings")
     fresh = store.stage(history, f"{work_dir}/fresh")
     days = [periods.midnight_ms(first + dt.timedelta(days=i), tz) for i in range((last - first).days + 1)]
-    merge_days_into_table(spark, TEMPERATURE, fresh, table_path, days, f"{work_dir}/merged")
+    merge_days_into_table(spark, spec, fresh, table_path, days, f"{work_dir}/merged")
     return days
 
 
+def backfill_temperature(
+    spark: SparkSession,
+    readings: DataFrame,
+    table_path: str,
+    from_date: dt.date | str,
+    to_date: dt.date | str,
+    tz: str,
+    work_dir: str,
+) -> list[int]:
+    """Closed-day backfill of the temperature table (see :func:`backfill_days`)."""
+    return backfill_days(spark, TEMPERATURE, readings, table_path, from_date, to_date, tz, work_dir)
+
+
 def replay_temperature_days(
     spark: SparkSession,
     readings: DataFrame,
