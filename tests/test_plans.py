@@ -61,3 +61,25 @@ def test_raw_lines_are_parsed_once_even_under_filters(spark, sf001):
     assert formatted(P.ingest_reject_counts(L.parse_feed_lines(lines))).count("from_json(") == 4
     scanned = scan_feed_lines(lines, TEMPERATURE).drop("line_id", "_corrupt_record")
     assert formatted(R.valid_readings(scanned, TEMPERATURE)).count("from_json(") == 1
+
+
+READ_ONLY = [
+    "temperature_daily", "heart_rate_daily", "spo2_daily", "blood_pressure_daily", "temperature_daily_bounded",
+    "lookback_summary", "temperature_month_to_date", "temperature_month_to_date_by_id", "temperature_daily_history",
+    "heart_rate_daily_history", "spo2_daily_history", "blood_pressure_daily_history", "daily_vitals_wide",
+    "mergeable_mean", "integer_mean", "conform_readings", "filter_since_midnight", "drop_short_ids",
+    "scan_temperature", "scan_heart_rate", "scan_spo2", "scan_blood_pressure", "scan_text", "readings_per_day",
+    "reject_reason_counts", "id_spelling_variants", "window_edge_readings", "duplicate_readings", "late_arrivals",
+    "summary_coverage", "feed_freshness", "approx_distinct_ids_per_day", "approx_temperature_quantiles",
+    "approx_heart_rate_percentiles", "reading_anomaly_model", "word_count", "distinct_word_count",
+    "word_count_documents", "approx_top_words", "lookup_temperature", "lookup_heart_rate", "lookup_spo2",
+    "lookup_blood_pressure", "classify_changes", "reconcile_temperature_summaries",
+]
+
+
+def test_read_only_plans_have_no_cross_joins_or_python(spark, sf001):
+    for name in READ_ONLY:
+        text = formatted(getattr(Q, name)(spark, sf001))
+        for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython",
+                     "FlatMapGroupsInPandas", "MapInPandas"):
+            assert node not in text, (name, node)
