@@ -90,16 +90,31 @@ def summarise_day(
 
 
 def merge_days_into_table(
-    spark: SparkSession, spec: FeedSpec, fresh: DataFrame, table_path: str, days_ms: list[int], staging: str
+    spark: SparkSession,
+    spec: FeedSpec,
+    fresh: DataFrame,
+    table_path: str,
+    days_ms: list[int],
+    staging: str,
+    report: bool = True,
 ) -> dict[str, int]:
-    """Merge staged fresh rows into the table's touched days; return change counts."""
+    """Merge staged fresh rows into the table's touched days.
+
+    Returns inserted, updated and untouched counts when ``report`` is true;
+    without a report the merge skips the two small counting jobs.
+    """
     stored = store.read_summary_table(spark, table_path, spec.summary_schema)
-    stored_rows = stored.count()
+    stored_rows = stored.count() if report else 0
     on_days = stored.where(F.col(store.PARTITION).isin(days_ms)).drop(store.PARTITION)
     merged = M.merge_with_change(on_days, fresh, spec.stat_columns)
     staged = store.stage(store.with_partition(merged), staging)
-    counts = {r["_change"]: int(r["n"]) for r in staged.groupBy("_change").agg(F.count(F.lit(1)).alias("n")).collect()}
+    counts = {}
+    if report:
+        changes = staged.groupBy("_change").agg(F.count(F.lit(1)).alias("n")).collect()
+        counts = {r["_change"]: int(r["n"]) for r in changes}
     store.write_days(staged.drop("_change"), table_path)
+    if not report:
+        return {}
     updated = counts.get(M.UPDATE, 0)
     return {
         "inserted": counts.get(M.INSERT, 0),
@@ -295,7 +310,7 @@ def backfill_days(
     history = S.daily_history(kept, spec, tz).drop("readings")
     fresh = store.stage(history, f"{work_dir}/fresh")
     days = [periods.midnight_ms(first + dt.timedelta(days=i), tz) for i in range((last - first).days + 1)]
-    merge_days_into_table(spark, spec, fresh, table_path, days, f"{work_dir}/merged")
+    merge_days_into_table(spark, spec, fresh, table_path, days, f"{work_dir}/merged", report=False)
     return days
 
 
@@ -368,7 +383,9 @@ def replay_temperature_days(
     for d in todo:
         c = periods.midnight_ms(d, tz)
         fresh = staged.where(F.col(store.PARTITION) == c).drop(store.PARTITION)
-        merge_days_into_table(spark, TEMPERATURE, fresh, table_path, [c], f"{work_dir}/merged-{d.isoformat()}")
+        merge_days_into_table(
+            spark, TEMPERATURE, fresh, table_path, [c], f"{work_dir}/merged-{d.isoformat()}", report=False
+        )
         spark.createDataFrame([(d.isoformat(),)], "run_date string").write.mode("overwrite").json(
             f"{progress_path}/{d.isoformat()}"
         )

@@ -259,7 +259,8 @@ def start_temperature_upsert(
         days = [int(r[0]) for r in fresh.select(store.PARTITION).distinct().collect()]
         if days:
             merge_days_into_table(
-                spark, TEMPERATURE, fresh.drop(store.PARTITION), table_path, days, f"{work_path}/_merged/{batch_id}"
+                spark, TEMPERATURE, fresh.drop(store.PARTITION), table_path, days, f"{work_path}/_merged/{batch_id}",
+                report=False,
             )
 
     return _start(totals, write, checkpoint, available_now, output_mode="update")
