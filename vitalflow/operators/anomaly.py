@@ -31,22 +31,24 @@ MODEL_KEY = ["feed", "metric", "id"]
 
 
 def metric_readings(feeds: dict[str, DataFrame]) -> DataFrame:
-    """Valid readings as (feed, metric, id, reading_time, x) with finite x."""
+    """Valid readings as (feed, metric, id, reading_time, x) with finite x.
+
+    Each feed is scanned once; a feed with two measures yields two rows per
+    reading through a generator.
+    """
     parts = []
     for name, df in feeds.items():
         spec = FEEDS[name]
         ok = ids.is_valid("id", spec.time_col, list(spec.measures))
-        base = df.where(ok)
-        for m in spec.measures:
-            parts.append(
-                base.select(
-                    F.lit(name).alias("feed"),
-                    F.lit(m).alias("metric"),
-                    F.lower("id").alias("id"),
-                    F.col(spec.time_col).alias("reading_time"),
-                    F.col(m).alias("x"),
-                )
-            )
+        values = F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).alias("x")) for m in spec.measures])
+        parts.append(
+            df.where(ok).select(
+                F.lit(name).alias("feed"),
+                F.lower("id").alias("id"),
+                F.col(spec.time_col).alias("reading_time"),
+                F.inline(values),
+            ).select("feed", "metric", "id", "reading_time", "x")
+        )
     out = reduce(DataFrame.unionByName, parts)
     finite = F.col("x").isNotNull() & ~F.isnan("x") & (F.abs("x") != F.lit(float("inf")))
     return out.where(finite)
