@@ -161,3 +161,16 @@ def test_feed_freshness_matches_brute_force(spark, sf01):
         delays = (valid["rm"] - valid["reading_time"]).astype(float).tolist()
         assert rank_ok(delays, float(r.median_delay_ms), 0.5)
         assert rank_ok(delays, float(r.p95_delay_ms), 0.95)
+
+
+def test_salting_does_not_change_anomaly_flags(spark, sf001):
+    feeds = read_feeds(spark, sf001)
+    metrics = anomaly.metric_readings(feeds)
+    model = anomaly.fit(metrics)
+
+    def flagged(buckets):
+        return sorted(tuple(r) for r in anomaly.score(metrics, model, salt_buckets=buckets).collect())
+
+    one = flagged(1)
+    assert one == flagged(7) == flagged(16)
+    assert len(one) > 0
