@@ -40,11 +40,11 @@ def duckdb_rows(sql: str, tables_dir: str) -> list[tuple]:
 
 
 def norm(v):
-    """Comparable form: floats rounded to 6 places, NaN as a string, instants as epoch ms."""
+    """Comparable form: NaN as a string, instants as epoch ms, dates as ISO text."""
     if v is None:
         return None
     if isinstance(v, float):
-        return "NaN" if math.isnan(v) else round(v, 6)
+        return "NaN" if math.isnan(v) else v
     if hasattr(v, "hour") and hasattr(v, "timestamp"):
         if v.tzinfo is None:
             import datetime as dt
@@ -56,9 +56,31 @@ def norm(v):
     return v
 
 
+def _sort_key(row):
+    # Exact columns first; floats only as a coarse tie-breaker.
+    exact = tuple((x is None, str(x)) for x in row if not isinstance(x, float))
+    coarse = tuple(round(x, 3) for x in row if isinstance(x, float))
+    return exact, coarse
+
+
 def normalised(rows) -> list[tuple]:
-    out = [tuple(norm(v) for v in r) for r in rows]
-    return sorted(out, key=lambda t: tuple((x is None, str(x)) for x in t))
+    return sorted((tuple(norm(v) for v in r) for r in rows), key=_sort_key)
+
+
+def same_rows(got, want, rel: float = 1e-9) -> bool:
+    """Equal row lists, with floats equal within a relative tolerance."""
+    if len(got) != len(want):
+        return False
+    for a, b in zip(got, want):
+        if len(a) != len(b):
+            return False
+        for x, y in zip(a, b):
+            if isinstance(x, float) and isinstance(y, float):
+                if not math.isclose(x, y, rel_tol=rel, abs_tol=rel):
+                    return False
+            elif x != y:
+                return False
+    return True
 
 
 def scale_dir(root: str, scale: str) -> str:

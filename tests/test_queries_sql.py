@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.helpers import duckdb_rows, normalised, scale_dir
+from tests.helpers import duckdb_rows, normalised, same_rows, scale_dir
 from vitalflow import queries as Q
 from vitalflow.operators import means, merge, profiling, readings, reconcile, summaries, words
 from vitalflow.plans import jobs
@@ -72,4 +72,4 @@ def test_query_matches_sql(spark, data_root, scale, query, sql):
     got = normalised(tuple(r) for r in query(spark, tables_dir).collect())
     want = normalised(duckdb_rows(sql, tables_dir))
     assert len(got) == len(want)
-    assert got == want
+    assert same_rows(got, want), [(a, b) for a, b in zip(got, want) if a != b][:3]
