@@ -220,37 +220,34 @@ def summary_coverage(feeds: dict[str, DataFrame], stored: dict[str, DataFrame],
 
     A reading belongs to the local day of its time.  ``missing`` counts ids
     with readings but no stored row for that day (a run still to do);
-    ``extra`` counts stored rows without any reading that day.  One full
-    outer join of distinct keys per feed; the keys are de-duplicated before
-    the join, so no id is hot in it.
+    ``extra`` counts stored rows without any reading that day.  All feeds go
+    through one distinct per side and one full outer join on (feed, id, day):
+    the keys are de-duplicated before the join, so no id is hot in it, and
+    the join reuses the partitioning of the two distincts.
     """
-    parts = []
+    seen_parts, kept_parts = [], []
     for name, df in feeds.items():
         spec = FEEDS[name]
-        seen = (
-            R.valid_readings(df, spec)
-            .select("id", periods.local_midnight_ms(periods.local_date(spec.time_col, tz), tz).alias("day_ms"))
-            .distinct()
-            .withColumn("has_readings", F.lit(True))
-        )
-        kept = stored[name].select("id", F.unix_millis("day").alias("day_ms")).distinct().withColumn("has_row", F.lit(True))
-        both = seen.join(kept, ["id", "day_ms"], "full_outer")
-        parts.append(
-            both.groupBy("day_ms").agg(
-                F.count("has_readings").alias("ids_with_readings"),
-                F.count("has_row").alias("ids_stored"),
-                F.count(F.when(F.col("has_row").isNull(), 1)).alias("missing"),
-                F.count(F.when(F.col("has_readings").isNull(), 1)).alias("extra"),
-            ).select(
-                F.lit(name).alias("feed"),
-                periods.ms_to_timestamp(F.col("day_ms")).alias("day"),
-                "ids_with_readings",
-                "ids_stored",
-                "missing",
-                "extra",
-            )
-        )
-    return reduce(DataFrame.unionByName, parts)
+        day = periods.local_midnight_ms(periods.local_date(spec.time_col, tz), tz)
+        seen_parts.append(R.valid_readings(df, spec).select(F.lit(name).alias("feed"), "id", day.alias("day_ms")))
+        kept_parts.append(stored[name].select(F.lit(name).alias("feed"), "id", F.unix_millis("day").alias("day_ms")))
+    key = ["feed", "id", "day_ms"]
+    seen = reduce(DataFrame.unionByName, seen_parts).distinct().withColumn("has_readings", F.lit(True))
+    kept = reduce(DataFrame.unionByName, kept_parts).distinct().withColumn("has_row", F.lit(True))
+    both = seen.join(kept, key, "full_outer")
+    return both.groupBy("feed", "day_ms").agg(
+        F.count("has_readings").alias("ids_with_readings"),
+        F.count("has_row").alias("ids_stored"),
+        F.count(F.when(F.col("has_row").isNull(), 1)).alias("missing"),
+        F.count(F.when(F.col("has_readings").isNull(), 1)).alias("extra"),
+    ).select(
+        "feed",
+        periods.ms_to_timestamp(F.col("day_ms")).alias("day"),
+        "ids_with_readings",
+        "ids_stored",
+        "missing",
+        "extra",
+    )
 
 
 def feed_freshness(ingested: DataFrame, accuracy: int = 10000) -> DataFrame:
