@@ -274,7 +274,8 @@ def daily_vitals_from_lines(
     c = periods.midnight_ms(run_date, tz)
 
     def one_feed(name: str, spec: FeedSpec) -> dict:
-        readings = L.typed_readings(ingested, spec)
+        # The feed's own typed table holds only its valid rows: no scan of the other feeds.
+        readings = spark.read.schema(spec.schema).parquet(f"{work_dir}/ingest/readings/{name}")
         fresh, _, n = summarise_day(readings, spec, run_date, tz, f"{work_dir}/{name}/fresh")
         changes = {"inserted": 0, "updated": 0}
         if n:
