@@ -264,3 +264,12 @@ def test_concurrent_feeds_wait_for_all_and_raise_the_first_error():
     with pytest.raises(ValueError, match="write failed"):
         jobs.run_concurrently([fails, slow])
     assert len(done) == 2
+
+
+def test_work_folders_live_under_the_session_checkpoint_dir(spark):
+    root = spark.sparkContext.getCheckpointDir()
+    assert root
+    assert store.shared_root(spark) == root
+    first, second = store.new_work_dir(spark, "job"), store.new_work_dir(spark, "job")
+    assert first.startswith(root.rstrip("/") + "/") and second.startswith(root.rstrip("/") + "/")
+    assert first != second
