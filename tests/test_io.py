@@ -48,3 +48,20 @@ def test_ingest_job_splits_lines_exactly(spark, sf001):
     for name, spec in FEEDS.items():
         assert spark.read.parquet(f"{out}/readings/{name}").columns == spec.columns
     assert ingested.columns == L.INGEST_COLUMNS
+
+
+def test_json_files_read_like_the_lines_table(spark, sf001, scratch):
+    from vitalflow.feeds import TEMPERATURE
+    from vitalflow.sources.json_lines import read_json_feed, scan_feed_lines
+
+    feed_lines = read_table(spark, sf001, "feed_lines")
+    lines = [r.line for r in feed_lines.where("feed = 'temperature'").orderBy("line_id").collect()]
+    path = write_lines(scratch, "temperature.jsonl", lines)
+    from_file = read_json_feed(spark, path, TEMPERATURE)
+    from_table = scan_feed_lines(feed_lines, TEMPERATURE).drop("line_id")
+
+    def bag(df):
+        rows = [tuple("NaN" if isinstance(v, float) and v != v else v for v in r) for r in df.collect()]
+        return sorted(rows, key=lambda t: tuple((x is None, str(x)) for x in t))
+
+    assert bag(from_file) == bag(from_table)
