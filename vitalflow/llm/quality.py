@@ -27,7 +27,6 @@ TRUSTED_DOCS = 20_000
 #: Documents whose mean log-likelihood ratio is lower are rejected.
 LEAST_RATIO = -0.5
 
-SPACES = " \t\n\x0b\x0c\r"
 WINDOW = 8
 
 
@@ -66,35 +65,36 @@ def _covered(windows: Column) -> Column:
     return let(F.sort_array(numbered), lambda order: length(repeated_starts(order)))
 
 
-def _repeat_words(words: Column) -> Column:
-    def count(windows: Column) -> Column:
-        return F.when(F.size(F.array_distinct(windows)) < F.size(windows), _covered(windows)).otherwise(0)
-
+def _windows(words: Column) -> Column:
+    """A hash of the eight words at each start."""
     hashes = F.transform(words, lambda w: F.xxhash64(w))
     every = let(hashes, lambda h: let(_pairs(h, 1), lambda h2: let(_pairs(h2, 2), lambda h4: _pairs(h4, 4))))
-    return let(every, lambda e: count(F.slice(e, F.lit(1), F.greatest(F.size(e) - (WINDOW - 1), F.lit(0)))))
+    return F.slice(every, F.lit(1), F.greatest(F.size(words) - (WINDOW - 1), F.lit(0)))
 
 
 def base_counts(docs: DataFrame) -> DataFrame:
     """``docs`` with n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words and base_failed."""
     text = F.coalesce(F.col("text"), F.lit(""))
-    words = F.array_remove(F.split(text, r"[\x20\x09-\x0D]+"), "")
-    lines = F.filter(F.split(text, "\n"), lambda line: F.translate(line, SPACES, "") != "")
-    found = docs.withColumn(
-        "_counts",
-        let(
-            words,
-            lambda w: F.struct(F.size(w).cast("long").alias("n_words"), _repeat_words(w).cast("long").alias("repeat")),
-        ),
-    )
+    # Arrays that several counts use get a projection of their own, so Spark computes them once.
+    found = docs.withColumns(
+        {
+            "_words": F.array_remove(F.split(text, r"[\x20\x09-\x0D]+"), ""),
+            "_lines": F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")),
+        }
+    ).withColumn("_windows", _windows(F.col("_words")))
+    repeats = F.size(F.array_distinct("_windows")) < F.size("_windows")
     return (
-        found.withColumn("n_words", F.col("_counts.n_words"))
-        .withColumn("word_chars", F.length(F.translate(text, SPACES, "")).cast("long"))
-        .withColumn("n_symbols", (F.length(text) - F.length(F.translate(text, "#*$%&|<>", ""))).cast("long"))
-        .withColumn("n_dup_lines", let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long"))
-        .withColumn("n_repeat_words", F.col("_counts.repeat"))
+        found.withColumns(
+            {
+                "n_words": F.size("_words").cast("long"),
+                "word_chars": F.length(F.array_join("_words", "")).cast("long"),
+                "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")).cast("long"),
+                "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
+                "n_repeat_words": F.when(repeats, _covered(F.col("_windows"))).otherwise(0).cast("long"),
+            }
+        )
         .withColumn("base_failed", (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words")))
-        .drop("_counts")
+        .drop("_words", "_lines", "_windows")
     )
 
 
