@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalflow.llm import fingerprints, mixing, personal_data, quality
+from vitalflow.llm import fingerprints, mixing, personal_data, quality, simhash
 from vitalflow.llm.common import read_table
 
 
@@ -30,3 +30,8 @@ def fingerprint_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def find_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Personal data found in each document."""
     return personal_data.span_report(read_table(spark, tables_dir, "documents"))
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's SimHash of three-word shingles and its component within three bits."""
+    return simhash.near_duplicates(read_table(spark, tables_dir, "documents"))
