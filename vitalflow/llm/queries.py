@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalflow.llm import fingerprints, mixing, personal_data, quality, simhash
+from vitalflow.llm import fingerprints, mixing, packing, personal_data, quality, repeated_text, simhash, token_store
 from vitalflow.llm.common import read_table
+from vitalflow.llm.tokens import default_tokenizer
 
 
 def judge_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -35,3 +36,19 @@ def find_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's SimHash of three-word shingles and its component within three bits."""
     return simhash.near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's pieces, packed into sequences of 4096 tokens."""
+    return packing.pack(read_table(spark, tables_dir, "documents"), default_tokenizer())
+
+
+def store_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's place, length and checksum in the token store, read back from it."""
+    store = token_store.write_store(read_table(spark, tables_dir, "documents"), None, default_tokenizer())
+    return token_store.documents_in(store)
+
+
+def remove_repeated_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without passages of 100 bytes that occur earlier."""
+    return repeated_text.remove_repeats(read_table(spark, tables_dir, "documents")).drop("kept")

@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Words remembered in one Python worker (about 200 bytes each).
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 1_000_000
 
 
 def default_tokenizer() -> str:
@@ -24,7 +24,7 @@ def default_tokenizer() -> str:
 
 
 class TextEncoder:
-    """Encodes Arrow string arrays with a white-space-dropping tokenizer."""
+    """Encodes Arrow string arrays with a white-space-dropping, lower-casing tokenizer."""
 
     def __init__(self, path: str, end_id: int):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs one task per core
@@ -36,52 +36,45 @@ class TextEncoder:
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-        self.marks = {mark: self._one(mark) for mark in ",."}
+        self.marks = {"": b""} | dict(zip(",.", self._each([",", "."])))
 
-    def _one(self, piece: str) -> bytes:
-        return np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, "<u4").tobytes()
+    def _each(self, pieces: list[str]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
+        return [np.array(f.ids, "<u4").tobytes() for f in found]
 
-    def _learn_letters(self, words: list[str]) -> None:
-        """Encode words made of letters only, in one call."""
+    def _words(self, words: list[str]) -> list[bytes]:
+        """Ids of words made of letters only, encoded in one call."""
         ids = np.array(self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, "<u4")
-        ends = np.flatnonzero(self.ends_word[ids]) + 1
-        if len(ends) != len(words):  # a letter outside the tokenizer's idea of one
-            self.known.update((w, self._one(w)) for w in words)
-            return
-        data, start = ids.tobytes(), 0
-        for word, end in zip(words, (ends * 4).tolist()):
-            self.known[word] = data[start:end]
-            start = end
-
-    def _learn(self, pieces: list[str]) -> None:
-        letters, derived, others = {}, [], []
+        ends = ((np.flatnonzero(self.ends_word[ids]) + 1) * 4).tolist()
+        if len(ends) != len(words):  # a letter that the tokenizer takes for something else
+            return self._each(words)
+        data = ids.tobytes()
+        return [data[a:b] for a, b in zip([0, *ends], ends)]
+
+    def _pool(self, pieces: list[str]) -> list[bytes]:
+        """Ids of each piece.  Remembered are words without case and without a final comma or stop."""
+        keys, tails = [], []
         for piece in pieces:
-            mark = piece[-1:] if piece[-1:] in self.marks else ""
-            word = piece[: len(piece) - len(mark)]
-            if word.isascii():
-                word = word.lower()
-            if word.isalpha():
-                letters[word] = None
-                if word != piece:
-                    derived.append((piece, word, mark))
-            else:
-                others.append(piece)
-        if new := [w for w in letters if w not in self.known]:
-            self._learn_letters(new)
-        for piece, word, mark in derived:
-            self.known[piece] = self.known[word] + self.marks[mark] if mark else self.known[word]
-        for piece, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
-            self.known[piece] = np.array(found.ids, "<u4").tobytes()
-
-    def _lookup(self, pieces: list[str]) -> list[bytes]:
-        found = list(map(self.known.get, pieces))
-        if missing := [p for p, f in zip(pieces, found) if f is None]:
-            if len(self.known) + len(missing) > KNOWN_WORDS:
+            word = piece[:-1] if piece.endswith((",", ".")) else piece
+            lower = word.lower()
+            if lower.isalpha() and (word.isascii() or not ("\u03a3" in word or "\u0130" in word)):
+                keys.append(lower)
+                tails.append(self.marks[piece[len(word) :]])
+            else:  # capital sigma and dotted I have more than one lower case
+                keys.append(piece)
+                tails.append(b"")
+        found = list(map(self.known.get, keys))
+        if None in found:
+            new = {k for k, f in zip(keys, found) if f is None}
+            if len(self.known) + len(new) > KNOWN_WORDS:
                 self.known.clear()
-                missing = pieces
-            self._learn(missing)
-            found = list(map(self.known.get, pieces))
-        return found
+                new = set(keys)
+            letters = [k for k in new if k.isalpha()]
+            others = [k for k in new if not k.isalpha()]
+            self.known.update(zip(letters, self._words(letters)))
+            self.known.update(zip(others, self._each(others)))
+            found = map(self.known.get, keys)
+        return [ids + tail for ids, tail in zip(found, tails)]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids, with the end id after each text, and where each text starts.
@@ -89,18 +82,15 @@ class TextEncoder:
         The second array has one more entry than there are texts.
         """
         pieces = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
-        offsets = pieces.offsets.to_numpy().astype(np.int64)
+        ends = pieces.offsets.to_numpy()[1:].astype(np.int64) - pieces.offsets[0].as_py()
         words = pieces.flatten().dictionary_encode()
-        pool = [*self._lookup(words.dictionary.to_pylist()), self.end]
-        sizes = np.fromiter(map(len, pool), np.int64, len(pool)) // 4
-        ids = np.frombuffer(b"".join(pool), "<u4")
-        codes = np.insert(words.indices.to_numpy(), offsets[1:] - offsets[0], len(pool) - 1)
-        n = sizes[codes]
-        after = np.cumsum(n)
-        source = np.repeat((np.cumsum(sizes) - sizes)[codes] - (after - n), n)
-        source += np.arange(len(source))
-        last = offsets[1:] - offsets[0] + np.arange(len(texts))
-        return ids[source], np.concatenate(([0], after[last]))
+        pool = [*self._pool(words.dictionary.to_numpy(zero_copy_only=False).tolist()), self.end]
+        sizes = np.fromiter(map(len, pool), np.int32, len(pool)) // 4
+        starts = np.concatenate(([0], np.cumsum(sizes))).astype(np.int32)
+        lists = pa.ListArray.from_arrays(starts, pa.array(np.frombuffer(b"".join(pool), "<u4")))
+        taken = lists.take(pa.array(np.insert(words.indices.to_numpy(), ends, len(pool) - 1)))
+        after = taken.offsets.to_numpy()[1:].astype(np.int64)
+        return taken.values.to_numpy(), np.concatenate(([0], after[ends + np.arange(len(texts))]))
 
 
 @functools.lru_cache(maxsize=4)
