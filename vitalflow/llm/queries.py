@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalflow.llm import fingerprints, mixing, packing, personal_data, quality, repeated_text, simhash, token_store
+from vitalflow.llm import fingerprints, mixing, packing, passages, personal_data, quality, repeated_text, simhash, token_store
 from vitalflow.llm.common import read_table
 from vitalflow.llm.tokens import default_tokenizer
 
@@ -52,3 +52,8 @@ def store_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 def remove_repeated_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of each document without passages of 100 bytes that occur earlier."""
     return repeated_text.remove_repeats(read_table(spark, tables_dir, "documents")).drop("kept")
+
+
+def shared_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages of 50 words and more that documents share with an earlier one."""
+    return passages.shared_passages(read_table(spark, tables_dir, "documents"))

@@ -36,7 +36,7 @@ ANCHOR = 20
 #: Bytes of context in a block, on average.
 BLOCK_BYTES = 1 << 20
 #: Window starts handled at once in a task; positions fit the low POSITION_BITS of a ranked hash.
-CHUNK, POSITION_BITS = 1 << 19, 20
+CHUNK, POSITION_BITS = 1 << 18, 20
 
 M1, M2 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
@@ -48,8 +48,11 @@ def _joined(a: np.ndarray, b: np.ndarray, apart: int) -> np.ndarray:
     return (mixed ^ (mixed >> np.uint64(29))) * M2
 
 
-def contexts(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """first and last window start, anchor hash and content hash of each context in ``data``."""
+def contexts(data: np.ndarray, owner: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """first and last window start, anchor hash and content hash of each context in ``data``.
+
+    ``owner`` numbers the document of each byte; windows never cross documents.
+    """
     h = {1: data.astype(np.uint64) + np.uint64(1)}
     size = 1
     while 2 * size <= length:
@@ -72,8 +75,11 @@ def contexts(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.
         least = np.minimum(least[: len(least) - span], least[span:])
         span *= 2
     least = np.minimum(least[: len(windows)], least[reach - span : reach - span + len(windows)])
-    new = np.flatnonzero(least[1:] != least[:-1]) + 1
+    whose = np.where(owner[: len(windows)] == owner[length - 1 :], owner[: len(windows)], -1)
+    new = np.flatnonzero((least[1:] != least[:-1]) | (whose[1:] != whose[:-1])) + 1
     first, last = np.concatenate(([0], new)), np.concatenate((new, [len(windows)])) - 1
+    inside = whose[first] >= 0
+    first, last = first[inside], last[inside]
     content = (windows[first] * M1 ^ windows[last]) * M2 + (last - first).astype(np.uint64)
     return first, last, least[first] >> np.uint64(POSITION_BITS), content
 
@@ -84,15 +90,17 @@ def _anchors(rows: DataFrame, length: int) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             texts = batch.column("text").cast(pa.large_binary())
-            out: list[list[np.ndarray]] = [[] for _ in range(5)]
-            for row, text in enumerate(texts.to_pylist()):
-                data = np.frombuffer(text, np.uint8)
-                for at in range(0, len(data) - length + 1, CHUNK):
-                    first, last, anchor, content = contexts(data[at : at + CHUNK + length - 1], length)
-                    for column, values in zip(out, (np.full(len(first), row), anchor, content, first + at, last + at)):
-                        column.append(values)
-            if out[0]:
-                row, anchor, content, first, last = map(np.concatenate, out)
+            sizes = pc.binary_length(texts).to_numpy()
+            data = np.frombuffer(b"".join(texts.to_pylist()), np.uint8)
+            owner, begin = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes), np.cumsum(sizes) - sizes
+            out = []
+            for at in range(0, len(data) - length + 1, CHUNK):
+                part = slice(at, at + CHUNK + length - 1)
+                first, last, anchor, content = contexts(data[part], owner[part], length)
+                row = owner[first + at]
+                out.append((row, anchor, content, first + at - begin[row], last + at - begin[row]))
+            if out:
+                row, anchor, content, first, last = map(np.concatenate, zip(*out))
                 row = pa.array(row)
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -112,7 +120,7 @@ def suffix_order(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     head = np.zeros(n, np.uint64)
     for i in range(8):
         head = head << np.uint64(8) | padded[i : i + n]
-    order, known = np.argsort(head, kind="stable"), 8
+    order, known = np.argsort(head), 8
     key = head[order]
     while True:
         new = np.concatenate(([True], key[1:] != key[:-1]))
@@ -126,7 +134,7 @@ def suffix_order(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         # Only suffixes that are still tied change places, within their group.
         tied = np.flatnonzero(~new | np.concatenate((~new[1:], [False])))
         at = order[tied]
-        order[tied] = at[np.argsort(pair[at], kind="stable")]
+        order[tied] = at[np.argsort(pair[at])]
         key, known = pair[order], 2 * known
 
 
