@@ -22,10 +22,11 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the least id of each group of near duplicates."""
+    """The document with the least id of each group of near duplicates, once; those without an id all stay."""
     found = simhash.near_duplicates(docs)
-    keep = found.where(F.equal_null("doc_id", "component_id")).select("doc_id").distinct()
-    return docs.join(keep, "doc_id", "left_semi").select(*docs.columns)
+    keep = found.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
+    named = docs.join(keep, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return named.select(*docs.columns).union(docs.where(F.col("doc_id").isNull()))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
