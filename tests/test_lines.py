@@ -15,11 +15,17 @@ UUID = re.compile(r"[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}
 LONG = 2**63
 
 
+def number_token(token):
+    if token != "NaN":
+        raise ValueError(token)
+    return float(token)
+
+
 def reference(feed, line):
     """(id, time, measure, low, reason) by the feed format's rules."""
     spec = FEEDS[feed]
     try:
-        obj = json.loads(line)
+        obj = json.loads(line, parse_constant=number_token)
     except ValueError:
         obj = None
     ok = isinstance(obj, dict)
@@ -106,7 +112,7 @@ def scan_reference(feed, line):
     parsed = reference(feed, line)
     if parsed[-1] == "corrupt":
         return (None, None, *[None] * len(spec.measures), True)
-    obj = json.loads(line)
+    obj = json.loads(line, parse_constant=number_token)
     ms = [None if obj.get(m) is None else float(obj.get(m)) for m in spec.measures]
     return (obj.get("id"), obj.get(spec.time_col), *ms, False)
 
@@ -148,3 +154,25 @@ def test_daily_run_from_lines_matches_reference(spark, sf001):
         want[name] = (len(rows), sum(r[4] is not None for r in rows), len(fresh), inserted, len(fresh) - inserted)
     got = {r.feed: (r.lines, r.rejected, r.summaries, r.inserted, r.updated) for r in Q.daily_vitals_from_lines(spark, sf001).collect()}
     assert got == want
+
+
+UP = "0a1b2c3d-0000-4000-8000-00000000000a"
+
+
+@pytest.mark.parametrize(
+    "line, valid",
+    [
+        ('{"id":"%s","upTime":1,"value":36.5,"device":{"id":7}}', True),
+        ('{"id":"%s","upTime":1,"value":36.5,"cal":{"value":"x"}}', True),
+        ('{"id":"%s","upTime":1,"value":NaN,"cal":{"value":"x"}}', True),
+        ('{"id":"%s","upTime":1,"value":36.5}{"id":"x"}', False),
+        ('{"id":"%s","upTime":1,"value":36.5} junk }', False),
+        ("{'id':'%s','upTime':1,'value':36.5}", False),
+        ('{"id":"%s","upTime":1,"value":Infinity}', False),
+        ('{"id":"%s","upTime":1,"value":"NaN"}', False),
+    ],
+)
+def test_only_single_well_typed_objects_are_readings(spark, line, valid):
+    df = spark.createDataFrame([(line % UP,)], "line string")
+    row = json_lines.parse_lines(df, FEEDS["temperature"]).first()
+    assert (row._corrupt_record is None) == valid and (row.id == UP) == valid

@@ -38,15 +38,6 @@ def test_integer_mean_truncates_and_skips_nulls(spark):
     assert nan.agg(means.integer_mean_column("v")).first()[0] == 2.0
 
 
-def test_integer_mean_sql_name(spark):
-    means.register_integer_mean(spark)
-    spark.createDataFrame([("a", 36.9), ("a", 37.9), ("a", None), ("b", None)], "k string, v double").createOrReplaceTempView(
-        "im"
-    )
-    out = {r.k: r.m for r in spark.sql("SELECT k, calAvgDay(v) AS m FROM im GROUP BY k").collect()}
-    assert out == {"a": 36.5, "b": None}
-
-
 def test_word_count_rules(spark):
     lines = spark.createDataFrame(
         [("to be, or not to be",), (",,lead,  trail,",), ("Temp temp\ttab TEMP",), ("",), ("café café",)],
@@ -89,3 +80,9 @@ def test_top_words_against_exact_counts(spark, sf001):
 def test_text_output_lines(spark):
     counts = spark.createDataFrame([("to", 2), ("be", 1)], "word string, count long")
     assert sorted(r.value for r in words.as_text_lines(counts).collect()) == ["(be,1)", "(to,2)"]
+
+
+def test_integer_mean_keeps_large_and_infinite_values(spark):
+    df = spark.createDataFrame([("a", 1e19), ("a", 1.9), ("b", float("inf")), ("c", -2.7), ("c", float("nan"))], "k string, v double")
+    got = {r.k: r.m for r in df.groupBy("k").agg(means.integer_mean_column("v").alias("m")).collect()}
+    assert got == {"a": (1e19 + 1) / 2, "b": float("inf"), "c": -2.0}

@@ -69,7 +69,7 @@ def test_approx_distinct_within_five_percent(spark, sf01):
 def test_anomaly_ranges_and_flags_match_brute_force(spark, sf01):
     feeds = read_feeds(spark, sf01)
     metrics = anomaly.metric_readings(feeds)
-    model = anomaly.fit(metrics, k=3.0, min_readings=10)
+    model = anomaly.fit(metrics, k=3.0, prior_readings=10)
     got = anomaly.score(metrics, model).toPandas()
     frames = []
     for name, df in feeds.items():
@@ -83,13 +83,16 @@ def test_anomaly_ranges_and_flags_match_brute_force(spark, sf01):
     allx = pd.concat(frames)
     groups = allx.groupby(["feed", "metric", "id"])["x"].apply(list).to_dict()
     ranges = {(r.feed, r.metric, r.id): r for r in model.collect()}
-    # Every id with enough readings has a range, and its quartiles are true members near the exact ranks.
-    assert set(ranges) == {k for k, v in groups.items() if len(v) >= 10}
+    everyone = metrics.groupBy("feed", "metric").agg(F.percentile_approx("x", [0.25, 0.75], 10000).alias("q"))
+    everyone = {(r.feed, r.metric): r.q for r in everyone.collect()}
+    # Every id has a range, and its quartiles are true members near the exact ranks.
+    assert set(ranges) == set(groups)
     for k, r in ranges.items():
         vals = groups[k]
         assert rank_ok(vals, r.q1, 0.25) and rank_ok(vals, r.median, 0.5) and rank_ok(vals, r.q3, 0.75)
-        iqr = r.q3 - r.q1
-        assert r.low_bound == pytest.approx(r.q1 - 3 * iqr) and r.high_bound == pytest.approx(r.q3 + 3 * iqr)
+        own = len(vals) / (len(vals) + 10)
+        q1, q3 = (own * mine + (1 - own) * rest for mine, rest in zip((r.q1, r.q3), everyone[k[:2]]))
+        assert r.low_bound == pytest.approx(q1 - 3 * (q3 - q1)) and r.high_bound == pytest.approx(q3 + 3 * (q3 - q1))
     # Flags: exactly the readings outside their id's range.
     want = sorted(
         (f, m, i, t)
@@ -174,3 +177,11 @@ def test_salting_does_not_change_anomaly_flags(spark, sf001):
     one = flagged(1)
     assert one == flagged(7) == flagged(16)
     assert len(one) > 0
+
+
+def test_id_with_two_readings_is_judged(spark):
+    rows = [(f"id{i}", 36.0 + i % 10 / 10) for i in range(200)] + [("few", 36.5), ("few", 255.0)]
+    metrics = spark.createDataFrame([("temperature", "value", i, n, x) for n, (i, x) in enumerate(rows)],
+                                    "feed string, metric string, id string, reading_time long, x double")
+    flagged = anomaly.score(metrics, anomaly.fit(metrics)).collect()
+    assert [(r.id, r.value) for r in flagged] == [("few", 255.0)]

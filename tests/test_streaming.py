@@ -44,10 +44,10 @@ def rows(df, cols):
 def test_ingest_stream_equals_batch_and_survives_restart(spark, landed, scratch):
     lines, src = landed
     out, ck = f"{scratch}/out", f"{scratch}/ck"
-    stream = SS.feed_lines_stream(spark, src, file_glob="lines-*.parquet")
+    stream = SS.feed_lines_stream(spark, f"{src}/lines-*.parquet", max_files_per_trigger=1)
     SJ.start_ingest(stream, out, ck).awaitTermination()
     # A restart on the same checkpoint with nothing new repeats no line.
-    SJ.start_ingest(SS.feed_lines_stream(spark, src, file_glob="lines-*.parquet"), out, ck).awaitTermination()
+    SJ.start_ingest(SS.feed_lines_stream(spark, f"{src}/lines-*.parquet", max_files_per_trigger=1), out, ck).awaitTermination()
     got = SJ.ingested_result(spark, out)
     want = L.parse_feed_lines(lines)
     assert got.count() == want.count()
@@ -216,3 +216,39 @@ def test_streaming_upsert_restart_equals_one_run(spark, sf001, scratch):
     assert a.keys() == b.keys()
     for k in a:
         assert a[k][0] == b[k][0] and a[k][1:] == pytest.approx(b[k][1:], nan_ok=True)
+
+
+def test_streams_read_tables_stored_as_folders(spark, sf001, scratch):
+    read_table(spark, sf001, "feed_lines").repartition(3).write.parquet(f"{scratch}/feed_lines.parquet")
+    want = read_table(spark, sf001, "feed_lines").where("line <> ''").count()
+    for n, tables_dir in enumerate((sf001, scratch)):
+        stream = SS.feed_lines_stream(spark, SS.table_path(tables_dir, "feed_lines"))
+        SJ.start_ingest(stream, f"{scratch}/out{n}", f"{scratch}/ck{n}").awaitTermination()
+        assert SJ.ingested_result(spark, f"{scratch}/out{n}").count() == want
+
+
+def temperature_line(spark, n, at, arrived):
+    line = '{"id":"0a1b2c3d-0000-4000-8000-00000000000a","upTime":%d,"value":36.5}' % at
+    return spark.createDataFrame([(n, "temperature", "f", arrived, line)], "line_id long, feed string, source_file string, received_ms long, line string").select(
+        "line_id", "feed", "source_file", F.timestamp_millis("received_ms").alias("received_at"), "line"
+    )
+
+
+def test_late_first_batch_and_files_out_of_order(spark, scratch):
+    day, hour = 86_400_000, 3_600_000
+    files = [
+        (1, 0, 5 * day),  # far too late
+        (2, 7 * day, 8 * day + 125 * 60_000),  # moves the arrival clock just past the day's close
+        (3, 7 * day + hour, 8 * day + 115 * 60_000),  # on time, but lands after the other file
+        (4, 9 * day, 9 * day + 20 * hour),
+        (5, 7 * day + hour, 8 * day + hour),  # on time, but lands long after the close
+    ]
+    for n, at, arrived in files:
+        temperature_line(spark, n, at, arrived).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        stream = SS.feed_lines_stream(spark, f"{scratch}/in", max_files_per_trigger=1)
+        SJ.start_temperature_daily(stream, f"{scratch}/out", f"{scratch}/ck").awaitTermination()
+    closed = {r.daytime: r.readings for r in spark.read.parquet(f"{scratch}/out/closed").collect()}
+    final = {r.daytime: r.readings for r in SJ.temperature_daily_result(spark, f"{scratch}/out").collect()}
+    assert closed == {"08011970": 2} and final == {"08011970": 3, "10011970": 1}
+    assert [r.line_id for r in spark.read.parquet(f"{scratch}/out/late").collect()] == [1]
+    assert [r.line_id for r in spark.read.parquet(f"{scratch}/out/after_close").collect()] == [5]

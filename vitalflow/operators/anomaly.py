@@ -6,8 +6,8 @@ with ``iqr = q3 - q1`` and ``k = 3`` by default.  Quartiles are robust to
 the sensor glitches the feeds carry (0, 255, -273.1, a Fahrenheit 98.6),
 which would inflate a mean and standard deviation and hide them.  The
 quartiles come from ``percentile_approx``, a sketch that aggregates
-partially, so a hot id costs no more than any other.  Ids with fewer than
-``min_readings`` readings get no range.  Blood pressure yields two metrics,
+partially, so a hot id costs no more than any other.  The
+fewer readings an id has, the more the quartiles of all ids count.  Blood pressure yields two metrics,
 ``high_value`` and ``low_value``.
 
 Scoring joins every reading back to its id's range.  One id may hold a large
@@ -54,19 +54,26 @@ def metric_readings(feeds: dict[str, DataFrame]) -> DataFrame:
     return out.where(finite)
 
 
-def fit(metrics: DataFrame, k: float = 3.0, min_readings: int = 10, accuracy: int = 10000) -> DataFrame:
-    """Per (feed, metric, id): n, quartiles and the normal range ``[low_bound, high_bound]``."""
+def fit(metrics: DataFrame, k: float = 3.0, prior_readings: int = 10, accuracy: int = 10000) -> DataFrame:
+    """Per (feed, metric, id): n, quartiles and the normal range ``[low_bound, high_bound]``.
+
+    An id with few readings says little about its own range.  Its quartiles are
+    therefore blended with those of all ids, which weigh as much as
+    ``prior_readings`` readings; every id gets a range.
+    """
     q = F.percentile_approx("x", [0.25, 0.5, 0.75], accuracy)
     model = metrics.groupBy(*MODEL_KEY).agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
-    iqr = F.col("q")[2] - F.col("q")[0]
-    return model.where(F.col("n") >= min_readings).select(
+    everyone = metrics.groupBy("feed", "metric").agg(q.alias("all_q"))  # one row for each measure of a feed
+    own = F.col("n") / (F.col("n") + F.lit(prior_readings))
+    low, high = (own * F.col("q")[i] + (1 - own) * F.col("all_q")[i] for i in (0, 2))
+    return model.join(F.broadcast(everyone), ["feed", "metric"]).select(
         *MODEL_KEY,
         "n",
         F.col("q")[0].alias("q1"),
         F.col("q")[1].alias("median"),
         F.col("q")[2].alias("q3"),
-        (F.col("q")[0] - F.lit(k) * iqr).alias("low_bound"),
-        (F.col("q")[2] + F.lit(k) * iqr).alias("high_bound"),
+        (low - F.lit(k) * (high - low)).alias("low_bound"),
+        (high + F.lit(k) * (high - low)).alias("high_bound"),
     )
 
 
@@ -87,7 +94,7 @@ def score(metrics: DataFrame, model: DataFrame, salt_buckets: int = 16) -> DataF
     )
 
 
-def flag_anomalies(feeds: dict[str, DataFrame], k: float = 3.0, min_readings: int = 10) -> DataFrame:
+def flag_anomalies(feeds: dict[str, DataFrame], k: float = 3.0, prior_readings: int = 10) -> DataFrame:
     """Fit each id's normal range on the feeds and return the readings far outside it."""
     metrics = metric_readings(feeds)
-    return score(metrics, fit(metrics, k, min_readings))
+    return score(metrics, fit(metrics, k, prior_readings))

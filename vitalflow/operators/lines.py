@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from vitalflow.feeds import FEEDS, FeedSpec
 from vitalflow.functions import ids
-from vitalflow.sources.json_lines import CORRUPT_COLUMN, one_object, wrong_type_pattern
+from vitalflow.sources.json_lines import CORRUPT_COLUMN, broken_types, one_object
 
 INGEST_COLUMNS = ["line_id", "feed", "id", "reading_time", "measure", "low_value", "reject_reason"]
 
@@ -43,7 +43,7 @@ def _parse(spec: FeedSpec, line: Column) -> Column:
 def _branch(spec: FeedSpec, line: Column) -> Column:
     """The long-shape struct of one feed's line, read from its parsed column."""
     j = F.col(_parsed_column(spec))
-    wrong_type = line.rlike(wrong_type_pattern(spec))
+    wrong_type = broken_types(spec, line, j)
     corrupt = F.coalesce(
         j.isNull() | j.getField(CORRUPT_COLUMN).isNotNull() | ~one_object(line) | wrong_type,
         F.lit(True),

@@ -12,18 +12,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from vitalflow import defaults
 from vitalflow.feeds import TEMPERATURE
 from vitalflow.functions import periods
 from vitalflow.operators import readings as R
 
-INTEGER_MEAN_SQL_NAME = "calAvgDay"
-
 
 def mean_state(value: str | Column) -> list[Column]:
     """Aggregates building a (value_sum, value_count) state over non-null values."""
@@ -64,9 +60,12 @@ def monthly_mean(readings: DataFrame, tz: str = "UTC") -> DataFrame:
 
 
 def truncated(value: str | Column) -> Column:
-    """A double truncated toward zero to a whole number; NaN and out-of-range give null."""
+    """A double truncated toward zero to a whole number; NaN gives null.
+
+    Doubles from 2^53 on are whole already and stay as they are, infinities too.
+    """
     v = F.col(value) if isinstance(value, str) else value
-    return F.when(~F.isnan(v), v.try_cast("bigint"))
+    return F.when(~F.isnan(v), F.when(F.abs(v) >= float(2**53), v).otherwise(v.try_cast("bigint").cast("double")))
 
 
 def integer_mean_column(value: str | Column) -> Column:
@@ -81,26 +80,6 @@ def integer_mean(readings: DataFrame, run_date: dt.date | str, tz: str = "UTC")
     return valid.groupBy("id").agg(integer_mean_column("value").alias("int_mean"))
 
 
-def register_integer_mean(spark: SparkSession, name: str = INTEGER_MEAN_SQL_NAME) -> None:
-    """Register the integer mean as a SQL aggregate, ``name(x)``.
-
-    SQL cannot name a built-in aggregate under a new name, so this is a
-    grouped-aggregate Pandas UDF.  Spark cannot combine it partially, so every
-    row of a group travels to one task: use it only where SQL needs the name;
-    DataFrame code should use :func:`integer_mean_column`.
-    """
-
-    @F.pandas_udf(T.DoubleType())
-    def _integer_mean(v: pd.Series) -> float | None:
-        kept = v.dropna()
-        kept = kept[kept.abs() < 9.2e18].astype("float64")
-        if kept.empty:
-            return None
-        return float(kept.apply(int).mean())
-
-    spark.udf.register(name, _integer_mean)
-
-
 # Reference SQL (DuckDB) for the default parameters.
 _UUID = "regexp_full_match(lower(id), '[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}')"
 _C = periods.midnight_ms(defaults.RUN_DATE)

@@ -20,11 +20,6 @@ from vitalflow.functions import ids, periods
 LONG_COLUMNS = ["feed", "id", "reading_time", "measure", "low_value"]
 
 
-def conform(df: DataFrame, spec: FeedSpec) -> DataFrame:
-    """Bind a feed by column name to its typed shape (``id, time, measures``)."""
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in spec.schema.fields])
-
-
 def to_long(df: DataFrame, spec: FeedSpec) -> DataFrame:
     """One feed in the common long shape: feed, id, reading_time, measure, low_value."""
     low = F.col(spec.low_measure) if spec.low_measure else F.lit(None).cast("double")

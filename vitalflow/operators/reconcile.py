@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitalflow.feeds import TEMPERATURE
-from vitalflow.operators.summaries import daily_history
+from vitalflow.functions import periods
+from vitalflow.operators import readings as R
+from vitalflow.operators import summaries as S
 
 RELATIVE_TOLERANCE = 1e-9
 PAIRS = [("avg_temp_day", "new_avg"), ("max_temp", "new_max"), ("min_temp", "new_min")]
@@ -21,12 +23,15 @@ def reconcile(stored: DataFrame, readings: DataFrame, tz: str = "UTC") -> DataFr
     """Each stored row beside its recomputed measures and a status.
 
     The recomputation covers ``day <= upTime < next local midnight`` per id,
-    built once for every (id, local date) as in the daily history and joined
-    on ``(id, day)``; a stored day that is not a local midnight of ``tz``
-    finds no recomputation.  Status: ``no_readings``, ``match`` (every pair
-    equal within a relative 1e-9, or both null) or ``differs``.
+    also where the stored day is no local midnight of ``tz``.  Status:
+    ``no_readings``, ``match`` (every pair equal within a relative 1e-9, or
+    both null) or ``differs``.
     """
-    fresh = daily_history(readings, TEMPERATURE, tz).select(
+    days = stored.select("id", "day", F.unix_millis("day").alias("_from"))
+    days = days.withColumn("_date", periods.local_date("_from", tz))
+    valid = R.valid_readings(readings, TEMPERATURE).withColumn("_date", periods.local_date("upTime", tz))
+    covered = days.join(valid, ["id", "_date"]).where(F.col("upTime") >= F.col("_from"))
+    fresh = covered.groupBy("id", "day").agg(*S.stat_columns(TEMPERATURE)).select(
         "id", "day", *[F.col(s).alias(n) for s, n in PAIRS], F.lit(True).alias("_hit")
     )
     j = stored.select("id", "day", *[s for s, _ in PAIRS]).join(fresh, ["id", "day"], "left")

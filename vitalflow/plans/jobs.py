@@ -16,7 +16,7 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitalflow.feeds import FEEDS, TEMPERATURE, FeedSpec
@@ -55,6 +55,8 @@ def quarantine_rejects(readings: DataFrame, spec: FeedSpec, path: str) -> tuple[
     Readings parsed from JSON keep ``_corrupt_record``; a malformed line is
     rejected as ``corrupt`` with the line itself.
     """
+    if readings.isEmpty():
+        return 0, 0  # an empty feed writes nothing, and keeps what an earlier run set aside
     obs = Observation(f"quality_{spec.name}_{uuid.uuid4().hex}")
     corrupt = F.col(CORRUPT_COLUMN).isNotNull() if CORRUPT_COLUMN in readings.columns else None
     reason = ids.reject_reason("id", spec.time_col, list(spec.measures), corrupt=corrupt)
@@ -364,14 +366,20 @@ def replay_temperature_days(
         F.sum("value").alias("s"), F.count("value").alias("n"), F.max("value").alias("mx"), F.min("value").alias("mn"),
         F.count(F.lit(1)).alias("rows"),
     )
-    run_dates = spark.createDataFrame([(d,) for d in todo], "run_date date")
-    # Each (id, bucket) state joins the run dates it counts toward: at most len(dates) each.
-    expanded = states.join(F.broadcast(run_dates), F.col("b") >= F.col("run_date"))
-    fresh_all = expanded.groupBy("id", "run_date").agg(
-        F.try_divide(F.sum("s"), F.sum("n").cast("double")).alias("avg_temp_day"),
-        F.max("mx").alias("max_temp"),
-        F.min("mn").alias("min_temp"),
-    ).select(
+    # Totals run from an id's latest date back.  Each holds for the run dates after the id's date before it.
+    back = Window.partitionBy("id").orderBy(F.col("b").desc())
+    so_far = back.rowsBetween(Window.unboundedPreceding, 0)
+    running = states.select(
+        "id",
+        "b",
+        F.lead("b").over(back).alias("before"),
+        F.try_divide(F.sum("s").over(so_far), F.sum("n").over(so_far).cast("double")).alias("avg_temp_day"),
+        F.max("mx").over(so_far).alias("max_temp"),
+        F.min("mn").over(so_far).alias("min_temp"),
+    )
+    start = F.coalesce(F.date_add("before", 1), F.lit(first))
+    expanded = running.withColumn("run_date", F.explode(F.sequence(start, F.col("b")))).where(F.col("run_date").isin(todo))
+    fresh_all = expanded.select(
         "id",
         periods.ms_to_timestamp(periods.local_midnight_ms("run_date", tz)).alias("day"),
         periods.date_label("run_date").alias("daytime"),

@@ -94,7 +94,8 @@ def read_summary_table(spark: SparkSession, path: str, schema: T.StructType) ->
 def write_days(df: DataFrame, path: str) -> None:
     """Replace exactly the ``day_ms`` partitions present in ``df``."""
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", PARTITION)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(PARTITION)
         .parquet(path)
@@ -104,9 +105,9 @@ def write_days(df: DataFrame, path: str) -> None:
 def create_table(df: DataFrame, path: str, time_col: str = "day") -> None:
     """Write a whole summary table (for example from a snapshot) partitioned by day."""
     data = df if PARTITION in df.columns else with_partition(df, time_col)
-    # One task per day writes that day's files, instead of every task writing a
-    # small file into every day.  A day holds at most one row per id.
-    data.repartition(PARTITION).write.mode("overwrite").partitionBy(PARTITION).parquet(path)
+    # A day's rows go to few files, instead of every task writing a small file into
+    # every day; adaptive execution splits large days and joins small ones.
+    data.hint("rebalance", PARTITION).write.mode("overwrite").partitionBy(PARTITION).parquet(path)
 
 
 def write_table(df: DataFrame, path: str) -> None:

@@ -493,7 +493,7 @@ def reconcile_temperature_summaries(spark: SparkSession, tables_dir: str) -> Dat
 
 
 def _lines_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stream_sources.feed_lines_stream(spark, tables_dir, file_glob="feed_lines.parquet")
+    return stream_sources.feed_lines_stream(spark, stream_sources.table_path(tables_dir, "feed_lines"))
 
 
 def streaming_ingest_feed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -513,7 +513,7 @@ def streaming_reject_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def streaming_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running word counts over text lines read as a stream; the final counts."""
     work = store.new_work_dir(spark, "streaming_word_count")
-    lines = stream_sources.text_lines_stream(spark, tables_dir, file_glob="text_lines.parquet")
+    lines = stream_sources.text_lines_stream(spark, stream_sources.table_path(tables_dir, "text_lines"))
     stream_jobs.start_word_count(lines, f"{work}/out", f"{work}/checkpoint").awaitTermination()
     return spark.read.parquet(f"{work}/out")
 

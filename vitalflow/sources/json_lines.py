@@ -18,30 +18,47 @@ ignored and missing fields are null.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vitalflow.feeds import FeedSpec
+from vitalflow.functions import ids
 
 CORRUPT_COLUMN = "_corrupt_record"
 JSON_WHITESPACE = " \t\r\n"
 
 
 def one_object(line: Column) -> Column:
-    """The line, without surrounding JSON white space, starts with ``{`` and ends with ``}``."""
-    body = F.btrim(line, F.lit(JSON_WHITESPACE))
-    return body.startswith("{") & body.endswith("}")
+    """The line is exactly one JSON object.
 
+    In an array with a marker behind it, it must be the first of two elements;
+    a second object or other trailing text adds elements or breaks the array.
+    """
+    body = F.btrim(line, F.lit(JSON_WHITESPACE))
+    listed = F.concat(F.lit("["), line, F.lit(',{"id":"end"}]'))
+    items = F.from_json(listed, "array<struct<id: string>>", {"allowSingleQuotes": "false"})
+    return body.startswith("{") & (F.size(items) == 2) & F.equal_null(F.get(items, F.lit(1)).id, F.lit("end"))
 
-def wrong_type_pattern(spec: FeedSpec) -> str:
-    """One regex for the type rules: an id that is not a string or null, or a quoted measure."""
-    measures = "|".join(spec.measures)
-    return r'[{,]\s*"id"\s*:\s*[^"\sn]|[{,]\s*"(?:' + measures + r')"\s*:\s*"'
 
+def broken_types(spec: FeedSpec, line: Column, parsed: Column) -> Column:
+    """An id that is no string, a measure that is no number, or an infinite one.
 
-def _broken_types(spec: FeedSpec) -> Column:
-    return F.col("__line").rlike(wrong_type_pattern(spec))
+    The fixed schema alone turns other ids into text and accepts "NaN" in
+    quotes, so only lines with such values need their own types looked up.
+    """
+    fields = ["id", *spec.measures]
+    kinds = F.from_json(line, ", ".join(f"{f} variant" for f in fields))
+    wrong_id = ~F.coalesce(F.schema_of_variant(kinds.id), F.lit("VOID")).isin("STRING", "VOID")
+    quoted = [F.coalesce(F.schema_of_variant(kinds[m]), F.lit("VOID")) == "STRING" for m in spec.measures]
+    values = [parsed.getField(m) for m in spec.measures]
+    odd_id = parsed.getField("id").isNotNull() & ~ids.is_uuid(parsed.getField("id"))
+    infinite = reduce(or_, [F.abs(v) == float("inf") for v in values]) & line.rlike("Infinity|INF")
+    strange = odd_id | reduce(or_, [F.isnan(v) | (F.abs(v) == float("inf")) for v in values])
+    return F.coalesce(infinite, F.lit(False)) | F.when(strange, reduce(or_, quoted, wrong_id)).otherwise(False)
 
 
 def parse_lines(lines: DataFrame, spec: FeedSpec, line_col: str = "line", keep: list[str] | None = None) -> DataFrame:
@@ -67,7 +84,7 @@ def parse_lines(lines: DataFrame, spec: FeedSpec, line_col: str = "line", keep:
         F.col("__j").isNull()
         | F.col(f"__j.{CORRUPT_COLUMN}").isNotNull()
         | ~one_object(F.col("__line"))
-        | _broken_types(spec)
+        | broken_types(spec, F.col("__line"), F.col("__j"))
     )
     flagged = parsed.select(*keep, "__line", "__j", F.coalesce(corrupt, F.lit(True)).alias("__corrupt"))
     fields = [

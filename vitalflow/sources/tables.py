@@ -39,13 +39,6 @@ TEXT_LINES_SCHEMA = T.StructType(
     ]
 )
 
-DOCUMENTS_SCHEMA = T.StructType(
-    [
-        T.StructField("doc_id", T.LongType()),
-        T.StructField("text", T.StringType()),
-    ]
-)
-
 
 def table_schema(name: str) -> T.StructType | None:
     """The fixed schema of a known table, or None to read the file's own."""

@@ -33,6 +33,11 @@ from vitalflow.plans import store
 from vitalflow.plans.jobs import merge_days_into_table
 
 BATCH = "batch_id"
+#: Partial daily statistics, read with a fixed schema so that a folder without files is an empty table.
+STATES_SCHEMA = (
+    "id string, date date, readings bigint, value_sum double, value_count bigint, max_temp double, min_temp double, "
+    f"{store.PARTITION} bigint, {BATCH} bigint"
+)
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int, extra_partitions: tuple[str, ...] = ()) -> None:
@@ -61,7 +66,7 @@ def start_ingest(lines: DataFrame, out_path: str, checkpoint: str, available_now
     parsed = L.parse_feed_lines(lines, keep=["line"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        staged = store.stage(batch, f"{out_path}/_batches/{batch_id}")
+        staged = store.stage(batch, f"{out_path}/_batch")
         _write_batch(staged.select(*L.INGEST_COLUMNS), f"{out_path}/all", batch_id)
         for spec in FEEDS.values():
             _write_batch(L.typed_readings(staged, spec), f"{out_path}/readings/{spec.name}", batch_id)
@@ -98,12 +103,12 @@ def start_word_count(lines: DataFrame, out_path: str, checkpoint: str, available
 def _temperature_rows(lines: DataFrame, tz: str) -> DataFrame:
     """Valid temperature lines with their local date, day and arrival time in ms.
 
-    Readings outside the calendar (before year 1 or after 9999) have no day
-    to summarise into and are left out.
+    Readings outside the calendar (before year 1 or after 9999) have no date
+    and no day; the jobs set them aside.
     """
     parsed = L.parse_feed_lines(lines.where(F.col("feed") == TEMPERATURE.name), keep=["received_at"])
     valid = parsed.where(F.col("reject_reason").isNull())
-    dated = valid.withColumn("date", periods.local_date("reading_time", tz)).where(F.col("date").isNotNull())
+    dated = valid.withColumn("date", periods.local_date("reading_time", tz))
     return dated.select(
         "line_id",
         "id",
@@ -169,9 +174,9 @@ def _arrival_marks(spark: SparkSession, out_path: str, batch_id: int, batch: Dat
     if batch_id > 0:
         prior = f"{marks_path}/{BATCH}={batch_id - 1}"
         if store.path_exists(spark, prior):
-            previous = spark.read.parquet(prior).first()[0]
+            previous = spark.read.schema("arrived_ms bigint").parquet(prior).first()[0]
         elif store.path_exists(spark, marks_path):
-            previous = spark.read.parquet(marks_path).where(F.col(BATCH) < batch_id).agg(F.max("arrived_ms")).first()[0]
+            previous = spark.read.schema(f"arrived_ms bigint, {BATCH} bigint").parquet(marks_path).where(F.col(BATCH) < batch_id).agg(F.max("arrived_ms")).first()[0]
     latest = batch.agg(F.max("received_ms")).first()[0]
     seen = [v for v in (previous, latest) if v is not None]
     current = max(seen) if seen else None
@@ -186,6 +191,7 @@ def start_temperature_daily(
     checkpoint: str,
     tz: str = "UTC",
     lateness: str = "2 hours",
+    landing_delay: str = "1 hour",
     available_now: bool = True,
 ) -> StreamingQuery:
     """Per-id daily temperature statistics, closing each day after ``lateness``.
@@ -198,25 +204,33 @@ def start_temperature_daily(
     seen; it follows arrival, not reading time, so far-future readings cannot
     close other days early.  When it passes a day's end plus ``lateness``,
     the day's final row is emitted once to ``<out>/closed``, reading only
-    that day's states.
+    that day's states.  Files may land out of order by up to
+    ``landing_delay``: the watermark stays that far behind.  An on-time reading
+    that lands later still also goes to ``<out>/after_close``, and counts in the
+    final result.  Readings without a calendar date go to ``<out>/undated``.
     """
-    late_ms = _lateness_ms(lateness)
+    late_ms, delay_ms = _lateness_ms(lateness), _lateness_ms(landing_delay)
     rows = _temperature_rows(lines, tz).withColumn("close_ms", F.col("day_end_ms") + F.lit(late_ms))
     spark = lines.sparkSession
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        staged = store.stage(batch, f"{out_path}/_batches/{batch_id}")
+        staged = store.stage(batch, f"{out_path}/_batch")
+        _write_batch(staged.where(F.col("date").isNull()), f"{out_path}/undated", batch_id)
         on_time = F.col("received_ms") < F.col("close_ms")
         late = staged.where(~on_time).select("line_id", "id", "reading_time", "value", "received_ms")
         _write_batch(late, f"{out_path}/late", batch_id)
         _write_batch(_states(staged.where(on_time)), f"{out_path}/states", batch_id, (store.PARTITION,))
         previous, current = _arrival_marks(spark, out_path, batch_id, staged)
+        previous, current = (None if v is None else v - delay_ms for v in (previous, current))
+        if previous is not None:
+            missed = staged.where(on_time & (F.col("close_ms") <= previous))
+            _write_batch(missed, f"{out_path}/after_close", batch_id)
         if current is None or (previous is not None and current <= previous):
             return
         low = -(2**62) if previous is None else previous
         # A day closing in this batch has previous < day end + lateness <= current; its
         # midnight lies at most one local day (25 hours) before its end.
-        candidates = spark.read.parquet(f"{out_path}/states").where(
+        candidates = spark.read.schema(STATES_SCHEMA).parquet(f"{out_path}/states").where(
             (F.col(store.PARTITION) > F.lit(low - late_ms - 2 * 86_400_000)) & (F.col(store.PARTITION) <= F.lit(current))
         )
         close = periods.next_local_midnight_ms("date", tz) + F.lit(late_ms)
@@ -228,7 +242,7 @@ def start_temperature_daily(
 
 def temperature_daily_result(spark: SparkSession, out_path: str) -> DataFrame:
     """Every day so far, open or closed, merged from its partial states."""
-    return merged_states(spark.read.parquet(f"{out_path}/states")).drop(store.PARTITION)
+    return merged_states(spark.read.schema(STATES_SCHEMA).parquet(f"{out_path}/states")).drop(store.PARTITION)
 
 
 def start_temperature_upsert(
@@ -253,13 +267,14 @@ def start_temperature_upsert(
     spark = lines.sparkSession
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        _write_batch(batch.where(F.col("date").isNull()), f"{work_path}/undated", batch_id)
         fresh = store.stage(
-            statistics(batch).drop("readings"), f"{work_path}/_fresh/{batch_id}"
+            statistics(batch.where(F.col("date").isNotNull())).drop("readings"), f"{work_path}/_fresh"
         )
         days = [int(r[0]) for r in fresh.select(store.PARTITION).distinct().collect()]
         if days:
             merge_days_into_table(
-                spark, TEMPERATURE, fresh.drop(store.PARTITION), table_path, days, f"{work_path}/_merged/{batch_id}",
+                spark, TEMPERATURE, fresh.drop(store.PARTITION), table_path, days, f"{work_path}/_merged",
                 report=False,
             )
 
