@@ -45,7 +45,7 @@ def source_rates(docs: DataFrame, targets: Mapping[str | None, float] | None = N
     if targets is None:
         sizes = sizes.withColumn("weight", F.lit(1.0))
     else:
-        table = docs.sparkSession.createDataFrame(list(targets.items()), "name string, weight double")
+        table = docs.sparkSession.createDataFrame([(s, float(w)) for s, w in targets.items()], "name string, weight double")
         sizes = sizes.join(table, F.equal_null("source", "name"), "left").drop("name").fillna(0.0, "weight")
     totals = sizes.where("chars > 0").agg(F.sum("chars").alias("c"), F.sum("weight").alias("w"))
     total = totals.first()

@@ -2,7 +2,7 @@
 
 Patterns propose spans; checksums confirm the kinds that have one (Luhn for
 cards, mod 97 for IBANs); words just before a span raise its score.  Kinds
-whose pattern alone is weak evidence need such a word.
+whose pattern alone is weak evidence need such a word, and give way to spans found already.
 
 Null texts count as empty.  Spans are in code points, end exclusive; spans of
 one kind never overlap, spans of different kinds may.  Repeated rows give
@@ -84,7 +84,7 @@ def find_spans(text: str) -> list[Span]:
         score = PATTERN_SCORE + CHECKSUM_SCORE * checksum
         if kind in CONTEXT and CONTEXT[kind].search(text, max(0, start - CONTEXT_CHARS), start):
             score += CONTEXT_SCORE
-        if kind in CERTAIN or score >= LEAST_SCORE:
+        if kind in CERTAIN or score >= LEAST_SCORE and not any(s.start < end and start < s.end for s in found):
             found.append(Span(start, end, kind, round(score, 2)))
 
     if "@" in text:

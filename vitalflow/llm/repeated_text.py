@@ -128,8 +128,8 @@ def suffix_order(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             return order, head[order]
         rank = np.empty(n, np.uint64)
         rank[order] = np.cumsum(new)
-        later = np.zeros(n, np.uint64)
-        later[: max(0, n - known)] = rank[known:]
+        later = np.arange(n, 0, -1, dtype=np.uint64)  # of suffixes that end sooner, the shorter is less
+        later[: max(0, n - known)] = rank[known:] + np.uint64(known)
         pair = rank << np.uint64(32) | later
         # Only suffixes that are still tied change places, within their group.
         tied = np.flatnonzero(~new | np.concatenate((~new[1:], [False])))
