@@ -238,7 +238,7 @@ def test_late_first_batch_and_files_out_of_order(spark, scratch):
     day, hour = 86_400_000, 3_600_000
     files = [
         (1, 0, 5 * day),  # far too late
-        (2, 7 * day, 8 * day + 125 * 60_000),  # moves the arrival clock just past the day's close
+        (2, 8 * day, 8 * day + 125 * 60_000),  # moves the arrival clock just past the day's close
         (3, 7 * day + hour, 8 * day + 115 * 60_000),  # on time, but lands after the other file
         (4, 9 * day, 9 * day + 20 * hour),
         (5, 7 * day + hour, 8 * day + hour),  # on time, but lands long after the close
@@ -249,6 +249,6 @@ def test_late_first_batch_and_files_out_of_order(spark, scratch):
         SJ.start_temperature_daily(stream, f"{scratch}/out", f"{scratch}/ck").awaitTermination()
     closed = {r.daytime: r.readings for r in spark.read.parquet(f"{scratch}/out/closed").collect()}
     final = {r.daytime: r.readings for r in SJ.temperature_daily_result(spark, f"{scratch}/out").collect()}
-    assert closed == {"08011970": 2} and final == {"08011970": 3, "10011970": 1}
+    assert closed == {"08011970": 1, "09011970": 1} and final == {"08011970": 2, "09011970": 1, "10011970": 1}
     assert [r.line_id for r in spark.read.parquet(f"{scratch}/out/late").collect()] == [1]
     assert [r.line_id for r in spark.read.parquet(f"{scratch}/out/after_close").collect()] == [5]
