@@ -5,14 +5,18 @@ Two steps make exact suffix sorting possible on any amount of text:
 1. Each window of ``length`` bytes names an anchor inside it: its 20-byte
    string with the least hash.  Equal windows name equal anchors, so windows
    only need comparing where an anchor repeats.  Neighbouring windows with one
-   anchor form a context.  Of equal contexts only the first two are compared;
-   the verdict on the second holds for the rest.
+   anchor form a context.  Contexts equal to an earlier one are repeats as a
+   whole, so only the first of each kind is compared with other kinds.
 2. Contexts that share anchors meet in blocks.  A block's Burrows-Wheeler
    transform is extended backwards, breadth first, which finds the boundaries
    between suffixes by increasing length of their common prefix.  It stops at
    ``length``: suffixes that no boundary parts are equal over at least that
    many bytes, and all but the earliest are repeats.
 
+An anchor with more contexts than a block holds is spread over several blocks.
+Each reports its distinct windows, and the earliest of each window is then found
+across blocks.
+
 Null texts count as empty.  Rows without an id come before all others; rows
 with one id are ordered by a hash of their text, and rows that are equal count
 as one document.  An empty table gives an empty one.
@@ -21,13 +25,13 @@ as one document.  An empty table gives an empty one.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitalflow.llm.common import saved, slices
@@ -48,11 +52,8 @@ def _joined(a: np.ndarray, b: np.ndarray, apart: int) -> np.ndarray:
     return (mixed ^ (mixed >> np.uint64(29))) * M2
 
 
-def contexts(data: np.ndarray, owner: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """first and last window start, anchor hash and content hash of each context in ``data``.
-
-    ``owner`` numbers the document of each byte; windows never cross documents.
-    """
+def _hashes(data: np.ndarray, length: int) -> Callable[[int], np.ndarray]:
+    """A function that hashes all strings of n bytes in ``data``, for any n up to ``length``."""
     h = {1: data.astype(np.uint64) + np.uint64(1)}
     size = 1
     while 2 * size <= length:
@@ -60,13 +61,21 @@ def contexts(data: np.ndarray, owner: np.ndarray, length: int) -> tuple[np.ndarr
         size *= 2
 
     def whole(n: int) -> np.ndarray:
-        """Hashes of all strings of ``n`` bytes, from those of powers of two."""
         parts = [p for p in sorted(h, reverse=True) if n & p]
         found, done = h[parts[0]], parts[0]
         for p in parts[1:]:
             found, done = _joined(found, h[p], done), done + p
         return found[: len(data) - n + 1]
 
+    return whole
+
+
+def contexts(data: np.ndarray, owner: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """first and last window start, anchor hash and content hash of each context in ``data``.
+
+    ``owner`` numbers the document of each byte; windows never cross documents.
+    """
+    whole = _hashes(data, length)
     windows = whole(length)
     place = np.arange(len(data) - ANCHOR + 1, dtype=np.uint64)
     least = whole(ANCHOR) >> np.uint64(POSITION_BITS) << np.uint64(POSITION_BITS) | place
@@ -181,7 +190,11 @@ def equal_prefixes(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarra
 
 
 def _repeats(group: pd.DataFrame, length: int) -> pd.DataFrame:
-    """Byte ranges of a block's contexts that occur earlier."""
+    """Byte ranges of a block's contexts that occur earlier in the block.
+
+    Where an anchor is spread over blocks, the first place of each distinct
+    window follows, with the window's hash.
+    """
     group = group.sort_values(["doc", "mark", "first"], ignore_index=True)
     sizes = group["bytes"].str.len().to_numpy() + 1
     text = np.frombuffer(b"\0".join(group["bytes"]) + b"\0", np.uint8)
@@ -189,40 +202,45 @@ def _repeats(group: pd.DataFrame, length: int) -> pd.DataFrame:
     # Positions follow the order of documents, so the earliest of a class has the least one.
     context = np.repeat(np.arange(len(group)), sizes)
     inside = np.arange(len(text)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    valid = inside + length < sizes[context]
-    label = np.cumsum(bound)
-    keep = valid[order]
-    at, label = order[keep], label[keep]
-    start = np.concatenate(([True], label[1:] != label[:-1])) if len(at) else np.zeros(0, bool)
-    least = np.minimum.reduceat(at, np.flatnonzero(start)) if len(at) else at
-    later = np.sort(at[at != least[np.cumsum(start) - 1]]) if len(at) else at
-    cut = np.flatnonzero(np.diff(later) != 1) + 1
-    first = later[np.concatenate(([0], cut))] if len(later) else later
-    last = later[np.concatenate((cut, [len(later)])) - 1] if len(later) else later
+    keep = (inside + length < sizes[context])[order]
+    at, label = order[keep], np.cumsum(bound)[keep]
+    start = np.concatenate(([True], label[1:] != label[:-1]))
+    least = np.minimum.reduceat(at, np.flatnonzero(start))
+    later = np.sort(at[at != least[np.cumsum(start) - 1]])
+    new = np.diff(later, prepend=-2) != 1
+    first, last = later[new], later[np.roll(new, -1)]
+    single = least[group["spread"].to_numpy()[context[least]]]
+    first, last = np.concatenate((first, single)), np.concatenate((last, single))
     owner = group.iloc[context[first]]
+    window = pd.Series(_hashes(text, length)(length)[first].view(np.int64), dtype="Int64")
+    window[: len(first) - len(single)] = pd.NA
     return pd.DataFrame(
         {
-            "doc": owner["doc"].to_numpy(), "mark": owner["mark"].to_numpy(),
+            "anchor": owner["anchor"].to_numpy(), "window": window, "doc": owner["doc"].to_numpy(), "mark": owner["mark"].to_numpy(),
             "start": owner["first"].to_numpy() + inside[first], "end": owner["first"].to_numpy() + inside[last] + length,
         }
     )
 
 
-def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
-    """doc_id, n_bytes, n_removed, n_spans, kept_sha256 and kept (the remaining bytes) for each document."""
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    rows = docs.select(
-        F.col("doc_id").cast("long"),
-        text.alias("text"),
-        F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63))).alias("doc"),
-        F.xxhash64(text).alias("mark"),
-    )
-    anchors = _anchors(rows.where(F.octet_length("text") >= length), length)
-    equal = Window.partitionBy("anchor", "content").orderBy("doc", "mark", "first")
-    shared = anchors.withColumn("n", F.count("*").over(Window.partitionBy("anchor"))).where("n > 1")
-    shared = shared.withColumn("turn", F.row_number().over(equal)).drop("n", "content")
-    by_doc = shared.groupBy("doc", "mark").agg(
-        F.collect_list(F.struct("anchor", "first", "last", "turn")).alias("contexts")
+def _after_first(rows: DataFrame, keys: list[str], place: list[str]) -> DataFrame:
+    """Rows that have an earlier one with the same ``keys``; ``place`` orders them."""
+    first = rows.groupBy(*keys).agg(F.count("*").alias("n"), F.min(F.struct(*place)).alias("at")).where("n > 1")
+    return rows.join(first, keys).where(F.struct(*place) != F.col("at"))
+
+
+def _compared(anchors: DataFrame, texts: DataFrame, length: int) -> DataFrame:
+    """The first context of each kind, with its bytes and block, where an anchor has several kinds."""
+    place = F.struct("doc", "mark", "first", "last")
+    kinds = anchors.groupBy("anchor", "content").agg(F.min(place).alias("at"))
+    size = F.col("at.last") - F.col("at.first") + length
+    shared = kinds.groupBy("anchor").agg(F.count("*").alias("n"), F.sum(size).alias("size")).where("n > 1")
+    parts = F.floor(F.col("size") / BLOCK_BYTES) + 1
+    part = F.when(parts > 1, F.pmod("content", parts) + 1).otherwise(0).cast("int")
+    by_doc = (
+        kinds.join(shared, "anchor")
+        .select("at.doc", "at.mark", F.struct("anchor", "at.first", "at.last", part.alias("part")).alias("context"))
+        .groupBy("doc", "mark")
+        .agg(F.collect_list("context").alias("contexts"))
     )
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -231,31 +249,50 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
             lists = batch.column("contexts")
             items, sizes = lists.flatten(), pc.list_value_length(lists).to_numpy()
             row = np.repeat(np.arange(len(sizes)), sizes)
-            first, last, turn = (items.field(k).to_numpy() for k in (1, 2, 3))
-            parts = [
-                texts[r][a : b + length] if t <= 2 else None
-                for r, a, b, t in zip(row.tolist(), first.tolist(), last.tolist(), turn.tolist())
-            ]
-            at = pa.array(row)
+            first, last = (items.field(k).to_numpy() for k in (1, 2))
+            found = [texts[r][a : b + length] for r, a, b in zip(row.tolist(), first.tolist(), last.tolist())]
             yield pa.RecordBatch.from_arrays(
-                [items.field(0), batch.column("doc").take(at), batch.column("mark").take(at), items.field(1), items.field(2), pa.array(parts, pa.binary())],
-                ["anchor", "doc", "mark", "first", "last", "bytes"],
+                [items.field(0), items.field(3), *(batch.column(c).take(pa.array(row)) for c in ("doc", "mark")), items.field(1), pa.array(found, pa.binary())],
+                ["anchor", "part", "doc", "mark", "first", "bytes"],
             )
 
-    found = saved(
-        rows.join(by_doc, ["doc", "mark"])
-        .select("doc", "mark", "text", "contexts")
-        .mapInArrow(cut, "anchor long, doc long, mark long, first int, last int, bytes binary"),
-        "repeated-contexts",
+    return (
+        texts.groupBy("doc", "mark").agg(F.first("text").alias("text"))
+        .join(by_doc, ["doc", "mark"])
+        .mapInArrow(cut, "anchor long, part int, doc long, mark long, first int, bytes binary")
+    )
+
+
+def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
+    """doc_id, n_bytes, n_removed, n_spans, kept_sha256 and kept (the remaining bytes) for each document."""
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    rows = docs.select(
+        F.col("doc_id").cast("long"),
+        text.alias("text"),
+        F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63))).alias("doc"),
+        F.xxhash64(text).alias("mark"),
     )
-    compared = found.where(F.col("bytes").isNotNull())
+    long_enough = rows.where(F.octet_length("text") >= length)
+    anchors = saved(_anchors(long_enough, length), "text-anchors")
+    compared = saved(_compared(anchors, long_enough, length), "compared-contexts")
     total = compared.agg(F.sum(F.octet_length("bytes"))).first()[0] or 0
-    block = F.pmod(F.xxhash64("anchor"), F.lit(total // BLOCK_BYTES + 1))
-    ranges = compared.groupBy(block).applyInPandas(
-        lambda group: _repeats(group, length), "doc long, mark long, start int, end int"
+    block = F.when(F.col("part") > 0, F.xxhash64("anchor", "part")).otherwise(
+        F.pmod(F.xxhash64("anchor"), F.lit(total // BLOCK_BYTES + 1))
+    )
+    found = saved(
+        compared.withColumn("spread", F.col("part") > 0)
+        .groupBy(block)
+        .applyInPandas(lambda group: _repeats(group, length), "anchor long, window long, doc long, mark long, start int, end int"),
+        "repeated-ranges",
+    )
+    copies = _after_first(anchors, ["anchor", "content"], ["doc", "mark", "first"])
+    across = _after_first(found.where("window is not null"), ["anchor", "window"], ["doc", "mark", "start"])
+    ranges = (
+        found.where("window is null").select("doc", "mark", "start", "end")
+        .union(across.select("doc", "mark", "start", "end"))
+        .union(copies.select("doc", "mark", "first", F.col("last") + length))
     )
-    further = found.where(F.col("bytes").isNull()).select("doc", "mark", "first", F.col("last") + length)
-    removed = ranges.union(further).groupBy("doc", "mark").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
+    removed = ranges.groupBy("doc", "mark").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
