@@ -13,6 +13,7 @@ from vitalflow.plans.store import new_work_dir, stage
 
 #: Text handled at once inside a task.  Longer single documents pass alone.
 SLICE_BYTES = 16 << 20
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -22,9 +23,16 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def saved(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to the shared work folder and read back.
 
-    This cuts the lineage: a lost executor never recomputes what is saved.
+    This cuts the lineage: a lost executor never recomputes what is saved.  The
+    write's shuffle files are of no more use then, so Spark removes them at once.
     """
-    return stage(df, new_work_dir(df.sparkSession, name))
+    conf = df.sparkSession.conf
+    before = conf.get(SHUFFLE_CLEANUP)
+    conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        return stage(df, new_work_dir(df.sparkSession, name))
+    finally:
+        conf.set(SHUFFLE_CLEANUP, before)
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:

@@ -37,6 +37,8 @@ from pyspark.sql import functions as F
 from vitalflow.llm.common import saved, slices
 
 ANCHOR = 20
+#: What orders contexts: their document, then their first window.
+PLACE = ["doc", "mark", "first", "last"]
 #: Bytes of context in a block, on average.
 BLOCK_BYTES = 1 << 20
 #: Window starts handled at once in a task; positions fit the low POSITION_BITS of a ranked hash.
@@ -222,22 +224,24 @@ def _repeats(group: pd.DataFrame, length: int) -> pd.DataFrame:
     )
 
 
-def _after_first(rows: DataFrame, keys: list[str], place: list[str]) -> DataFrame:
-    """Rows that have an earlier one with the same ``keys``; ``place`` orders them."""
-    first = rows.groupBy(*keys).agg(F.count("*").alias("n"), F.min(F.struct(*place)).alias("at")).where("n > 1")
-    return rows.join(first, keys).where(F.struct(*place) != F.col("at"))
+def _firsts(anchors: DataFrame, length: int) -> DataFrame:
+    """The first context of each kind under repeated anchors.
 
-
-def _compared(anchors: DataFrame, texts: DataFrame, length: int) -> DataFrame:
-    """The first context of each kind, with its bytes and block, where an anchor has several kinds."""
-    place = F.struct("doc", "mark", "first", "last")
-    kinds = anchors.groupBy("anchor", "content").agg(F.min(place).alias("at"))
+    anchor, content, n (contexts of this kind), at (place of the first),
+    kinds (under the anchor) and size (their bytes).
+    """
+    kinds = anchors.groupBy("anchor", "content").agg(F.count("*").alias("n"), F.min(F.struct(*PLACE)).alias("at"))
     size = F.col("at.last") - F.col("at.first") + length
-    shared = kinds.groupBy("anchor").agg(F.count("*").alias("n"), F.sum(size).alias("size")).where("n > 1")
+    repeated = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.sum("n").alias("total"), F.sum(size).alias("size"))
+    return kinds.join(repeated.where("total > 1").drop("total"), "anchor")
+
+
+def _compared(firsts: DataFrame, texts: DataFrame, length: int) -> DataFrame:
+    """The first contexts with their bytes and block, where an anchor has several kinds."""
     parts = F.floor(F.col("size") / BLOCK_BYTES) + 1
     part = F.when(parts > 1, F.pmod("content", parts) + 1).otherwise(0).cast("int")
     by_doc = (
-        kinds.join(shared, "anchor")
+        firsts.where("kinds > 1")
         .select("at.doc", "at.mark", F.struct("anchor", "at.first", "at.last", part.alias("part")).alias("context"))
         .groupBy("doc", "mark")
         .agg(F.collect_list("context").alias("contexts"))
@@ -273,8 +277,9 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
         F.xxhash64(text).alias("mark"),
     )
     long_enough = rows.where(F.octet_length("text") >= length)
-    anchors = saved(_anchors(long_enough, length), "text-anchors")
-    compared = saved(_compared(anchors, long_enough, length), "compared-contexts")
+    anchors = _anchors(long_enough, length)
+    firsts = saved(_firsts(anchors, length), "first-contexts")
+    compared = saved(_compared(firsts, long_enough, length), "compared-contexts")
     total = compared.agg(F.sum(F.octet_length("bytes"))).first()[0] or 0
     block = F.when(F.col("part") > 0, F.xxhash64("anchor", "part")).otherwise(
         F.pmod(F.xxhash64("anchor"), F.lit(total // BLOCK_BYTES + 1))
@@ -285,8 +290,12 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
         .applyInPandas(lambda group: _repeats(group, length), "anchor long, window long, doc long, mark long, start int, end int"),
         "repeated-ranges",
     )
-    copies = _after_first(anchors, ["anchor", "content"], ["doc", "mark", "first"])
-    across = _after_first(found.where("window is not null"), ["anchor", "window"], ["doc", "mark", "start"])
+    copied = firsts.where("n > 1").select("anchor", "content", "at")
+    copies = anchors.join(copied, ["anchor", "content"]).where(F.struct(*PLACE) != F.col("at"))
+    windows = found.where("window is not null")
+    place = F.struct("doc", "mark", "start")
+    earliest = windows.groupBy("anchor", "window").agg(F.count("*").alias("n"), F.min(place).alias("at")).where("n > 1")
+    across = windows.join(earliest, ["anchor", "window"]).where(place != F.col("at"))
     ranges = (
         found.where("window is null").select("doc", "mark", "start", "end")
         .union(across.select("doc", "mark", "start", "end"))
