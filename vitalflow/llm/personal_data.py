@@ -43,6 +43,17 @@ IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 DIGITS = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 IBAN = re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b")
+#: Letters and digits of an IBAN, by country.  Other countries' codes may have any length.
+IBAN_LENGTHS = {
+    country: size
+    for size, countries in {
+        15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+        22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+        26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA",
+        30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+    }.items()
+    for country in countries.split()
+}
 NATIONAL_ID = re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")
 LOCAL_PHONE = re.compile(r"(?<![0-9+(.-])\(?[0-9]{2,4}\)?[ .-][0-9]{3,4}[ .-]?[0-9]{3,4}(?![0-9.-])")
 
@@ -66,6 +77,15 @@ def mod97(iban: str) -> bool:
     return 15 <= len(code) <= 34 and int("".join(str(int(c, 36)) for c in code[4:] + code[:4])) % 97 == 1
 
 
+def iban_end(text: str, start: int, end: int) -> int | None:
+    """Where the IBAN from ``start`` ends, if it is valid: its country's length tells it from words that follow."""
+    size = IBAN_LENGTHS.get(text[start : start + 2])
+    while size and end > start and len(text[start:end].replace(" ", "")) > size:
+        end = text.rfind(" ", start, end)
+    iban = text[start : max(start, end)]
+    return end if size in (None, len(iban.replace(" ", ""))) and mod97(iban) else None
+
+
 def _emails(text: str) -> Iterator[tuple[int, int]]:
     """The local part is the run of its characters before the @, found backwards from there."""
     last = 0
@@ -105,9 +125,13 @@ def find_spans(text: str) -> list[Span]:
             if 10 <= sum(map(m[0].count, "0123456789")) <= 15:
                 add("phone", m.start(), m.end(), False)
     if runs:
-        for m in IBAN.finditer(text):
-            if mod97(m[0]):
-                add("iban", m.start(), m.end(), True)
+        at = 0
+        while m := IBAN.search(text, at):
+            end = iban_end(text, *m.span())
+            if end:
+                add("iban", m.start(), end, True)
+            # Another one may start right after it, or after the first group of a false match.
+            at = end or m.start() + 4
         for kind, pattern in (("national_id", NATIONAL_ID), ("local_phone", LOCAL_PHONE)):
             for m in pattern.finditer(text):
                 add(kind, m.start(), m.end(), False)
