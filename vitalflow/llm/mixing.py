@@ -61,9 +61,10 @@ def mix(docs: DataFrame, targets: Mapping[str | None, float] | None = None, seed
     rates = saved(source_rates(docs, targets), "mixing-rates").select(F.col("source").alias("_source"), "cdf")
     if rates.count() <= BROADCAST_SOURCES:
         rates = F.broadcast(rates)
-    draw = (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 12) + 0.5) / float(1 << 52)
+    unnamed = F.when(F.col("doc_id").isNull(), F.col("text"))  # tells rows without an id apart
+    draw = (F.shiftrightunsigned(F.xxhash64("doc_id", unnamed, F.lit(seed)), 12) + 0.5) / float(1 << 52)
     counted = docs.join(rates, F.equal_null(docs["source"], F.col("_source")))
     counted = counted.withColumn("_n", F.size(F.filter("cdf", lambda c: c < draw)))
     copies = counted.where("_n > 0").select(*docs.columns, F.explode(F.sequence(F.lit(1), F.col("_n"))).alias("_copy"))
-    place = F.xxhash64("doc_id", "_copy", F.lit(seed + 1))
+    place = F.xxhash64("doc_id", unnamed, "_copy", F.lit(seed + 1))
     return copies.withColumn("_place", place).repartition("_place").sortWithinPartitions("_place").drop("_place")
