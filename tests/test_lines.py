@@ -167,6 +167,7 @@ UP = "0a1b2c3d-0000-4000-8000-00000000000a"
         ('{"id":"%s","upTime":1,"value":NaN,"cal":{"value":"x"}}', True),
         ('{"id":"%s","upTime":1,"value":36.5}{"id":"x"}', False),
         ('{"id":"%s","upTime":1,"value":36.5} junk }', False),
+        ('{"id":"%s","upTime":1,"value":36.5},{"id":"end"}]', False),
         ("{'id':'%s','upTime':1,'value':36.5}", False),
         ('{"id":"%s","upTime":1,"value":Infinity}', False),
         ('{"id":"%s","upTime":1,"value":"NaN"}', False),

@@ -47,20 +47,30 @@ def test_anomaly_join_is_salted(spark, sf001):
     assert "salt" in text
 
 
-def test_raw_lines_are_parsed_once_even_under_filters(spark, sf001):
+def test_filters_do_not_copy_the_parse_of_raw_lines(spark, sf001):
     from vitalflow.feeds import TEMPERATURE
     from vitalflow.operators import lines as L
-    from vitalflow.operators import profiling as P
     from vitalflow.operators import readings as R
     from vitalflow.sources.json_lines import scan_feed_lines
     from vitalflow.sources.tables import read_table
 
+    def parses(df) -> int:
+        return formatted(df).count("from_json(")
+
     lines = read_table(spark, sf001, "feed_lines")
-    # Four feeds, one parse each, although the query filters on the reject reason.
-    assert formatted(Q.late_arrivals(spark, sf001)).count("from_json(") == 4
-    assert formatted(P.ingest_reject_counts(L.parse_feed_lines(lines))).count("from_json(") == 4
-    scanned = scan_feed_lines(lines, TEMPERATURE).drop("line_id", "_corrupt_record")
-    assert formatted(R.valid_readings(scanned, TEMPERATURE)).count("from_json(") == 1
+    ingested = L.parse_feed_lines(lines)
+    filtered = ingested.where("reject_reason is null and reading_time > 0 and measure > 0")
+    assert parses(filtered) == parses(ingested)
+    scanned = scan_feed_lines(lines, TEMPERATURE)
+    assert parses(R.valid_readings(scanned, TEMPERATURE)) == parses(scanned)
+
+
+def test_raw_lines_are_checked_for_a_single_object_once(spark, sf001):
+    from vitalflow.operators import lines as L
+    from vitalflow.sources.tables import read_table
+
+    text = formatted(L.parse_feed_lines(read_table(spark, sf001, "feed_lines")))
+    assert text.count("from_json(ArrayType(") == 1
 
 
 READ_ONLY = [

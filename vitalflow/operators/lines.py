@@ -45,7 +45,7 @@ def _branch(spec: FeedSpec, line: Column) -> Column:
     j = F.col(_parsed_column(spec))
     wrong_type = broken_types(spec, line, j)
     corrupt = F.coalesce(
-        j.isNull() | j.getField(CORRUPT_COLUMN).isNotNull() | ~one_object(line) | wrong_type,
+        j.isNull() | j.getField(CORRUPT_COLUMN).isNotNull() | ~F.col("_one_object") | wrong_type,
         F.lit(True),
     )
     low = j.getField(spec.low_measure) if spec.low_measure else F.lit(None).cast("double")
@@ -75,7 +75,8 @@ def parse_feed_lines(feed_lines: DataFrame, keep: list[str] | None = None) -> Da
     keep = keep or []
     line = F.col("line")
     known = feed_lines.where((line != "") & F.col("feed").isin(list(FEEDS)))
-    parsed_cols = known.select("line_id", "feed", *keep, "line", *[_parse(spec, line) for spec in FEEDS.values()])
+    parses = [_parse(spec, line) for spec in FEEDS.values()]
+    parsed_cols = known.select("line_id", "feed", *keep, "line", one_object(line).alias("_one_object"), *parses)
     struct = None
     for spec in FEEDS.values():
         cond = F.col("feed") == spec.name

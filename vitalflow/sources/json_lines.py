@@ -37,11 +37,15 @@ def one_object(line: Column) -> Column:
 
     In an array with a marker behind it, it must be the first of two elements;
     a second object or other trailing text adds elements or breaks the array.
+    The marker carries the line's own digest, so no line can end in a copy of it.
     """
     body = F.btrim(line, F.lit(JSON_WHITESPACE))
-    listed = F.concat(F.lit("["), line, F.lit(',{"id":"end"}]'))
+    mark = F.sha2(line, 256)
+    listed = F.concat(F.lit("["), line, F.lit(',{"id":"'), mark, F.lit('"}]'))
     items = F.from_json(listed, "array<struct<id: string>>", {"allowSingleQuotes": "false"})
-    return body.startswith("{") & (F.size(items) == 2) & F.equal_null(F.get(items, F.lit(1)).id, F.lit("end"))
+    # The transform of one element keeps the parse in a single place.
+    marked = F.transform(F.array(items), lambda i: (F.size(i) == 2) & F.equal_null(F.get(i, F.lit(1)).id, mark))
+    return body.startswith("{") & F.element_at(marked, 1)
 
 
 def broken_types(spec: FeedSpec, line: Column, parsed: Column) -> Column:
