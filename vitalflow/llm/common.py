@@ -40,17 +40,17 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.element_at(F.transform(F.array(value), use), 1)
 
 
-def slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of bounded text size, nulls in ``column`` made empty."""
     for batch in batches:
         at = batch.schema.get_field_index(column)
         texts = batch.column(at).cast(pa.large_string()).fill_null("")
         batch = batch.set_column(at, column, texts)
-        start, size = 0, 0
+        start, held = 0, 0
         for i, n in enumerate(pc.binary_length(texts).to_pylist()):
-            if size and size + n > SLICE_BYTES:
+            if held and held + n > size:
                 yield batch.slice(start, i - start)
-                start, size = i, 0
-            size += n
+                start, held = i, 0
+            held += n
         if start < batch.num_rows:
             yield batch.slice(start)

@@ -2,10 +2,25 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalflow.llm import fingerprints, mixing, packing, passages, personal_data, quality, repeated_text, simhash, token_store
+from vitalflow.llm import (
+    alignment,
+    filter_audit,
+    fingerprints,
+    mixing,
+    packing,
+    passages,
+    personal_data,
+    quality,
+    repeated_text,
+    simhash,
+    token_store,
+    vector_tree,
+)
 from vitalflow.llm.common import read_table
 from vitalflow.llm.tokens import default_tokenizer
 
@@ -57,3 +72,20 @@ def remove_repeated_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 def shared_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages of 50 words and more that documents share with an earlier one."""
     return passages.shared_passages(read_table(spark, tables_dir, "documents"))
+
+
+def align_tokenizers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentence-piece tokenizer line up in each document."""
+    folder = os.environ["TOKENIZER_DIR"]
+    files = (os.path.join(folder, name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    return alignment.alignment_report(read_table(spark, tables_dir, "documents"), *files)
+
+
+def audit_filters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five text filters remove in each language, for every order they could run in."""
+    return filter_audit.audit_filters(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one by inner product."""
+    return vector_tree.nearest(read_table(spark, tables_dir, "embeddings"), "vec_id % 20 = 0")
