@@ -68,7 +68,7 @@ def as_text(groups):
     return ";".join(",".join(map(str, a)) + "|" + ",".join(map(str, b)) for a, b in groups)
 
 
-def test_groups_match_whole_texts_aligned_by_bytes(docs, files, monkeypatch):
+def test_groups_match_whole_texts_aligned_by_bytes(docs, files):
     found = {r.doc_id: r for r in alignment.align(docs, *files).collect()}
     for i, text in enumerate(TEXTS):
         groups = brute_groups(text, files)
@@ -94,3 +94,14 @@ def test_report_counts_documents_that_hold_a_link(docs, files):
     got = [(r.doc_id, r.n_links, r.n_best, r.count_sum, r.groups_sha256) for r in report.collect()]
     assert sorted(got, key=str) == sorted(want, key=str)
     assert alignment.alignment_report(docs.limit(0), *files).collect() == []
+
+
+def test_joined_pieces_align_like_single_ones(files, monkeypatch):
+    tokenizers = alignment.aligner(*files)
+    pieces = [p for t in TEXTS if t for p in alignment.CUT.split(t)] + ["漢字", "é", "😀x", "don't", "x.y", "), ("]
+    together = tokenizers.align(pieces)
+    monkeypatch.setattr(alignment, "JOINED_PIECES", 1)
+    alone = tokenizers.align(pieces)
+    assert together.groups == alone.groups and (together.links == alone.links).all()
+    monkeypatch.setattr(alignment, "JOINED_PIECES", 3)
+    assert tokenizers.align(pieces).groups == alone.groups

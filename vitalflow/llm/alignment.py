@@ -39,8 +39,8 @@ from pyspark.sql import functions as F
 
 from vitalflow.llm.common import saved, slices
 
-#: Text in a block of documents, and pieces encoded in one call.
-BLOCK_BYTES, CALL_PIECES = 8 << 20, 20_000
+#: Text in a block of documents, pieces aligned at once, and pieces joined to one string for the tokenizers.
+BLOCK_BYTES, CALL_PIECES, JOINED_PIECES = 8 << 20, 20_000, 100
 #: Group texts sent to Spark in one batch.
 BATCH_BYTES = 4 << 20
 #: A space that no merge crosses: single, between visible characters.
@@ -98,20 +98,18 @@ class _Side:
         self.partial = fallback | np.array([_is_partial(e) for e in entries])
         self.text = [str(i) for i in range(len(entries))]
 
-    def ends(self, ids, counts, spans, char_at, first_char, first_byte):
+    def ends(self, ids, counts, piece, coarse, first_byte) -> np.ndarray:
         """Byte after each token: from its span, or from decoded bytes where it holds part of a character."""
-        piece = np.repeat(np.arange(len(counts)), counts)
         total = np.cumsum(self.sizes[ids])
         before = np.concatenate(([0], total))[_starts(counts)[:-1]]
-        decoded = first_byte[piece] + total - before[piece]
-        coarse = char_at[np.minimum(first_char[piece] + spans, len(char_at) - 1)]
-        return np.where(self.partial[ids], decoded, coarse)
+        return np.where(self.partial[ids], first_byte[piece] + total - before[piece], coarse)
 
     def gives_back(self, ids: np.ndarray, counts: np.ndarray, raw: list[bytes]) -> np.ndarray:
         joined = b"".join(map(self.entries.__getitem__, ids.tolist()))
-        if joined == b"".join(raw) and (np.add.reduceat(self.sizes[ids], _starts(counts)[:-1]) == [*map(len, raw)]).all():
+        at = _starts(self.sizes[ids])[_starts(counts)]
+        if joined == b"".join(raw) and (np.diff(at) == [*map(len, raw)]).all():
             return np.ones(len(raw), bool)
-        at = _starts(self.sizes[ids])[_starts(counts)].tolist()
+        at = at.tolist()
         return np.array([joined[x:y] == r for x, y, r in zip(at, at[1:], raw)])
 
 
@@ -146,13 +144,13 @@ class Aligner:
             [bytes([int(n[3:5], 16)]) if f else n.replace("▁", " ").encode() for n, f in zip(names, fallback)], fallback
         )
 
-    def _encode(self, pieces: list[str]):
-        """(ids, tokens of each piece, characters of " " + piece up to each token's end) by both tokenizers."""
-        found = self.a.encode_batch([" " + p for p in pieces], add_special_tokens=False)
+    def _encode(self, strings: list[str]):
+        """(ids, tokens of each string, characters of " " + string up to each token's end) by both tokenizers."""
+        found = self.a.encode_batch([" " + s for s in strings], add_special_tokens=False)
         ids = np.fromiter(chain.from_iterable(f.ids for f in found), np.int64)
         spans = np.fromiter((end for f in found for _, end in f.offsets), np.int64, len(ids))
         yield ids, np.array([len(f) for f in found]), spans
-        found = self.b.encode(pieces, return_type="offset_mapping", num_threads=1)
+        found = self.b.encode(strings, return_type="offset_mapping", num_threads=1)
         ids = np.fromiter(chain.from_iterable(f["ids"] for f in found), np.int64)
         spans = np.fromiter((end for f in found for _, end in f["offsets"]), np.int64, len(ids))
         yield ids, np.array([len(f["ids"]) for f in found]), spans + 1
@@ -161,13 +159,18 @@ class Aligner:
         """Align " " + piece for each of ``pieces``."""
         raw = [f" {p}".encode() for p in pieces]
         points = np.frombuffer("".join(f" {p}" for p in pieces).encode("utf-32-le"), "<u4")
-        char_at = _starts(1 + (points > 0x7F) + (points > 0x7FF) + (points > 0xFFFF).astype(np.int64))
+        byte_at = _starts(1 + (points > 0x7F) + (points > 0x7FF) + (points > 0xFFFF).astype(np.int64))
         first_char = _starts(np.array([len(p) + 1 for p in pieces]))[:-1]
         first_byte = _starts(np.array([*map(len, raw)]))[:-1]
+        strings = _joined(pieces)
+        first_of_string = _starts(np.array([len(s) + 1 for s in strings]))[:-1]
         sides, whole = [], np.ones(len(pieces), bool)
-        for side, (ids, counts, spans) in zip((self.side_a, self.side_b), self._encode(pieces)):
+        for side, (ids, counts, spans) in zip((self.side_a, self.side_b), self._encode(strings)):
+            spans = spans + np.repeat(first_of_string, counts)
+            piece = np.searchsorted(first_char, spans - 1, side="right") - 1
+            counts = np.bincount(piece, minlength=len(pieces))
             whole &= side.gives_back(ids, counts, raw)
-            sides.append((ids, counts, side.ends(ids, counts, spans, char_at, first_char, first_byte)))
+            sides.append((ids, counts, side.ends(ids, counts, piece, byte_at[spans], first_byte)))
         (a, n_a, end_a), (b, n_b, end_b) = (
             (ids[keep := np.repeat(whole, counts)], np.where(whole, counts, 0), ends[keep]) for ids, counts, ends in sides
         )
@@ -192,6 +195,16 @@ class Aligner:
         return ["".join(parts[x:y]) for x, y in zip(at, at[1:])]
 
 
+def _joined(pieces: list[str]) -> list[str]:
+    """``pieces`` in longer strings, which cost less to encode; those with outer white space stay alone."""
+    strings = []
+    for i in range(0, len(pieces), JOINED_PIECES):
+        some = pieces[i : i + JOINED_PIECES]
+        plain = all(p and not p[0].isspace() and not p[-1].isspace() for p in some)
+        strings += [" ".join(some)] if plain else some
+    return strings
+
+
 @functools.lru_cache(maxsize=2)
 def aligner(first: str, second: str) -> Aligner:
     """One aligner for each Python worker, kept between tasks."""
