@@ -50,7 +50,7 @@ def test_small_tables_are_searched_exactly(spark):
 
 
 def test_large_leaves_and_copies_reach_the_recall(spark, monkeypatch):
-    for name, value in {"LEAF_ROWS": 60, "LEAF_SAMPLE": 20, "PART_VECTORS": 64, "PART_QUERIES": 16, "CALIBRATION": 50}.items():
+    for name, value in {"LEAF_SAMPLE": 20, "PART_VECTORS": 64, "PART_QUERIES": 16, "CALIBRATION": 50}.items():
         monkeypatch.setattr(V, name, value)
     rows = made_up_vectors(4000, copies=1200)
     got, want = results(V.nearest(spark.createDataFrame(rows, SCHEMA).repartition(5), QUERY)), brute_force(rows, 20)

@@ -34,12 +34,13 @@ from vitalflow.llm.common import saved
 
 #: Vectors that the tree is fitted on, and queries that calibrate the visits.
 SAMPLE, CALIBRATION = 20_000, 200
-#: Children of a branch, and vectors of the sample in a leaf.
-BRANCHES, LEAF_SAMPLE = 8, 100
-#: Vectors of the whole table in a leaf, as far as the sample can part them.
-LEAF_ROWS = 1_000
+#: Children of a branch, and the least vectors of the sample in a leaf.
+BRANCHES, LEAF_SAMPLE = 8, 50
 #: Most vectors and queries of one comparison.
 PART_VECTORS, PART_QUERIES = 16_384, 2_048
+#: Leaves hold this share of all vectors, but no more than one comparison takes, as far as the sample can part them.
+#: A share keeps the results that a query collects from its leaves alike in number as the table grows.
+LEAF_SHARE = 0.01
 
 
 @dataclass
@@ -146,11 +147,12 @@ def best_of(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids
 
 
 def fit_tree(vectors: DataFrame, n: int) -> Tree:
-    """A tree from the ``SAMPLE`` vectors whose ids hash lowest, with leaves of about LEAF_ROWS of all ``n``."""
+    """A tree for ``n`` vectors from the ``SAMPLE`` of them whose ids hash lowest."""
     rows = vectors.orderBy(F.xxhash64("vec_id", "embedding")).limit(SAMPLE).select("embedding").toArrow()
     sample = _matrix(rows["embedding"])
     tree = Tree()
-    tree.grow(sample, max(LEAF_SAMPLE, LEAF_ROWS * len(sample) // n), np.random.default_rng(0))
+    share = min(LEAF_SHARE, PART_VECTORS / n)
+    tree.grow(sample, max(LEAF_SAMPLE, int(share * len(sample))), np.random.default_rng(0))
     return tree
 
 
