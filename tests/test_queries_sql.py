@@ -4,7 +4,18 @@ import pytest
 
 from tests.helpers import duckdb_rows, normalised, same_rows, scale_dir
 from vitalflow import queries as Q
-from vitalflow.operators import means, merge, profiling, readings, reconcile, summaries, words
+from vitalflow.operators import (
+    means,
+    merge,
+    profiling,
+    readings,
+    reconcile,
+    sessions,
+    summaries,
+    timeline,
+    trends,
+    words,
+)
 from vitalflow.plans import jobs
 from vitalflow.sources import text
 
@@ -60,6 +71,10 @@ CASES = [
     (Q.backfill_daily_temperature, jobs.BACKFILL_DAILY_TEMPERATURE_SQL),
     (Q.upsert_replay_days, jobs.UPSERT_REPLAY_DAYS_SQL),
     (Q.reconcile_temperature_summaries, reconcile.RECONCILE_TEMPERATURE_SUMMARIES_SQL),
+    (Q.vitals_timeline, timeline.VITALS_TIMELINE_SQL),
+    (Q.hourly_vitals, timeline.HOURLY_VITALS_SQL),
+    (Q.monitoring_sessions, sessions.MONITORING_SESSIONS_SQL),
+    (Q.daily_vitals_trend, trends.DAILY_VITALS_TREND_SQL),
     (Q.streaming_word_count, words.WORD_COUNT_SQL),
     (Q.word_count_job, words.WORD_COUNT_SQL),
 ]

@@ -22,10 +22,23 @@ from pyspark.sql import functions as F
 from vitalflow import defaults as D
 from vitalflow.feeds import BLOOD_PRESSURE, FEEDS, HEART_RATE, SPO2, TEMPERATURE, FeedSpec
 from vitalflow.functions import periods
-from vitalflow.operators import anomaly, means, merge, profiling, readings, reconcile, summaries, words
+from vitalflow.operators import (
+    anomaly,
+    means,
+    merge,
+    profiling,
+    readings,
+    reconcile,
+    sessions,
+    summaries,
+    timeline,
+    trends,
+    words,
+)
 from vitalflow.operators import lines as line_ops
 from vitalflow.plans import jobs, store
 from vitalflow.sources import json_lines, tables, text
+from vitalflow.streaming import alerts as stream_alerts
 from vitalflow.streaming import jobs as stream_jobs
 from vitalflow.streaming import sources as stream_sources
 
@@ -125,6 +138,29 @@ def daily_vitals_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summaries.daily_wide(_feeds(spark, tables_dir), D.RUN_DATE, D.TZ)
 
 
+# --- Readings over time ----------------------------------------------------
+
+
+def vitals_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """At each moment an id was measured, the latest known value of every vital sign."""
+    return timeline.vitals_timeline(_feeds(spark, tables_dir))
+
+
+def hourly_vitals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every id's vital signs at full hours, interpolated over gaps of up to six hours."""
+    return timeline.hourly_vitals(_feeds(spark, tables_dir))
+
+
+def monitoring_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each id's stretches of readings without a gap of over 24 hours, with readings per feed."""
+    return sessions.monitoring_sessions(_feeds(spark, tables_dir))
+
+
+def daily_vitals_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each stored daily mean beside the id's own mean over the seven days before."""
+    return trends.daily_vitals_trend({name: _stored(spark, tables_dir, spec) for name, spec in FEEDS.items()}, tz=D.TZ)
+
+
 # --- Means -----------------------------------------------------------------
 
 
@@ -535,3 +571,10 @@ def streaming_temperature_upsert(spark: SparkSession, tables_dir: str) -> DataFr
         _lines_stream(spark, tables_dir), path, f"{work}/run", f"{work}/checkpoint", D.TZ
     ).awaitTermination()
     return _table(spark, path, TEMPERATURE)
+
+
+def streaming_vital_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every reading outside its normal range, raised once as its line arrives."""
+    work = store.new_work_dir(spark, "streaming_vital_alerts")
+    stream_alerts.start_vital_alerts(_lines_stream(spark, tables_dir), f"{work}/out", f"{work}/checkpoint").awaitTermination()
+    return stream_alerts.alerts(spark, f"{work}/out")

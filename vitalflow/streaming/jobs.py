@@ -40,7 +40,7 @@ STATES_SCHEMA = (
 )
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int, extra_partitions: tuple[str, ...] = ()) -> None:
+def write_batch(df: DataFrame, path: str, batch_id: int, extra_partitions: tuple[str, ...] = ()) -> None:
     (
         df.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
         .write.mode("overwrite")
@@ -50,7 +50,7 @@ def _write_batch(df: DataFrame, path: str, batch_id: int, extra_partitions: tupl
     )
 
 
-def _start(stream: DataFrame, fn, checkpoint: str, available_now: bool, output_mode: str = "append") -> StreamingQuery:
+def start_batches(stream: DataFrame, fn, checkpoint: str, available_now: bool, output_mode: str = "append") -> StreamingQuery:
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(fn)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
@@ -67,13 +67,13 @@ def start_ingest(lines: DataFrame, out_path: str, checkpoint: str, available_now
 
     def write(batch: DataFrame, batch_id: int) -> None:
         staged = store.stage(batch, f"{out_path}/_batch")
-        _write_batch(staged.select(*L.INGEST_COLUMNS), f"{out_path}/all", batch_id)
+        write_batch(staged.select(*L.INGEST_COLUMNS), f"{out_path}/all", batch_id)
         for spec in FEEDS.values():
-            _write_batch(L.typed_readings(staged, spec), f"{out_path}/readings/{spec.name}", batch_id)
+            write_batch(L.typed_readings(staged, spec), f"{out_path}/readings/{spec.name}", batch_id)
         rejects = staged.where(F.col("reject_reason").isNotNull()).select("line_id", "feed", "line", "reject_reason")
-        _write_batch(rejects, f"{out_path}/rejects", batch_id)
+        write_batch(rejects, f"{out_path}/rejects", batch_id)
 
-    return _start(parsed, write, checkpoint, available_now)
+    return start_batches(parsed, write, checkpoint, available_now)
 
 
 def ingested_result(spark: SparkSession, out_path: str) -> DataFrame:
@@ -87,7 +87,7 @@ def start_reject_counts(lines: DataFrame, out_path: str, checkpoint: str, availa
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(out_path)
 
-    return _start(counts, write, checkpoint, available_now, output_mode="complete")
+    return start_batches(counts, write, checkpoint, available_now, output_mode="complete")
 
 
 def start_word_count(lines: DataFrame, out_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -97,7 +97,7 @@ def start_word_count(lines: DataFrame, out_path: str, checkpoint: str, available
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(out_path)
 
-    return _start(counts, write, checkpoint, available_now, output_mode="complete")
+    return start_batches(counts, write, checkpoint, available_now, output_mode="complete")
 
 
 def _temperature_rows(lines: DataFrame, tz: str) -> DataFrame:
@@ -181,7 +181,7 @@ def _arrival_marks(spark: SparkSession, out_path: str, batch_id: int, batch: Dat
     seen = [v for v in (previous, latest) if v is not None]
     current = max(seen) if seen else None
     mark = spark.createDataFrame([(current,)], "arrived_ms bigint")
-    _write_batch(mark, marks_path, batch_id)
+    write_batch(mark, marks_path, batch_id)
     return previous, current
 
 
@@ -215,16 +215,16 @@ def start_temperature_daily(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         staged = store.stage(batch, f"{out_path}/_batch")
-        _write_batch(staged.where(F.col("date").isNull()), f"{out_path}/undated", batch_id)
+        write_batch(staged.where(F.col("date").isNull()), f"{out_path}/undated", batch_id)
         on_time = F.col("received_ms") < F.col("close_ms")
         late = staged.where(~on_time).select("line_id", "id", "reading_time", "value", "received_ms")
-        _write_batch(late, f"{out_path}/late", batch_id)
-        _write_batch(_states(staged.where(on_time)), f"{out_path}/states", batch_id, (store.PARTITION,))
+        write_batch(late, f"{out_path}/late", batch_id)
+        write_batch(_states(staged.where(on_time)), f"{out_path}/states", batch_id, (store.PARTITION,))
         previous, current = _arrival_marks(spark, out_path, batch_id, staged)
         previous, current = (None if v is None else v - delay_ms for v in (previous, current))
         if previous is not None:
             missed = staged.where(on_time & (F.col("close_ms") <= previous))
-            _write_batch(missed, f"{out_path}/after_close", batch_id)
+            write_batch(missed, f"{out_path}/after_close", batch_id)
         if current is None or (previous is not None and current <= previous):
             return
         low = -(2**62) if previous is None else previous
@@ -235,9 +235,9 @@ def start_temperature_daily(
         )
         close = periods.next_local_midnight_ms("date", tz) + F.lit(late_ms)
         closing = candidates.where((close > F.lit(low)) & (close <= F.lit(current)))
-        _write_batch(merged_states(closing).drop(store.PARTITION), f"{out_path}/closed", batch_id)
+        write_batch(merged_states(closing).drop(store.PARTITION), f"{out_path}/closed", batch_id)
 
-    return _start(rows, write, checkpoint, available_now)
+    return start_batches(rows, write, checkpoint, available_now)
 
 
 def temperature_daily_result(spark: SparkSession, out_path: str) -> DataFrame:
@@ -267,7 +267,7 @@ def start_temperature_upsert(
     spark = lines.sparkSession
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch.where(F.col("date").isNull()), f"{work_path}/undated", batch_id)
+        write_batch(batch.where(F.col("date").isNull()), f"{work_path}/undated", batch_id)
         fresh = store.stage(
             statistics(batch.where(F.col("date").isNotNull())).drop("readings"), f"{work_path}/_fresh"
         )
@@ -278,4 +278,4 @@ def start_temperature_upsert(
                 report=False,
             )
 
-    return _start(totals, write, checkpoint, available_now, output_mode="update")
+    return start_batches(totals, write, checkpoint, available_now, output_mode="update")
