@@ -5,8 +5,10 @@ import pytest
 from tests.helpers import duckdb_rows, normalised, same_rows, scale_dir
 from vitalflow import queries as Q
 from vitalflow.operators import (
+    change_points,
     means,
     merge,
+    overlaps,
     profiling,
     readings,
     reconcile,
@@ -74,6 +76,9 @@ CASES = [
     (Q.vitals_timeline, timeline.VITALS_TIMELINE_SQL),
     (Q.hourly_vitals, timeline.HOURLY_VITALS_SQL),
     (Q.monitoring_sessions, sessions.MONITORING_SESSIONS_SQL),
+    (Q.fever_with_low_oxygen, overlaps.FEVER_WITH_LOW_OXYGEN_SQL),
+    (Q.vital_change_points, change_points.VITAL_CHANGE_POINTS_SQL),
+    (Q.backfill_daily_vitals, jobs.BACKFILL_DAILY_VITALS_SQL),
     (Q.daily_vitals_trend, trends.DAILY_VITALS_TREND_SQL),
     (Q.streaming_word_count, words.WORD_COUNT_SQL),
     (Q.word_count_job, words.WORD_COUNT_SQL),

@@ -252,3 +252,40 @@ def test_late_first_batch_and_files_out_of_order(spark, scratch):
     assert closed == {"08011970": 1, "09011970": 1} and final == {"08011970": 2, "09011970": 1, "10011970": 1}
     assert [r.line_id for r in spark.read.parquet(f"{scratch}/out/late").collect()] == [1]
     assert [r.line_id for r in spark.read.parquet(f"{scratch}/out/after_close").collect()] == [5]
+
+
+def test_daily_vitals_stream_equals_its_definition_over_a_restart(spark, sf001, scratch):
+    from vitalflow.feeds import FEEDS
+    from vitalflow.streaming import daily
+
+    lines = read_table(spark, sf001, "feed_lines")
+    os.makedirs(f"{scratch}/landing")
+    land_in_order(spark, lines, f"{scratch}/all", 4)
+    files = sorted(f for f in os.listdir(f"{scratch}/all") if f.endswith(".parquet"))
+    for some in (files[:2], files[2:]):
+        for f in some:
+            os.link(f"{scratch}/all/{f}", f"{scratch}/landing/{f}")
+        stream = SS.feed_lines_stream(spark, f"{scratch}/landing", max_files_per_trigger=1)
+        daily.start_daily_vitals(stream, f"{scratch}/out", f"{scratch}/checkpoint").awaitTermination()
+    day, late = 86_400_000, 7_200_000
+    want = {}
+    for r in L.parse_feed_lines(lines, keep=["received_at"]).withColumn("ms", F.unix_millis("received_at")).where("reject_reason is null").collect():
+        start = r.reading_time // day * day
+        if periods.MIN_CALENDAR_MS <= r.reading_time <= periods.MAX_CALENDAR_MS and r.ms < start + day + late:
+            group = want.setdefault((r.feed, r.id, start), [0, [], []])
+            group[0] += 1
+            group[1] += [] if r.measure is None else [r.measure]
+            group[2] += [] if r.low_value is None else [r.low_value]
+    got = daily.daily_vitals_result(spark, f"{scratch}/out").withColumn("ms", F.unix_millis("day")).collect()
+    assert len(got) == len(want) and len(FEEDS) == len({r.feed for r in got})
+    mean = lambda v: sum(v) / len(v) if v else None
+    near = lambda a, b: str(a) == str(b) or abs(a - b) <= 1e-9 * abs(b)
+    for r in got:
+        n, values, lows = want[r.feed, r.id, r.ms]
+        assert r.readings == n and near(r.avg_value, mean(values)) and near(r.low_avg, mean(lows))
+        if r.feed == "blood_pressure":
+            assert r.max_value is None and r.min_value is None
+        elif not any(v != v for v in values):
+            assert (r.max_value, r.min_value) == (max(values), min(values))
+    closed = spark.read.parquet(f"{scratch}/out/closed")
+    assert 0 < closed.count() == closed.select("feed", "id", "day").distinct().count()

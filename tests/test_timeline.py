@@ -8,7 +8,8 @@ import pytest
 from tests.helpers import same_rows
 from vitalflow import queries as Q
 from vitalflow.feeds import FEEDS
-from vitalflow.operators import sessions, timeline, trends
+from vitalflow.functions import periods
+from vitalflow.operators import change_points, overlaps, sessions, timeline, trends
 
 DAY = 86_400_000
 A, B = "0a1b2c3d-0000-4000-8000-00000000000a", "0A1B2C3D-0000-4000-8000-00000000000B"
@@ -131,3 +132,77 @@ def test_a_busy_id_is_spread_over_ranges_of_time(spark, sf001):
     plan = Q.vitals_timeline(spark, sf001)
     plan.collect()
     assert "ReusedExchange" in plan._jdf.queryExecution().executedPlan().toString()
+
+
+def latest(values, t, hold):
+    """The value last read up to ``t``, if that is less than ``hold`` ago."""
+    last = max((x for x in values if x <= t), default=None)
+    return None if last is None or t - last >= hold else values[last]
+
+
+@pytest.mark.parametrize("seed, width", [(7, 50), (8, 7), (9, DAY)])
+def test_fever_with_low_oxygen_at_every_moment(spark, seed, width):
+    rng, hold = random.Random(seed), 20
+    hot = [(rng.choice([A, B, B.lower()]), rng.randrange(-100, 100), rng.choice([37.0, 38.0, 39.0, math.nan, None])) for _ in range(60)]
+    thin = [(rng.choice([A, B, B.lower()]), rng.randrange(-100, 100), rng.choice([94.0, 95.0, 80.0, 90.0, math.nan])) for _ in range(60)]
+    want = []
+    for i in (A, B.lower()):
+        high, low = {}, {}
+        for name, t, v in hot:
+            if name.lower() == i and v is not None:
+                high[t] = max(high.get(t, v), v, key=lambda x: (math.isnan(x), x))
+        for name, t, v in thin:
+            if name.lower() == i:
+                low[t] = min(low.get(t, v), v, key=lambda x: (math.isnan(x), x))
+        open_ = None
+        for t in range(-101, 130):
+            a, b = latest(high, t, hold), latest(low, t, hold)
+            if a is not None and b is not None and not a < 38 and b < 95:
+                if open_ is None:
+                    open_ = [i, t, None, a, b]
+                    want.append(open_)
+                open_[3], open_[4] = max(open_[3], a, key=lambda x: (math.isnan(x), x)), min(open_[4], b)
+            elif open_:
+                open_[2], open_ = t, None
+    feeds = [spark.createDataFrame(rows, FEEDS[f].schema) for f, rows in (("temperature", hot), ("spo2", thin))]
+    got = overlaps.fever_with_low_oxygen(*feeds, hold=hold, width=width).collect()
+    assert want and comparable(got) == comparable(want)
+
+
+@pytest.mark.parametrize("width", [10, DAY])
+def test_a_lasting_shift_is_found_and_a_glitch_is_not(spark, width):
+    rng = random.Random(10)
+    shifted = [(A, t, 36.5 + 1.2 * (t >= 60) + rng.uniform(-0.3, 0.3)) for t in range(100)]
+    steady = [(B, t, 36.5 + rng.uniform(-0.3, 0.3)) for t in range(99)] + [(B, 99, -273.1), (B, 99, math.nan)]
+    feeds = {"temperature": spark.createDataFrame(shifted + steady, FEEDS["temperature"].schema)}
+    for name in ("heart_rate", "spo2", "blood_pressure"):
+        feeds[name] = spark.createDataFrame([], FEEDS[name].schema)
+    (found,) = change_points.change_points(feeds, width=width).collect()
+    assert (found.id, found.vital_sign, found.change_time) == (A, "temperature", 60)
+    assert (found.u, found.n_before, found.n_after) == (2400, 60, 40)
+    assert abs(found.mean_after - found.mean_before - 1.2) < 0.2
+
+
+def test_rollup_levels_match_plain_groups(spark, sf01):
+    from collections import defaultdict
+
+    from vitalflow.operators import readings
+    from vitalflow.sources.tables import read_feeds
+
+    exact = defaultdict(lambda: [0, set(), []])
+    long = readings.validate_long(readings.conform_all(read_feeds(spark, sf01))).where("reject_reason is null")
+    for r in long.withColumn("date", periods.local_date("reading_time")).collect():
+        dates = [("all", None)] + ([("day", r.date), ("month", r.date.replace(day=1))] if r.date else [])
+        for level, start in dates:
+            for feed in (r.feed, "all"):
+                group = exact[level, start, feed]
+                group[0] += 1
+                group[1].add(r.id)
+                group[2] += [] if r.measure is None or feed == "all" else [r.measure]
+    got = {(r.level, r.period_start, r.feed): r for r in Q.vitals_rollup(spark, sf01).collect()}
+    assert got.keys() == exact.keys()
+    for key, (n, ids, values) in exact.items():
+        r = got[key]
+        assert r.readings == n and abs(r.ids - len(ids)) <= 0.05 * len(ids)
+        mean = sum(values) / len(values) if values else None
+        assert same_rows([(str(mean),)], [(str(r.avg_value),)]) or math.isclose(mean, r.avg_value, rel_tol=1e-9)

@@ -51,20 +51,33 @@ def latest_known(moments: DataFrame, signs: list[str], before: bool = False, wid
     """``moments`` (distinct id and time) with, for each sign, ``<sign>_known``: time and value of its latest value.
 
     A value at the moment itself counts, unless ``before`` asks for earlier
-    ones only.  It is null if there is none yet.  ``width`` is the length of a
-    range in milliseconds.
+    ones only.  It is null if there is none yet.  ``next_time`` is the id's next
+    moment.  ``width`` is the length of a range in milliseconds.
     """
     known = {s: F.when(F.col(s).isNotNull(), F.struct("time", F.col(s).alias("value"))) for s in signs}
     # Both uses below start from this one shuffle.  Without the filter, the join would add one to a single side.
     rows = moments.withColumn("_range", range_of(F.col("time"), width)).where("id IS NOT NULL AND _range IS NOT NULL")
     rows = rows.repartition("id", "_range")
     so_far = Window.partitionBy("id", "_range").orderBy("time").rowsBetween(Window.unboundedPreceding, -1 if before else 0)
-    own = rows.select("*", *(F.last(k, ignorenulls=True).over(so_far).alias(f"_{s}_own") for s, k in known.items()))
-    ends = rows.groupBy("id", "_range").agg(*(F.max(k).alias(s) for s, k in known.items()))
-    earlier = Window.partitionBy("id").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    handed = ends.select("id", "_range", *(F.last(s, ignorenulls=True).over(earlier).alias(f"_{s}_handed") for s in signs))
+    by_time = Window.partitionBy("id", "_range").orderBy("time")
+    own = rows.select(
+        "*",
+        F.lead("time").over(by_time).alias("_next_own"),
+        *(F.last(k, ignorenulls=True).over(so_far).alias(f"_{s}_own") for s, k in known.items()),
+    )
+    ends = rows.groupBy("id", "_range").agg(F.min("time").alias("_first"), *(F.max(k).alias(s) for s, k in known.items()))
+    ranges = Window.partitionBy("id").orderBy("_range")
+    earlier = ranges.rowsBetween(Window.unboundedPreceding, -1)
+    handed = ends.select(
+        "id",
+        "_range",
+        F.lead("_first").over(ranges).alias("_next_handed"),
+        *(F.last(s, ignorenulls=True).over(earlier).alias(f"_{s}_handed") for s in signs),
+    )
     return own.join(handed, ["id", "_range"]).select(
-        *moments.columns, *(F.coalesce(f"_{s}_own", f"_{s}_handed").alias(f"{s}_known") for s in signs)
+        *moments.columns,
+        F.coalesce("_next_own", "_next_handed").alias("next_time"),
+        *(F.coalesce(f"_{s}_own", f"_{s}_handed").alias(f"{s}_known") for s in signs),
     )
 
 

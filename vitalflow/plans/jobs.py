@@ -15,6 +15,7 @@ import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
@@ -330,6 +331,51 @@ def backfill_temperature(
     return backfill_days(spark, TEMPERATURE, readings, table_path, from_date, to_date, tz, work_dir)
 
 
+def backfill_vitals(
+    spark: SparkSession,
+    readings: dict[str, DataFrame],
+    table_paths: dict[str, str],
+    from_date: dt.date | str,
+    to_date: dt.date | str,
+    tz: str,
+    work_dir: str,
+) -> DataFrame:
+    """Closed-day backfill of several feeds' tables, all resolved before the first write.
+
+    Returns every row of the tables afterwards in one shape, with what
+    happened to it: inserted, updated or untouched.
+    """
+    resolve(readings)
+    missing = set(readings) - set(table_paths)
+    if missing:
+        raise ValueError(f"no summary table given for {sorted(missing)}")
+    days = run_concurrently(
+        [
+            lambda n=name, df=df: backfill_days(spark, FEEDS[n], df, table_paths[n], from_date, to_date, tz, f"{work_dir}/{n}")
+            for name, df in readings.items()
+        ]
+    )[0]
+    actions = F.create_map(*map(F.lit, (M.INSERT, "inserted", M.UPDATE, "updated", M.KEEP, "untouched")))
+
+    def after(spec: FeedSpec) -> DataFrame:
+        table = store.read_summary_table(spark, table_paths[spec.name], spec.summary_schema)
+        rest = table.where(~F.col(store.PARTITION).isin(days)).withColumn("action", F.lit("untouched"))
+        # What was written to the days of the range, with each row's change.
+        merged = spark.read.parquet(f"{work_dir}/{spec.name}/merged").withColumn("action", actions[F.col("_change")])
+        stats = {s.func if s.measure == spec.main_measure else "low": F.col(s.output) for s in spec.stats}
+        names = {"avg": "avg_value", "max": "max_value", "min": "min_value", "low": "low_avg"}
+        return rest.unionByName(merged.drop("_change")).select(
+            F.lit(spec.name).alias("feed"),
+            "id",
+            "day",
+            "daytime",
+            *(stats.get(k, F.lit(None)).cast("double").alias(name) for k, name in names.items()),
+            "action",
+        )
+
+    return reduce(DataFrame.unionByName, [after(FEEDS[name]) for name in readings])
+
+
 def replay_temperature_days(
     spark: SparkSession,
     readings: DataFrame,
@@ -457,6 +503,22 @@ FROM (SELECT lower(id) AS id, CAST(floor(upTime / 86400000) AS BIGINT) AS dn, va
 GROUP BY id, dn
 """
     out["backfill"] = M.upsert_sql(TEMPERATURE, backfill_fresh)
+    parts = []
+    for spec in FEEDS.values():
+        high, low, extremes = spec.main_measure, spec.low_measure or "NULL::DOUBLE", spec.low_measure is None
+        most, least = (f"{f}({high})" if extremes else "NULL::DOUBLE" for f in ("max", "min"))
+        stored = spec.stat_columns + ["NULL::DOUBLE"] if extremes else [spec.stat_columns[0], "NULL::DOUBLE", "NULL::DOUBLE", spec.stat_columns[1]]
+        values = ["avg_value", "max_value", "min_value", "low_avg"]
+        parts.append(f"""
+SELECT '{spec.name}' AS feed, coalesce(s.id, f.id) AS id, coalesce(s.day, f.day) AS day, coalesce(s.daytime, f.daytime) AS daytime,
+  {", ".join(f"CASE WHEN f.id IS NOT NULL THEN f.{v} ELSE s.{v} END AS {v}" for v in values)},
+  CASE WHEN s.id IS NULL THEN 'inserted' WHEN f.id IS NULL THEN 'untouched' ELSE 'updated' END AS action
+FROM (SELECT id, day, daytime, {", ".join(f"{c} AS {v}" for c, v in zip(stored, values))} FROM {spec.table}) s
+FULL JOIN (SELECT lower(id) AS id, to_timestamp({spec.time_col} // 86400000 * 86400) AS day, strftime(make_timestamp({spec.time_col} // 86400000 * 86400000000), '%d%m%Y') AS daytime,
+    avg({high}) AS avg_value, {most} AS max_value, {least} AS min_value, avg({low}) AS low_avg
+  FROM {spec.feed_table} WHERE {_valid_sql(spec)} AND {spec.time_col} >= {lo} AND {spec.time_col} < {hi} GROUP BY 1, 2, 3) f
+ON s.id = f.id AND s.day = f.day""")
+    out["backfill_vitals"] = " UNION ALL ".join(parts)
     days = [D.REPLAY_FROM + dt.timedelta(days=i) for i in range((D.REPLAY_TO - D.REPLAY_FROM).days + 1)]
     replay_fresh = " UNION ALL ".join(
         f"({_daily_sql(TEMPERATURE, f'upTime > {periods.midnight_ms(d)}', periods.midnight_ms(d), periods.day_label(d))})"
@@ -486,5 +548,6 @@ SELECT '{spec.name}' AS feed,
 _SQL = _job_sql()
 MONTHLY_TEMPERATURE_JOB_SQL = _SQL["monthly"]
 BACKFILL_DAILY_TEMPERATURE_SQL = _SQL["backfill"]
+BACKFILL_DAILY_VITALS_SQL = _SQL["backfill_vitals"]
 UPSERT_REPLAY_DAYS_SQL = _SQL["replay"]
 DAILY_VITALS_JOB_SQL = _SQL["vitals"]

@@ -24,11 +24,14 @@ from vitalflow.feeds import BLOOD_PRESSURE, FEEDS, HEART_RATE, SPO2, TEMPERATURE
 from vitalflow.functions import periods
 from vitalflow.operators import (
     anomaly,
+    change_points,
     means,
     merge,
+    overlaps,
     profiling,
     readings,
     reconcile,
+    rollup,
     sessions,
     summaries,
     timeline,
@@ -39,6 +42,7 @@ from vitalflow.operators import lines as line_ops
 from vitalflow.plans import jobs, store
 from vitalflow.sources import json_lines, tables, text
 from vitalflow.streaming import alerts as stream_alerts
+from vitalflow.streaming import daily as stream_daily
 from vitalflow.streaming import jobs as stream_jobs
 from vitalflow.streaming import sources as stream_sources
 
@@ -156,6 +160,22 @@ def monitoring_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sessions.monitoring_sessions(_feeds(spark, tables_dir))
 
 
+def fever_with_low_oxygen(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stretches of time in which an id had fever and low blood oxygen at once."""
+    return overlaps.fever_with_low_oxygen(_feed(spark, tables_dir, TEMPERATURE), _feed(spark, tables_dir, SPO2))
+
+
+def vital_change_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where an id's vital sign shifted lastingly to another level."""
+    return change_points.change_points(_feeds(spark, tables_dir))
+
+
+def vitals_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings, means and distinct ids by day, month and overall, from daily states stored once."""
+    states = rollup.daily_states(_feeds(spark, tables_dir), D.TZ)
+    return rollup.rollup(store.stage(states, f"{store.new_work_dir(spark, 'vitals_rollup')}/daily"))
+
+
 def daily_vitals_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each stored daily mean beside the id's own mean over the seven days before."""
     return trends.daily_vitals_trend({name: _stored(spark, tables_dir, spec) for name, spec in FEEDS.items()}, tz=D.TZ)
@@ -509,6 +529,14 @@ def backfill_daily_temperature(spark: SparkSession, tables_dir: str) -> DataFram
     return _table(spark, path, TEMPERATURE)
 
 
+def backfill_daily_vitals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The four summary tables after recomputing closed days of a past range, with what happened to each row."""
+    work = store.new_work_dir(spark, "backfill_daily_vitals")
+    feeds = _feeds(spark, tables_dir)
+    paths = dict(zip(FEEDS, jobs.run_concurrently([lambda s=s: _seed_table(spark, tables_dir, s, work) for s in FEEDS.values()])))
+    return jobs.backfill_vitals(spark, feeds, paths, D.BACKFILL_FROM, D.BACKFILL_TO, D.TZ, f"{work}/run")
+
+
 def upsert_replay_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """temp_avg_day after replaying the daily temperature job over a range of run dates."""
     work = store.new_work_dir(spark, "upsert_replay_days")
@@ -563,6 +591,15 @@ def streaming_temperature_daily(spark: SparkSession, tables_dir: str) -> DataFra
     return stream_jobs.temperature_daily_result(spark, f"{work}/out")
 
 
+def streaming_daily_vitals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily statistics of all four feeds from the raw stream, with allowed lateness."""
+    work = store.new_work_dir(spark, "streaming_daily_vitals")
+    stream_daily.start_daily_vitals(
+        _lines_stream(spark, tables_dir), f"{work}/out", f"{work}/checkpoint", D.TZ, D.LATENESS
+    ).awaitTermination()
+    return stream_daily.daily_vitals_result(spark, f"{work}/out")
+
+
 def streaming_temperature_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """temp_avg_day kept current from the raw temperature stream; the final table."""
     work = store.new_work_dir(spark, "streaming_temperature_upsert")

@@ -20,6 +20,8 @@ twice.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -185,41 +187,45 @@ def _arrival_marks(spark: SparkSession, out_path: str, batch_id: int, batch: Dat
     return previous, current
 
 
-def start_temperature_daily(
-    lines: DataFrame,
+def start_daily(
+    rows: DataFrame,
+    fold: Callable[[DataFrame], DataFrame],
+    merge: Callable[[DataFrame], DataFrame],
+    states_schema: str,
     out_path: str,
     checkpoint: str,
-    tz: str = "UTC",
-    lateness: str = "2 hours",
-    landing_delay: str = "1 hour",
-    available_now: bool = True,
+    tz: str,
+    lateness: str,
+    landing_delay: str,
+    available_now: bool,
 ) -> StreamingQuery:
-    """Per-id daily temperature statistics, closing each day after ``lateness``.
+    """Daily statistics of dated ``rows``, closing each day after ``lateness``.
 
     A reading belongs to the local date of its time and counts only if it
     arrived before that date's end plus ``lateness``; later ones go to
     ``<out>/late``.  Each micro-batch adds mergeable partial states of its
-    counted readings to ``<out>/states`` (built-in aggregates, partitioned by
-    day then batch).  The arrival watermark is the latest ``received_at``
-    seen; it follows arrival, not reading time, so far-future readings cannot
-    close other days early.  When it passes a day's end plus ``lateness``,
-    the day's final row is emitted once to ``<out>/closed``, reading only
-    that day's states.  Files may land out of order by up to
-    ``landing_delay``: the watermark stays that far behind.  An on-time reading
-    that lands later still also goes to ``<out>/after_close``, and counts in the
-    final result.  Readings without a calendar date go to ``<out>/undated``.
+    counted readings to ``<out>/states`` (``fold``: built-in aggregates,
+    partitioned by day then batch).  The arrival watermark is the latest
+    ``received_at`` seen; it follows arrival, not reading time, so far-future
+    readings cannot close other days early.  When it passes a day's end plus
+    ``lateness``, the day's final row is emitted once to ``<out>/closed``
+    (``merge`` of its states), reading only that day's states.  Files may land
+    out of order by up to ``landing_delay``: the watermark stays that far
+    behind.  An on-time reading that lands later still also goes to
+    ``<out>/after_close``, and counts in the final result.  Readings without a
+    calendar date go to ``<out>/undated``.
     """
     late_ms, delay_ms = _lateness_ms(lateness), _lateness_ms(landing_delay)
-    rows = _temperature_rows(lines, tz).withColumn("close_ms", F.col("day_end_ms") + F.lit(late_ms))
-    spark = lines.sparkSession
+    rows = rows.withColumn("close_ms", F.col("day_end_ms") + F.lit(late_ms))
+    spark = rows.sparkSession
 
     def write(batch: DataFrame, batch_id: int) -> None:
         staged = store.stage(batch, f"{out_path}/_batch")
         write_batch(staged.where(F.col("date").isNull()), f"{out_path}/undated", batch_id)
         on_time = F.col("received_ms") < F.col("close_ms")
-        late = staged.where(~on_time).select("line_id", "id", "reading_time", "value", "received_ms")
+        late = staged.where(~on_time).drop("date", store.PARTITION, "day_end_ms", "close_ms")
         write_batch(late, f"{out_path}/late", batch_id)
-        write_batch(_states(staged.where(on_time)), f"{out_path}/states", batch_id, (store.PARTITION,))
+        write_batch(fold(staged.where(on_time)), f"{out_path}/states", batch_id, (store.PARTITION,))
         previous, current = _arrival_marks(spark, out_path, batch_id, staged)
         previous, current = (None if v is None else v - delay_ms for v in (previous, current))
         if previous is not None:
@@ -230,16 +236,32 @@ def start_temperature_daily(
         low = -(2**62) if previous is None else previous
         # A day closing in this batch has previous < day end + lateness <= current; its
         # midnight lies at most one local day (25 hours) before its end.
-        candidates = spark.read.schema(STATES_SCHEMA).parquet(f"{out_path}/states").where(
+        candidates = spark.read.schema(states_schema).parquet(f"{out_path}/states").where(
             (F.col(store.PARTITION) > F.lit(low - late_ms - 2 * 86_400_000)) & (F.col(store.PARTITION) <= F.lit(current))
         )
         close = periods.next_local_midnight_ms("date", tz) + F.lit(late_ms)
         closing = candidates.where((close > F.lit(low)) & (close <= F.lit(current)))
-        write_batch(merged_states(closing).drop(store.PARTITION), f"{out_path}/closed", batch_id)
+        write_batch(merge(closing).drop(store.PARTITION), f"{out_path}/closed", batch_id)
 
     return start_batches(rows, write, checkpoint, available_now)
 
 
+def start_temperature_daily(
+    lines: DataFrame,
+    out_path: str,
+    checkpoint: str,
+    tz: str = "UTC",
+    lateness: str = "2 hours",
+    landing_delay: str = "1 hour",
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Per-id daily temperature statistics, closing each day after ``lateness`` (see :func:`start_daily`)."""
+    rows = _temperature_rows(lines, tz)
+    return start_daily(
+        rows, _states, merged_states, STATES_SCHEMA, out_path, checkpoint, tz, lateness, landing_delay, available_now
+    )
+
+
 def temperature_daily_result(spark: SparkSession, out_path: str) -> DataFrame:
     """Every day so far, open or closed, merged from its partial states."""
     return merged_states(spark.read.schema(STATES_SCHEMA).parquet(f"{out_path}/states")).drop(store.PARTITION)
