@@ -13,7 +13,9 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterable, Iterator
+from bisect import bisect_left
+from collections.abc import Callable, Iterable, Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -91,20 +93,34 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
     last = 0
     for m in DOMAIN.finditer(text):
         start = last + len(text[last : m.start()].rstrip(LOCAL_PART))
+        last = m.start() + 1  # no later local part reaches back over this @
         if start < m.start():
             yield start, m.end()
             last = m.end()
 
 
+def _overlap_test(spans: list[Span]) -> Callable[[int, int], bool]:
+    """Whether a stretch of text overlaps one of ``spans``."""
+    by_start = sorted((s.start, s.end) for s in spans)
+    starts, furthest = [s for s, _ in by_start], [*accumulate((e for _, e in by_start), max)]
+
+    def overlaps(start: int, end: int) -> bool:
+        before = bisect_left(starts, end)
+        return before > 0 and furthest[before - 1] > start
+
+    return overlaps
+
+
 def find_spans(text: str) -> list[Span]:
     """All spans by start, then kind."""
     found: list[Span] = []
 
-    def add(kind: str, start: int, end: int, checksum: bool) -> None:
+    def add(kind: str, start: int, end: int, checksum: bool, taken: Callable[[int, int], bool] | None = None) -> None:
+        """``taken`` tells where spans of stronger kinds are; those of one kind never overlap."""
         score = PATTERN_SCORE + CHECKSUM_SCORE * checksum
         if kind in CONTEXT and CONTEXT[kind].search(text, max(0, start - CONTEXT_CHARS), start):
             score += CONTEXT_SCORE
-        if kind in CERTAIN or score >= LEAST_SCORE and not any(s.start < end and start < s.end for s in found):
+        if taken is None or score >= LEAST_SCORE and not taken(start, end):
             found.append(Span(start, end, kind, round(score, 2)))
 
     if "@" in text:
@@ -125,16 +141,17 @@ def find_spans(text: str) -> list[Span]:
             if 10 <= sum(map(m[0].count, "0123456789")) <= 15:
                 add("phone", m.start(), m.end(), False)
     if runs:
-        at = 0
+        at, taken = 0, _overlap_test(found)
         while m := IBAN.search(text, at):
             end = iban_end(text, *m.span())
             if end:
-                add("iban", m.start(), end, True)
+                add("iban", m.start(), end, True, taken)
             # Another one may start right after it, or after the first group of a false match.
             at = end or m.start() + 4
         for kind, pattern in (("national_id", NATIONAL_ID), ("local_phone", LOCAL_PHONE)):
+            taken = _overlap_test(found)
             for m in pattern.finditer(text):
-                add(kind, m.start(), m.end(), False)
+                add(kind, m.start(), m.end(), False, taken)
     return sorted(found, key=lambda s: (s.start, KINDS.index(s.kind)))
 
 

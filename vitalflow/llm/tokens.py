@@ -14,8 +14,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Words remembered in one Python worker (about 200 bytes each).
-KNOWN_WORDS = 1_000_000
+#: Memory for the words that one Python worker remembers, and what a word takes besides its letters and ids.
+KNOWN_BYTES, WORD_BYTES = 64 << 20, 200
 
 
 def default_tokenizer() -> str:
@@ -32,6 +32,7 @@ class TextEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
+        self.known_bytes = 0
         self.end = np.array([end_id], "<u4").tobytes()
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
@@ -66,9 +67,11 @@ class TextEncoder:
         found = list(map(self.known.get, keys))
         if None in found:
             new = {k for k, f in zip(keys, found) if f is None}
-            if len(self.known) + len(new) > KNOWN_WORDS:
+            self.known_bytes += sum(map(len, new)) + WORD_BYTES * len(new)
+            if self.known_bytes > KNOWN_BYTES:  # begin anew with the words at hand
                 self.known.clear()
                 new = set(keys)
+                self.known_bytes = sum(map(len, new)) + WORD_BYTES * len(new)
             letters = [k for k in new if k.isalpha()]
             others = [k for k in new if not k.isalpha()]
             self.known.update(zip(letters, self._words(letters)))
