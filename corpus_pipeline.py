@@ -18,15 +18,21 @@ from vitalflow.llm.tokens import default_tokenizer
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality rules keep."""
     trusted = quality.trusted_ids(read_table(spark, tables_dir, "labels"))
-    return quality.judge(docs, trusted).where("kept").select(*docs.columns)
+    # Whole documents go along under one name, so the operator's own columns replace none of theirs.
+    rows = docs.select("doc_id", "text", F.struct("*").alias("document"))
+    return quality.judge(rows, trusted).where("kept").select("document.*")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the least id of each group of near duplicates, once; those without an id all stay."""
-    found = simhash.near_duplicates(docs)
-    keep = found.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    named = docs.join(keep, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return named.select(*docs.columns).union(docs.where(F.col("doc_id").isNull()))
+    """One document of each group of near duplicates.
+
+    Rows get numbers of their own for this, so different texts that share an
+    id, or have none, are told apart.
+    """
+    rows = saved(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document")), "numbered-documents")
+    found = simhash.near_duplicates(rows.select(F.col("row").alias("doc_id"), "document.text"))
+    first = found.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("row"))
+    return rows.join(first, "row", "left_semi").select("document.*")
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
