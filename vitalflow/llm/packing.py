@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 from vitalflow.llm.common import saved, slices
 from vitalflow.llm.tokens import encoder
 
-#: Text tokenised at once.  A longer document passes alone.
-CUT_BYTES = 4 << 20
+#: Text tokenised at once (a longer document passes alone), and memory for the words that a worker remembers.
+CUT_BYTES, WORDS_BYTES = 4 << 20, 128 << 20
 #: Pieces in a shard, islands for each shard, and rounds with a migration before each but the first.
 SHARD_PIECES, ISLANDS, ROUNDS = 16_384, 2, 2
 #: Packings on an island, and crossovers in a round.
@@ -42,7 +42,7 @@ def cut_documents(docs: DataFrame, tokenizer: str, length: int, end_id: int = 1)
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, size=CUT_BYTES):
-            ids, starts = encoder(tokenizer, end_id).encode(batch.column("text"))
+            ids, starts = encoder(tokenizer, end_id, WORDS_BYTES).encode(batch.column("text"))
             sizes = np.diff(starts)
             count = -(-sizes // length)
             doc = np.repeat(np.arange(len(sizes)), count)

@@ -14,8 +14,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Memory for the words that one Python worker remembers, and what a word takes besides its letters and ids.
-KNOWN_BYTES, WORD_BYTES = 64 << 20, 200
+#: Memory for the words that one Python worker remembers, and what a word takes besides its letters.
+KNOWN_BYTES, WORD_BYTES = 256 << 20, 200
 
 
 def default_tokenizer() -> str:
@@ -26,13 +26,14 @@ def default_tokenizer() -> str:
 class TextEncoder:
     """Encodes Arrow string arrays with a white-space-dropping, lower-casing tokenizer."""
 
-    def __init__(self, path: str, end_id: int):
+    def __init__(self, path: str, end_id: int, known_bytes: int = KNOWN_BYTES):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs one task per core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
-        self.known_bytes = 0
+        self.older: dict[str, bytes] = {}
+        self.known_bytes, self.most_bytes = 0, known_bytes
         self.end = np.array([end_id], "<u4").tobytes()
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
@@ -64,19 +65,21 @@ class TextEncoder:
             else:  # capital sigma and dotted I have more than one lower case
                 keys.append(piece)
                 tails.append(b"")
-        found = list(map(self.known.get, keys))
-        if None in found:
-            new = {k for k, f in zip(keys, found) if f is None}
-            self.known_bytes += sum(map(len, new)) + WORD_BYTES * len(new)
-            if self.known_bytes > KNOWN_BYTES:  # begin anew with the words at hand
-                self.known.clear()
-                new = set(keys)
-                self.known_bytes = sum(map(len, new)) + WORD_BYTES * len(new)
+        missing = {k for k, f in zip(keys, map(self.known.get, keys)) if f is None}
+        if missing:
+            self.known_bytes += sum(map(len, missing)) + WORD_BYTES * len(missing)
+            if self.known_bytes > self.most_bytes // 2:  # words that are not met again until the next time are forgotten
+                self.older, self.known = self.known, {}
+                missing = set(keys)
+                self.known_bytes = sum(map(len, missing)) + WORD_BYTES * len(missing)
+            met = {k: f for k in missing if (f := self.older.get(k)) is not None}
+            self.known |= met
+            new = missing - met.keys()
             letters = [k for k in new if k.isalpha()]
             others = [k for k in new if not k.isalpha()]
             self.known.update(zip(letters, self._words(letters)))
             self.known.update(zip(others, self._each(others)))
-            found = map(self.known.get, keys)
+        found = map(self.known.get, keys)
         return [ids + tail for ids, tail in zip(found, tails)]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -97,6 +100,6 @@ class TextEncoder:
 
 
 @functools.lru_cache(maxsize=4)
-def encoder(path: str, end_id: int) -> TextEncoder:
+def encoder(path: str, end_id: int, known_bytes: int = KNOWN_BYTES) -> TextEncoder:
     """One encoder for each Python worker, kept between tasks."""
-    return TextEncoder(path, end_id)
+    return TextEncoder(path, end_id, known_bytes)
