@@ -39,7 +39,7 @@ from vitalflow.operators import (
     words,
 )
 from vitalflow.operators import lines as line_ops
-from vitalflow.plans import jobs, store
+from vitalflow.plans import jobs, store, versions
 from vitalflow.sources import json_lines, tables, text
 from vitalflow.streaming import alerts as stream_alerts
 from vitalflow.streaming import daily as stream_daily
@@ -537,6 +537,14 @@ def backfill_daily_vitals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.backfill_vitals(spark, feeds, paths, D.BACKFILL_FROM, D.BACKFILL_TO, D.TZ, f"{work}/run")
 
 
+def summary_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every value the four summary tables had, as lines arrived day by day, with the time it was valid."""
+    path = store.new_work_dir(spark, "summary_versions")
+    versions.start_versions({name: _stored(spark, tables_dir, spec) for name, spec in FEEDS.items()}, path)
+    versions.add_versions(tables.read_table(spark, tables_dir, "feed_lines"), path, D.TZ)
+    return versions.read_versions(spark, path)
+
+
 def upsert_replay_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """temp_avg_day after replaying the daily temperature job over a range of run dates."""
     work = store.new_work_dir(spark, "upsert_replay_days")
