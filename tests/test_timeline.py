@@ -183,6 +183,36 @@ def test_a_lasting_shift_is_found_and_a_glitch_is_not(spark, width):
     assert abs(found.mean_after - found.mean_before - 1.2) < 0.2
 
 
+@pytest.mark.parametrize("share", [1.0, 0.001])
+def test_change_points_of_small_and_large_ids(spark, monkeypatch, share):
+    """Ids that fit in one task, then ids spread over ranges, against all pairs of values."""
+    monkeypatch.setattr(change_points, "LARGE_SHARE", share)
+    feeds, rank = made_up_feeds(21, n=90), lambda v: (math.isnan(v), 0 if math.isnan(v) else v)
+    values = {}
+    for name, rows in feeds.items():
+        for i, t, *measures in rows:
+            for sign, (feed, measure) in timeline.VITAL_SIGNS.items():
+                if feed == name and i in (A, B, B.lower()) and t is not None:
+                    v = measures[FEEDS[name].measures.index(measure)]
+                    if v is not None:
+                        values.setdefault((i.lower(), sign), []).append((t, rank(v)))
+    want = {}
+    for key, own in values.items():
+        for t in sorted({t for t, _ in own})[1:]:
+            before, after = ([v for s, v in own if (s >= t) == later] for later in (False, True))
+            u = sum((b > a) - (b < a) for a in before for b in after)
+            if key not in want or abs(u) > abs(want[key][1]):
+                want[key] = (t, u, len(before), len(after))
+    got = change_points.change_points(frames(spark, feeds), alpha=1.0).collect()
+    assert want and {(r.id, r.vital_sign): (r.change_time, r.u, r.n_before, r.n_after) for r in got} == want
+
+
+def test_change_points_move_the_values_of_small_ids_once(spark):
+    values = spark.createDataFrame([(A, "spo2", 1, 97.0)], "id string, vital_sign string, time long, value double")
+    plan = change_points._clearest(change_points._moments(values), None)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
 def test_rollup_levels_match_plain_groups(spark, sf01):
     from collections import defaultdict
 
