@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from itertools import combinations
 
 import pytest
@@ -32,3 +33,10 @@ def test_every_similar_pair_is_found(spark, seed, least):
             want[a, b] = (len(x & y), len(x & y) / len(x | y))
     got = {(r.id_a, r.id_b): (r.shared, r.similarity) for r in similar_ids(readings, least).collect()}
     assert want and got == want
+
+
+def test_repeats_and_senders_need_one_shuffle(spark):
+    """Rows go to their reading's task at once, not to a task for each id and reading first."""
+    readings = spark.createDataFrame([("spo2", "a", 1, 97.0, None)], "feed string, id string, reading_time long, measure double, low_value double")
+    plan = similar_ids(readings)._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_COL" in plan and not re.search(r"hashpartitioning\(id#\d+, [^,]*reading", plan)

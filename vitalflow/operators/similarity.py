@@ -25,22 +25,24 @@ def similar_ids(readings: DataFrame, least_similarity: float = 0.8, least_readin
     part.
     """
     s = F.lit(least_similarity)
-    # One column for a reading makes its nulls equal in joins; adding zero makes -0.0 equal to 0.0.
-    values = [(F.col(c) + F.lit(0.0)).alias(c) if c in ("measure", "low_value") else F.col(c) for c in READING]
-    sets = readings.select("id", F.struct(*values).alias("reading")).distinct()
-    senders = sets.groupBy("reading").agg(F.count("*").alias("senders")).where("senders > 1")
-    sizes = sets.groupBy("id").agg(F.count("*").alias("size")).where(F.col("size") >= least_readings)
-    common = sets.join(senders, "reading").join(sizes, "id")
-    # For each id, how many of its readings have as few senders or fewer; those with one sender come first.
-    counts = common.groupBy("id", "size", "senders").agg(F.count("*").alias("n"))
+    # As one text, a reading's nulls are equal in joins, and so are its NaNs; adding zero makes -0.0 equal to 0.0.
+    values = [F.col(c) + F.lit(0.0) if c in ("measure", "low_value") else F.col(c) for c in READING]
+    reading = F.concat_ws(" ", *(F.coalesce(v.cast("string"), F.lit("")) for v in values))
+    # Repeats and senders are found in the same task.
+    sets = readings.select("id", reading.alias("reading")).repartition("reading").distinct()
+    sets = sets.withColumn("senders", F.count("*").over(Window.partitionBy("reading")))
+    # For each id, how many of its readings have fewer senders.
     whole = Window.partitionBy("id")
     before = whole.orderBy("senders").rowsBetween(Window.unboundedPreceding, -1)
-    alone = F.col("size") - F.sum("n").over(whole)
-    counts = counts.withColumn("rarer", alone + F.coalesce(F.sum("n").over(before), F.lit(0)))
+    counts = sets.groupBy("id", "senders").agg(F.count("*").alias("n")).select(
+        "id", "senders", F.sum("n").over(whole).alias("size"), F.coalesce(F.sum("n").over(before), F.lit(0)).alias("rarer")
+    )
     # The small allowance keeps rounding from shortening the part that must be looked at.
     looked_at = F.col("size") - F.ceil(s * F.col("size") - 1e-9) + 1
-    rare = counts.where(F.col("rarer") < looked_at).select("id", "senders")
-    keys = common.join(rare, ["id", "senders"]).select("reading", "id", "size")
+    rare = counts.where((F.col("size") >= least_readings) & (F.col("rarer") < looked_at))
+    rare = rare.groupBy("id", "size").agg(F.max("senders").alias("most_senders")).where("most_senders > 1")
+    common = sets.where("senders > 1")
+    keys = common.join(rare, "id").where("senders <= most_senders").select("reading", "id", "size")
     other = keys.toDF("reading", "id_b", "size_b")
     near = (F.col("size") >= s * F.col("size_b") - 1e-9) & (F.col("size_b") >= s * F.col("size") - 1e-9)
     pairs = keys.join(other, "reading").where((F.col("id") < F.col("id_b")) & near)
