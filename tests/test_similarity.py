@@ -40,3 +40,24 @@ def test_repeats_and_senders_need_one_shuffle(spark):
     readings = spark.createDataFrame([("spo2", "a", 1, 97.0, None)], "feed string, id string, reading_time long, measure double, low_value double")
     plan = similar_ids(readings)._jdf.queryExecution().executedPlan().toString()
     assert "REPARTITION_BY_COL" in plan and not re.search(r"hashpartitioning\(id#\d+, [^,]*reading", plan)
+
+
+def test_senders_are_counted_twice_at_most(spark):
+    """Once to find how rare an id's readings must be, and once for all joins of the shared readings."""
+    readings = spark.createDataFrame([("spo2", "a", 1, 97.0, None)], "feed string, id string, reading_time long, measure double, low_value double")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # else the plan shows reused shuffles only after a run
+    try:
+        plan = similar_ids(readings)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert len(re.findall(r"Window \[count\(1\) windowspecdefinition\(reading#", plan)) == 2
+
+
+def test_odd_rows_of_similar_ids(spark):
+    """Rows without an id pair nobody; repeats and missing values are equal; no rows give no pairs."""
+    schema = "feed string, id string, reading_time long, measure double, low_value double"
+    own = [("blood_pressure", t, None, 80.0) for t in range(3)] + [(None, t, math.nan, None) for t in range(3)]
+    rows = [(f, i, t, v, low) for i in ("a", "b", None) for f, t, v, low in own * 2]
+    assert [tuple(r) for r in similar_ids(spark.createDataFrame(rows, schema)).collect()] == [("a", "b", 6, 1.0)]
+    assert similar_ids(spark.createDataFrame([], schema)).collect() == []

twin_devices: count the senders of each reading twice instead of four times

Symptom: Finding ids with nearly the same readings sorted and counted all readings four times in one run.
Evidence: The plan had four windows over all readings, one for the rarity counts and one for each of the three joins, as each use kept other columns.
Fix: The joins now keep the same columns and start from one shuffle of the readings that several ids send.
Effect: at 1 GB of input CPU 2398 -> 1361 s, shuffle 7.15 -> 6.58 GB, spill 0.00 -> 0.00 GB, read 3.10 -> 3.10 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 621 -> 621 MB; at 6 GB of input CPU 11821 -> 7179 s, shuffle 49.80 -> 45.74 GB, spill 0.00 -> 0.00 GB, read 19.01 -> 19.01 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 2086 -> 1480 s, shuffle 6.39 -> 5.90 GB, spill 0.00 -> 0.00 GB, read 2.77 -> 2.77 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 755 -> 755 MB.

@@ -41,14 +41,15 @@ def similar_ids(readings: DataFrame, least_similarity: float = 0.8, least_readin
     looked_at = F.col("size") - F.ceil(s * F.col("size") - 1e-9) + 1
     rare = counts.where((F.col("size") >= least_readings) & (F.col("rarer") < looked_at))
     rare = rare.groupBy("id", "size").agg(F.max("senders").alias("most_senders")).where("most_senders > 1")
-    common = sets.where("senders > 1")
+    # All three uses below keep every column, so they share this shuffle and senders are not counted again.
+    common = sets.where("senders > 1").repartition("reading", "id", "senders")
     keys = common.join(rare, "id").where("senders <= most_senders").select("reading", "id", "size")
     other = keys.toDF("reading", "id_b", "size_b")
     near = (F.col("size") >= s * F.col("size_b") - 1e-9) & (F.col("size_b") >= s * F.col("size") - 1e-9)
     pairs = keys.join(other, "reading").where((F.col("id") < F.col("id_b")) & near)
-    pairs = pairs.groupBy(F.col("id").alias("id_a"), "id_b").agg(F.max("size").alias("size_a"), F.max("size_b").alias("size_b"))
-    first, second = common.select(F.col("id").alias("id_a"), "reading"), common.select(F.col("id").alias("id_b"), "reading")
-    both = pairs.join(first, "id_a").join(second, ["id_b", "reading"])
+    pairs = pairs.groupBy("id", "id_b").agg(F.max("size").alias("size_a"), F.max("size_b").alias("size_b"))
+    first = pairs.join(common, "id").withColumnRenamed("id", "id_a")
+    both = first.join(common.withColumnRenamed("id", "id_b"), ["reading", "id_b", "senders"])
     found = both.groupBy("id_a", "id_b", "size_a", "size_b").agg(F.count("*").alias("shared"))
     similarity = F.col("shared") / (F.col("size_a") + F.col("size_b") - F.col("shared"))
     return found.select("id_a", "id_b", "shared", similarity.alias("similarity")).where(F.col("similarity") >= s)
