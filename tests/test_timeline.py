@@ -213,6 +213,20 @@ def test_change_points_move_the_values_of_small_ids_once(spark):
     assert plan.count("Exchange hashpartitioning") == 1
 
 
+def test_change_points_read_each_feed_once_for_small_and_once_for_large_ids(spark, sf001):
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # else the plan shows reused shuffles only after a run
+    try:
+        plan = Q.vital_change_points(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert plan.count("FileScan") == 2 * len(FEEDS)
+
+
+def test_no_readings_have_no_change_points(spark):
+    assert change_points.change_points(frames(spark, {name: [] for name in FEEDS})).collect() == []
+
+
 def test_rollup_levels_match_plain_groups(spark, sf01):
     from collections import defaultdict
 

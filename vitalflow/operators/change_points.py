vital_change_points: read the feeds once for the ids with many values

Symptom: Finding lasting shifts read and checked every feed four times in one run.
Evidence: Ids with many values were read twice, for their values and for the ranks of these. The two scans differed only in checks for nulls, so Spark could not share them.
Fix: Range numbers can no longer be null, and missing values are dropped once for both uses, so one scan and one shuffle serve both.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1042 -> 849 s, shuffle 1.50 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 3.12 -> 2.34 GB, longest task 24 -> 17 s, peak JVM execution memory of a task 1879 -> 1879 MB; at 6 GB of input CPU 4068 -> 3165 s, shuffle 8.83 -> 8.51 GB, spill 0.00 -> 0.00 GB, read 18.74 -> 14.06 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 1074 -> 1074 MB; with hot keys, at 1 GB of input CPU 1085 -> 1057 s, shuffle 1.89 -> 1.72 GB, spill 0.00 -> 0.00 GB, read 2.79 -> 2.10 GB, longest task 21 -> 23 s, peak JVM execution memory of a task 1879 -> 1879 MB.

@@ -43,7 +43,8 @@ def running_sums(rows: DataFrame, order: str, cut: Column | None, sums: list[str
     names = [f"{s}_before" for s in sums] + [f"{s}_after" for s in sums if after]
     if cut is None:
         return rows.select("*", *(c.alias(n) for n, c in zip(names, _sums(Window.partitionBy(*KEY), order, sums, after))))
-    rows = rows.withColumn("_range", cut).where(" AND ".join(f"{c} IS NOT NULL" for c in [*KEY, "_range"]))
+    # A range that cannot be null needs no filter, which would reach the scan and keep it from being shared.
+    rows = rows.withColumn("_range", F.coalesce(cut, F.lit(0))).where(" AND ".join(f"{c} IS NOT NULL" for c in KEY))
     rows = rows.repartition(*KEY, "_range")
     own = _sums(Window.partitionBy(*KEY, "_range"), order, sums, after)
     inside = rows.select("*", *(c.alias(f"_own_{n}") for n, c in zip(names, own)))
@@ -95,9 +96,9 @@ def change_points(feeds: dict[str, DataFrame], alpha: float = 0.05, width: int =
     every number.
     """
     signs = F.array(*(F.struct(F.lit(s).alias("vital_sign"), F.col(s).alias("value")) for s in VITAL_SIGNS))
-    values = sign_readings(feeds).select("id", "time", F.inline(signs)).where("value IS NOT NULL")
-    # Adding zero makes -0.0 and 0.0 one value.
-    values = values.withColumn("value", F.col("value") + F.lit(0.0))
+    values = sign_readings(feeds).select("id", "time", F.inline(signs))
+    # Adding zero makes -0.0 and 0.0 one value.  Nulls are dropped after it, so that both uses of large ids' values share a scan.
+    values = values.withColumn("value", F.col("value") + F.lit(0.0)).where("value IS NOT NULL")
     large = F.col("id").isin(values.freqItems(["id"], LARGE_SHARE).first()[0] or [])
     best = _clearest(_moments(values.where(~large)), None).unionByName(
         _clearest(_moments_of_large(values.where(large)), range_of(F.col("time"), width))
