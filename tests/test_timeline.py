@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 
 import pytest
 
@@ -134,6 +135,12 @@ def test_a_busy_id_is_spread_over_ranges_of_time(spark, sf001):
     assert "ReusedExchange" in plan._jdf.queryExecution().executedPlan().toString()
 
 
+def test_readings_are_not_moved_between_tasks_to_merge_values_of_one_time(spark, sf001):
+    for query in (Q.vitals_timeline, Q.hourly_vitals, Q.fever_with_low_oxygen):
+        plan = query(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+        assert "REPARTITION_BY_COL" in plan and not re.search(r"hashpartitioning\(id#\d+, time#", plan)
+
+
 def latest(values, t, hold):
     """The value last read up to ``t``, if that is less than ``hold`` ago."""
     last = max((x for x in values if x <= t), default=None)

@@ -49,8 +49,7 @@ def fever_with_low_oxygen(
     """
     hot = R.valid_readings(temperature, TEMPERATURE).select("id", F.col("upTime").alias("time"), F.col("value").alias("high"), F.lit(None).cast("double").alias("low"))
     thin = R.valid_readings(spo2, SPO2).select("id", "time", F.lit(None).cast("double").alias("high"), F.col("spo2_current").alias("low"))
-    moments = hot.unionByName(thin).groupBy("id", "time").agg(F.max("high").alias("high"), F.min("low").alias("low"))
-    known = latest_known(moments, ["high", "low"], width=width)
+    known = latest_known(hot.unionByName(thin), {"high": F.max, "low": F.min}, width=width)
     ends = [F.try_add(F.col(f"{s}_known.time"), F.lit(hold)) for s in ("high", "low")]
     both = known.where((F.col("high_known.value") >= fever) & (F.col("low_known.value") < low_oxygen)).select(
         "id",

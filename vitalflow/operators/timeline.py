@@ -9,6 +9,7 @@ over as many tasks as it has ranges.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -47,25 +48,31 @@ def sign_readings(feeds: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, [signs(name, df) for name, df in feeds.items()])
 
 
-def latest_known(moments: DataFrame, signs: list[str], before: bool = False, width: int = periods.MS_PER_DAY) -> DataFrame:
-    """``moments`` (distinct id and time) with, for each sign, ``<sign>_known``: time and value of its latest value.
+def latest_known(
+    readings: DataFrame, signs: dict[str, Callable[[Column], Column]], before: bool = False, width: int = periods.MS_PER_DAY
+) -> DataFrame:
+    """One row for each id and time, with ``<sign>_known`` for each sign: time and value of its latest value.
 
+    ``readings`` have an id, a time and a column for each sign.  ``signs`` names
+    them, with ``F.max`` or ``F.min`` to choose from several values at one time.
     A value at the moment itself counts, unless ``before`` asks for earlier
     ones only.  It is null if there is none yet.  ``next_time`` is the id's next
     moment.  ``width`` is the length of a range in milliseconds.
     """
-    known = {s: F.when(F.col(s).isNotNull(), F.struct("time", F.col(s).alias("value"))) for s in signs}
     # Both uses below start from this one shuffle.  Without the filter, the join would add one to a single side.
-    rows = moments.withColumn("_range", range_of(F.col("time"), width)).where("id IS NOT NULL AND _range IS NOT NULL")
+    rows = readings.withColumn("_range", range_of(F.col("time"), width)).where("id IS NOT NULL AND _range IS NOT NULL")
     rows = rows.repartition("id", "_range")
+    # Spark merges pairs of time and value in sorted order, which the windows need anyway, and not in a table in memory.
+    known = {s: F.when(F.col(s).isNotNull(), F.struct("time", F.col(s).alias("value"))) for s in signs}
+    rows = rows.groupBy("id", "_range", "time").agg(*(choose(known[s]).alias(s) for s, choose in signs.items()))
     so_far = Window.partitionBy("id", "_range").orderBy("time").rowsBetween(Window.unboundedPreceding, -1 if before else 0)
     by_time = Window.partitionBy("id", "_range").orderBy("time")
     own = rows.select(
         "*",
         F.lead("time").over(by_time).alias("_next_own"),
-        *(F.last(k, ignorenulls=True).over(so_far).alias(f"_{s}_own") for s, k in known.items()),
+        *(F.last(s, ignorenulls=True).over(so_far).alias(f"_{s}_own") for s in signs),
     )
-    ends = rows.groupBy("id", "_range").agg(F.min("time").alias("_first"), *(F.max(k).alias(s) for s, k in known.items()))
+    ends = rows.groupBy("id", "_range").agg(F.min("time").alias("_first"), *(F.max(s).alias(s) for s in signs))
     ranges = Window.partitionBy("id").orderBy("_range")
     earlier = ranges.rowsBetween(Window.unboundedPreceding, -1)
     handed = ends.select(
@@ -75,7 +82,9 @@ def latest_known(moments: DataFrame, signs: list[str], before: bool = False, wid
         *(F.last(s, ignorenulls=True).over(earlier).alias(f"_{s}_handed") for s in signs),
     )
     return own.join(handed, ["id", "_range"]).select(
-        *moments.columns,
+        "id",
+        "time",
+        *(F.col(f"{s}.value").alias(s) for s in signs),
         F.coalesce("_next_own", "_next_handed").alias("next_time"),
         *(F.coalesce(f"_{s}_own", f"_{s}_handed").alias(f"{s}_known") for s in signs),
     )
@@ -87,9 +96,8 @@ def vitals_timeline(feeds: dict[str, DataFrame], width: int = periods.MS_PER_DAY
     Of several values of a sign at one time the largest counts; NaN ranks
     above every number.  Values never expire.
     """
-    signs = list(VITAL_SIGNS)
-    moments = sign_readings(feeds).groupBy("id", "time").agg(*(F.max(s).alias(s) for s in signs))
-    known = latest_known(moments, signs, width=width)
+    signs = dict.fromkeys(VITAL_SIGNS, F.max)
+    known = latest_known(sign_readings(feeds), signs, width=width)
     values = (F.col(f"{s}_known")[part].alias(name) for s in signs for part, name in (("value", s), ("time", f"{s}_time")))
     return known.select("id", "time", *values)
 
@@ -101,10 +109,9 @@ def hourly_vitals(feeds: dict[str, DataFrame], max_gap: int = 6 * HOUR_MS, width
     milliseconds apart; longer gaps stay empty.  Null, NaN and infinite values
     are ignored, and of several at one time the largest counts.
     """
-    signs = list(VITAL_SIGNS)
+    signs = dict.fromkeys(VITAL_SIGNS, F.max)
     finite = {s: F.when(~F.isnan(s) & (F.abs(s) < float("inf")), F.col(s)) for s in signs}
-    moments = sign_readings(feeds).groupBy("id", "time").agg(*(F.max(v).alias(s) for s, v in finite.items()))
-    before = latest_known(moments, signs, before=True, width=width)
+    before = latest_known(sign_readings(feeds).withColumns(finite), signs, before=True, width=width)
     # One row for each value, with the one before it.
     pairs = before.select(
         "id", "time", F.inline(F.array(*(F.struct(F.lit(s).alias("sign"), F.col(s).alias("value"), F.col(f"{s}_known").alias("last")) for s in signs)))
